@@ -103,15 +103,11 @@ def screen_destinations(destinations: DataFrame, host_addresses: DataFrame) -> D
     addresses may be loopback, private, link-local, wildcard or multicast.
     Columns: destination_url, host, accepted.
     """
-    ok, host, scheme = uri.parse_host(F.col("destination_url"))
-    parsed = destinations.select(
-        "destination_url",
-        ok.alias("_parses"),
-        F.lower(host).alias("host"),
-        F.lower(scheme).alias("_scheme"))
-    key = net.ip_key(F.col("address"))
-    resolved = (host_addresses
-                .withColumn("_k", key)
+    parsed = uri.with_uri_host(destinations.select("destination_url"), "destination_url", "_parses", "_host",
+                               "_scheme")
+    parsed = parsed.select("destination_url", "_parses", F.lower(F.col("_host")).alias("host"),
+                           F.lower(F.col("_scheme")).alias("_scheme"))
+    resolved = (net.with_ip_key(host_addresses, "address", "_k")
                 .groupBy("host")
                 .agg(F.max(F.coalesce(net.is_non_public(F.col("_k.family"), F.col("_k.key")), F.lit(False)))
                      .alias("_bad_address")))

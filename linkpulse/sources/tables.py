@@ -161,7 +161,7 @@ def stage_and_replace_days(spark: SparkSession, df: DataFrame, table: str, stagi
     writer lock.
     """
     write_by_day(df, staging, day_col=day_col, sort_cols=sort_cols, mode="overwrite")
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     with table_lock(spark, table):
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(day_col).parquet(table)
