@@ -5,6 +5,7 @@ The reference SQL files live beside the jobs they check, named after them.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,6 +33,8 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
@@ -44,8 +47,8 @@ def _norm_value(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value // 1000
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value // 1000
     if hasattr(v, "item"):
         return _norm_value(v.item())
     if isinstance(v, bool):
