@@ -217,16 +217,20 @@ def create_links(requests: DataFrame, links: DataFrame, host_addresses: DataFram
                     "expiry_date"]
     result = outcomes.select("request_id", "error_code",
                              *[F.when(accepted, F.col(c)).alias(c) for c in outcome_cols])
-    new_links = (outcomes.filter(accepted)
-                 .select(F.col("url_id").alias("id"), "short_url", "destination_url", "user_id", "password_hash",
-                         "is_protected", F.lit(False).alias("disabled"), "created_date",
-                         F.lit(None).cast("timestamp").alias("updated_date"),
-                         F.lit(None).cast("string").alias("created_by"),
-                         F.lit(None).cast("string").alias("updated_by"),
-                         "expiry_date", F.lit(None).cast("timestamp").alias("deleted_date")))
+    new_links = outcome_links(outcomes.filter(accepted))
     return result, new_links
 
 
+def outcome_links(accepted: DataFrame) -> DataFrame:
+    """Catalog rows (links schema) for accepted creation outcomes carrying ``password_hash``."""
+    return accepted.select(
+        F.col("url_id").alias("id"), "short_url", "destination_url", "user_id", "password_hash",
+        "is_protected", F.lit(False).alias("disabled"), "created_date",
+        F.lit(None).cast("timestamp").alias("updated_date"), F.lit(None).cast("string").alias("created_by"),
+        F.lit(None).cast("string").alias("updated_by"), "expiry_date",
+        F.lit(None).cast("timestamp").alias("deleted_date"))
+
+
 # ---------------------------------------------------------------- deletes
 
 

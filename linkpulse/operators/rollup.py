@@ -18,19 +18,21 @@ from linkpulse.functions.time import minute_of
 from linkpulse.sources.schemas import ROLLUP_COLUMNS, ROLLUP_KEYS
 
 
-def minute_rollup(clicks: DataFrame) -> DataFrame:
+def minute_rollup(clicks: DataFrame, extra_keys=()) -> DataFrame:
     """Aggregate raw clicks to one row per minute, link and four dimensions.
 
     Grouping is exact on stored text; a null referrer is its own group (Spark
     groups nulls together).  Map-side partial aggregation keeps a hot link
-    from overloading one task.
+    from overloading one task.  ``extra_keys`` adds grouping columns (for
+    example a batch id, to build several partial rollups in one pass).
     """
+    extra = list(extra_keys)
     return (clicks
             .groupBy(minute_of(F.col("timestamp")).alias("minute"), "url_id", "country_code",
-                     "device_type", "browser", "referrer")
+                     "device_type", "browser", "referrer", *extra)
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.sum("response_latency_ms").cast("long").alias("latency_sum_ms"))
-            .select(*ROLLUP_COLUMNS))
+            .select(*ROLLUP_COLUMNS, *extra))
 
 
 def merge_rollups(*rollups: DataFrame) -> DataFrame:
