@@ -288,9 +288,11 @@ def backfill_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None
         *[F.when(has_visit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in dims else F.col(c)
           for c in CLICK_COLUMNS],
         changed.alias("changed"))
-    wire.store_clicks(rederived.drop("changed"), f"{out}/clicks", mode="overwrite")
+    # Materialise once as the new raw click table (with the change flag); later steps read it back.
+    wire.store_clicks(rederived, f"{out}/clicks", mode="overwrite")
+    rederived = read_path(spark, f"{out}/clicks").drop("day")
     stored = read_path(spark, f"{out}/clicks")
-    days_changed = rederived.filter("changed").select(utc_day(F.col("timestamp")).alias("day")).distinct()
+    days_changed = stored.filter("changed").select("day").distinct()
     rebuilt = (minute_rollup(stored.join(days_changed, "day", "left_semi"))
                .withColumn("batch_id", F.lit("backfill")).withColumn("day", utc_day(F.col("minute"))))
     stage_and_replace_days(spark, rebuilt, f"{out}/rollup", f"{out}/staging", day_col="day",

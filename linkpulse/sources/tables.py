@@ -82,13 +82,16 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "day", sort_cols=(), m
                  extra_partitions=()) -> None:
     """Write ``df`` partitioned by ``day_col`` (plus ``extra_partitions``).
 
-    Rows are range-partitioned on (day, *sort_cols) before writing so that one
-    heavy day is spread over many files instead of one task, and each file is
-    sorted, which keeps Parquet min/max statistics tight for later filters.
+    Rows are rebalanced on the partition columns before writing: adaptive
+    execution splits a heavy day over several tasks and merges light ones, so
+    one day holding a third of the data is not written by one task, and no
+    sampling pass re-evaluates the input.  Each file is sorted by
+    ``sort_cols``, which keeps Parquet min/max statistics tight for later
+    filters on link and time.
     """
     parts = [day_col, *extra_partitions]
     if sort_cols:
-        df = df.repartitionByRange(*parts, *sort_cols).sortWithinPartitions(*parts, *sort_cols)
+        df = df.hint("rebalance", *parts).sortWithinPartitions(*parts, *sort_cols)
     writer = df.write.mode(mode).partitionBy(*parts)
     if mode == "overwrite":
         # Only the partitions present in df are replaced; other days stay as they are.
