@@ -85,8 +85,10 @@ def os_family(agent: Column) -> Column:
     return F.when(agent.isNull(), F.lit("Unknown")).otherwise(_first_match(agent, OS_RULES, "Other"))
 
 
-def device_type(agent: Column) -> Column:
-    os = _first_match(agent, OS_RULES, "Other")
+def device_type(agent: Column, os: Column | None = None) -> Column:
+    """Device type from the agent text and its OS family (computed here unless given)."""
+    if os is None:
+        os = _first_match(agent, OS_RULES, "Other")
     return (F.when(agent.isNull(), F.lit("Unknown"))
             .when(agent.rlike(TABLET_PATTERN), F.lit("Tablet"))
             .when(os.isin("iOS", "Android") | agent.rlike(HANDSET_PATTERN), F.lit("Mobile"))

@@ -7,7 +7,8 @@ Plan shape (per owner):
    most a few hundred rows before any shuffle.
 2. join those small per-link aggregates to the owner's live links.
 3. union with a zero spine (every owner x period x bucket, generated per owner
-   row, no join) and aggregate once by (user_id, period, bucket).
+   row, no join) and aggregate once by (user_id, period, bucket); that one
+   aggregation both sums an owner's links and fills the gaps.
 
 The zero-fill is a union + aggregate rather than a left join, so the spine
 and the counts meet in a single shuffle.
@@ -76,11 +77,10 @@ def owner_timeseries(clicks: DataFrame, links: DataFrame, users: DataFrame, as_o
     Columns: user_id, period, bucket, clicks.
     """
     per_link = link_bucket_counts(clicks, as_of, periods, until)
-    per_owner = (per_link.join(live_links(links), "url_id")
-                 .groupBy("user_id", "period", "bucket")
-                 .agg(F.sum("clicks").cast("long").alias("clicks")))
+    # Per-link counts go straight into the zero-fill aggregation, which also sums them per owner.
+    owned = per_link.join(live_links(links), "url_id")
     owners = users.select(F.col("id").alias("user_id"))
-    return zero_fill(per_owner, owners, ["user_id"], as_of, periods) \
+    return zero_fill(owned, owners, ["user_id"], as_of, periods) \
         .select("user_id", "period", "bucket", "clicks")
 
 
@@ -92,12 +92,9 @@ def latency_timeseries(clicks: DataFrame, links: DataFrame, users: DataFrame, as
     bucket.  Columns: user_id, period, bucket, clicks, mean_latency_ms.
     """
     per_link = link_bucket_counts(clicks, as_of, periods, with_latency=True)
-    per_owner = (per_link.join(live_links(links), "url_id")
-                 .groupBy("user_id", "period", "bucket")
-                 .agg(F.sum("clicks").cast("long").alias("clicks"),
-                      F.sum("latency_sum_ms").cast("long").alias("latency_sum_ms")))
+    owned = per_link.join(live_links(links), "url_id")
     owners = users.select(F.col("id").alias("user_id"))
-    filled = zero_fill(per_owner, owners, ["user_id"], as_of, periods, with_latency=True)
+    filled = zero_fill(owned, owners, ["user_id"], as_of, periods, with_latency=True)
     return filled.select(
         "user_id", "period", "bucket", "clicks",
         F.when(F.col("clicks") > 0, F.col("latency_sum_ms") / F.col("clicks")).cast("double")

@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from linkpulse.functions import agents, net, text, uri
 from linkpulse.functions.time import truncate_millis
 
-# Largest number of prefix buckets one range may be cut into.
+# Largest number of prefix buckets one IPv6 range may be cut into.
 MAX_BUCKETS_PER_RANGE = 16
-# Prefix lengths in hex digits, finest first, used to bucket address ranges
-# (IPv6 stops at 14 digits so bucket numbers fit a signed 64-bit integer).
-PREFIX_LEVELS = {4: tuple(range(7, -1, -1)), 6: tuple(range(14, -1, -1))}
+# Prefix lengths in hex digits, finest first, used to bucket address ranges.
+# IPv4 uses one level, the /16 prefix: non-overlapping ranges then cut into at
+# most 65,536 + 2 x ranges rows in total, a bound set by the address space.
+# IPv6 picks per range the finest level with few buckets (stopping at 14
+# digits so bucket numbers fit a signed 64-bit integer).
+PREFIX_LEVELS = {4: (4,), 6: tuple(range(14, -1, -1))}
 # Largest range table that is broadcast to the probing side.
 BROADCAST_RANGE_ROWS = 5_000_000
 
@@ -115,14 +118,24 @@ def _hex_prefix_number(key: Column, digits: int) -> Column:
 def range_buckets(ip_ranges: DataFrame) -> DataFrame:
     """Cut address ranges into prefix buckets for an equi-join lookup.
 
-    Each range is assigned the finest prefix length (in hex digits) at which
-    it spans at most ``MAX_BUCKETS_PER_RANGE`` buckets and emits one row per
-    bucket.  Because ranges do not overlap, each bucket at each level holds
-    only a few ranges.  The per-level arithmetic is one array expression over
+    IPv4 ranges are cut at the /16 prefix.  IPv6 ranges get the finest prefix
+    length (in hex digits) at which they span at most
+    ``MAX_BUCKETS_PER_RANGE`` buckets.  Each range emits one row per bucket;
+    because ranges do not overlap, each bucket holds only a few ranges.  The per-level arithmetic is one array expression over
     the candidate levels rather than a branch per level.
     Columns: family, level, bucket, first_key, last_key, country_code.
     """
-    keyed = net.with_ip_key(net.with_ip_key(ip_ranges, "first_ip", "_a"), "last_ip", "_b")
+    # Key both ends with one expression (as rows of one column) and pair them again by first_ip,
+    # which is unique; this keeps the generated code of the stage small.
+    ends = ip_ranges.select("first_ip", "country_code", F.explode(F.array(
+        F.struct(F.lit(0).alias("end"), F.col("first_ip").alias("ip")),
+        F.struct(F.lit(1).alias("end"), F.col("last_ip").alias("ip")))).alias("_e"))
+    keyed = net.with_ip_key(ends.select("first_ip", "country_code", "_e.end", F.col("_e.ip").alias("_ip")),
+                            "_ip", "_k")
+    keyed = (keyed.groupBy("first_ip")
+             .agg(F.max(F.when(F.col("end") == 0, F.col("_k"))).alias("_a"),
+                  F.max(F.when(F.col("end") == 1, F.col("_k"))).alias("_b"),
+                  F.first("country_code").alias("country_code")))
     keyed = (keyed.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()
                           & (F.col("_a.family") == F.col("_b.family")))
              .select(F.col("_a.family").alias("family"), F.col("_a.key").alias("first_key"),
@@ -133,7 +146,8 @@ def range_buckets(ip_ranges: DataFrame) -> DataFrame:
     spans = F.expr(
         f"transform(_levels, d -> named_struct('level', d, 'lo', {prefix.format(k='first_key')}, "
         f"'hi', {prefix.format(k='last_key')}))")
-    chosen = F.expr(f"filter(_spans, s -> s.hi - s.lo + 1 <= {MAX_BUCKETS_PER_RANGE})[0]")
+    chosen = F.expr(f"coalesce(filter(_spans, s -> s.hi - s.lo + 1 <= {MAX_BUCKETS_PER_RANGE} "
+                    f"OR size(_spans) = 1)[0], element_at(_spans, -1))")
     return (keyed.withColumn("_levels", levels)
             .withColumn("_spans", spans)
             .withColumn("_pick", chosen)
@@ -147,7 +161,7 @@ def lookup_countries(addresses: DataFrame, ip_ranges: DataFrame, address_col: st
     """Add ``lookup_country``: the country of the range holding ``address_col``.
 
     Invalid, loopback and private addresses get null.  For every prefix level
-    present in the range table (at most a dozen), the addresses are
+    present in the range table (one for IPv4, a few for IPv6), the addresses are
     left-joined to that level's buckets on (bucket) with the range test as
     join condition.  Ranges do not overlap, so each address matches at most
     one range in total and the row count never changes.  The range table is
@@ -195,11 +209,11 @@ def geolocate(visits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 
 
 def classify_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
-    """Add browser, os_family and device_type for a user-agent column."""
+    """Add browser, os_family and device_type for a user-agent column (OS rules run once)."""
     a = F.col(agent_col)
     return (df.withColumn("browser", agents.browser_family(a))
             .withColumn("os_family", agents.os_family(a))
-            .withColumn("device_type", agents.device_type(a)))
+            .withColumn("device_type", agents.device_type(a, F.col("os_family"))))
 
 
 def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, frontend: str) -> DataFrame:
@@ -208,19 +222,27 @@ def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
     event_id is the visit id, so re-running over the same log reproduces the
     same events.  user_id is the link's owner (0 when it has none); country is
     the edge header when usable, else the address lookup, else ''.
+
+    The per-row text rules (user agent, referrer host, client address) run in
+    the map stage before the de-duplication shuffle and the catalog lookups
+    run after it, so each code-generated stage stays small; no extra shuffle
+    is added.
     Columns: the stored click columns.
     """
-    resolved = resolve_visits(distinct_visits(visits), links, frontend) \
+    prepared = uri.with_referrer_host(classify_agents(visits.withColumn("client_ip", client_ip())),
+                                      "referer", "referrer")
+    resolved = resolve_visits(distinct_visits(prepared), links, frontend) \
         .filter(F.col("outcome").isin("PASSWORD", "REDIRECT"))
-    located = geolocate(resolved, ip_ranges)
-    enriched = uri.with_referrer_host(classify_agents(located), "referer", "referrer")
-    return enriched.select(
+    located = lookup_countries(resolved, ip_ranges)
+    edge = usable_edge_country()
+    return located.select(
         F.col("visit_id").alias("event_id"),
         "url_id",
         F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
         "short_url",
         truncate_millis(F.col("timestamp")).alias("timestamp"),
-        F.coalesce(F.col("country_code"), F.lit("")).alias("country_code"),
+        F.coalesce(F.when(edge, F.col("edge_country")).otherwise(F.col("lookup_country")), F.lit(""))
+        .alias("country_code"),
         "device_type",
         "browser",
         "referrer",
