@@ -321,6 +321,18 @@ def merge_users(users: DataFrame, incoming: DataFrame, as_of=None) -> DataFrame:
     return existing.select(*users.columns).unionByName(new_users.select(*users.columns))
 
 
+def merge_links(current: DataFrame, incoming: DataFrame, key: str = "short_url") -> DataFrame:
+    """Repeatable load of links: rows whose ``key`` already exists stay as they are, new ones are added.
+
+    Incoming rows repeating a key among themselves keep the one with the
+    smallest id.  Loading the same input twice gives the same table.
+    """
+    fresh = incoming.join(current.select(key), key, "left_anti")
+    firsts = fresh.groupBy(key).agg(F.min("id").alias("_first"))
+    fresh = fresh.join(firsts, key).filter(F.col("id") == F.col("_first")).drop("_first")
+    return current.unionByName(fresh.select(*current.columns))
+
+
 def detach_orphan_links(links: DataFrame, users: DataFrame):
     """Clear the owner of links whose user row no longer exists.
 

@@ -10,6 +10,7 @@ the number of distinct latencies, not by rows); approximate percentiles use
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,8 @@ def expire_clicks(clicks: DataFrame, as_of, days: int = 30) -> DataFrame:
     and, with a ``day`` partition column, whole expired days.
     """
     cutoff = retention_cutoff(as_of, days)
-    # trunc_sec(ts) > cutoff  <=>  ts >= cutoff + 1 second (cutoff is a whole second)
-    keep_from = ts_lit(float(int(cutoff)) + 1.0) if float(cutoff).is_integer() else ts_lit(cutoff)
+    # trunc_sec(ts) > cutoff  <=>  trunc_sec(ts) >= floor(cutoff) + 1  <=>  ts >= floor(cutoff) + 1 second
+    keep_from = ts_lit(float(math.floor(cutoff)) + 1.0)
     out = clicks.filter(F.col("timestamp") >= keep_from)
     if "day" in clicks.columns:
         first_day = dt.datetime.fromtimestamp(int(cutoff), dt.timezone.utc).date()
@@ -167,14 +168,33 @@ def latency_band():
     return expr
 
 
-def drill_down(clicks: DataFrame, links: DataFrame, as_of) -> DataFrame:
+def drill_down(clicks: DataFrame, links: DataFrame, as_of, countries=None, devices=None, referrers=None,
+               latency_bands=None) -> DataFrame:
     """Clicks per owner by country, device and latency band for the 4h, 3d and today windows.
 
     Windows end at ``as_of`` inclusive; 'today' starts at the UTC midnight of
     ``as_of``.  One pass emits a row per window a click falls in, partially
-    aggregated per link before the owner join.
+    aggregated per link before the owner join.  Optional filters keep only
+    the given countries, device types, referring hosts (None in the list
+    means direct traffic) or latency bands; they are applied before any
+    shuffle.
     Columns: user_id, window, country_code, device_type, latency_band, clicks.
     """
+    if countries is not None:
+        clicks = clicks.filter(F.col("country_code").isin(list(countries)))
+    if devices is not None:
+        clicks = clicks.filter(F.col("device_type").isin(list(devices)))
+    if referrers is not None:
+        hosts = [r for r in referrers if r is not None]
+        cond = F.col("referrer").isin(hosts) if hosts else F.lit(False)
+        if any(r is None for r in referrers):
+            cond = cond | F.col("referrer").isNull()
+        clicks = clicks.filter(cond)
+    if latency_bands is not None:
+        unknown = set(latency_bands) - {b[0] for b in LATENCY_BANDS}
+        if unknown:
+            raise ValueError(f"unknown latency bands: {sorted(unknown)}")
+        clicks = clicks.filter(latency_band().isin(list(latency_bands)))
     end = to_epoch(as_of)
     midnight = (int(end) // 86400) * 86400
     windows = [("4h", end - 4 * 3600), ("3d", end - 3 * 86400), ("today", float(midnight))]
@@ -190,6 +210,33 @@ def drill_down(clicks: DataFrame, links: DataFrame, as_of) -> DataFrame:
             .agg(F.sum("clicks").cast("long").alias("clicks")))
 
 
+def owner_latency_percentiles(clicks: DataFrame, links: DataFrame, as_of, periods=None,
+                              quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
+    """Exact latency percentiles of each owner's in-period clicks, per period.
+
+    Clicks are first counted per (link, period, latency value) with map-side
+    partial aggregation, joined to owners, and the percentiles are computed
+    from (value, count) pairs with ``percentile(value, q, frequency)``: memory
+    per owner is bounded by the number of distinct latency values, not by
+    clicks.  Percentiles interpolate linearly between ranks.
+    Columns: user_id, period, clicks, p50, p95, p99.
+    """
+    from linkpulse.functions.time import PERIOD_NAMES
+    from linkpulse.operators.periods import assign_periods
+    rows = assign_periods(clicks, as_of, periods or PERIOD_NAMES)
+    per_value = (rows.groupBy("url_id", "period", "response_latency_ms")
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    owned = per_value.join(live_links(links), "url_id")
+    per_owner = owned.groupBy("user_id", "period", "response_latency_ms").agg(F.sum("_n").alias("_n"))
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    out = (per_owner.groupBy("user_id", "period")
+           .agg(F.sum("_n").cast("long").alias("clicks"),
+                F.expr(f"percentile(response_latency_ms, array({', '.join(str(q) for q in quantiles)}), _n)")
+                .alias("_p")))
+    return out.select("user_id", "period", "clicks",
+                      *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(names)])
+
+
 RECONCILE_KEYS = ["minute", "url_id", "country_code", "browser"]
 
 

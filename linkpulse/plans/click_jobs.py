@@ -257,6 +257,26 @@ def compact_rollup_days(spark: SparkSession, rollup_table: str, staging: str, da
     stage_and_replace_days(spark, merged, rollup_table, staging, day_col="day", sort_cols=("url_id", "minute"))
 
 
+def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the rollup from the click stream, then compact its stored partials day by day.
+
+    After compaction every day holds one row per key; the merged totals are
+    unchanged.  Returns the compacted rollup rows.
+    """
+    out = out_dir or new_run_dir(spark, "compact_rollup")
+    _stream_rollup(spark, data_dir, out)
+    table = f"{out}/rollup"
+    days = sorted(r["day"] for r in read_path(spark, table).select("day").distinct().collect())
+    compact_rollup_days(spark, table, f"{out}/staging", days)
+    return read_path(spark, table).select(*ROLLUP_COLUMNS)
+
+
+def owner_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p95 and p99 click latency over each owner's live links, per period."""
+    return Q.owner_latency_percentiles(read_table(spark, data_dir, "click_events"),
+                                       read_table(spark, data_dir, "links"), AS_OF)
+
+
 def closed_day_list(first: dt.date, last: dt.date):
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 

@@ -176,3 +176,14 @@ def test_catalog_rules(spark):
     assert got == [(2, "code_duplicate"), (3, "code_duplicate"), (4, "code_blank"), (4, "destination_blank"),
                    (5, "code_reserved"), (5, "protected_mismatch"), (6, "code_bad_chars"), (6, "owner_missing"),
                    (7, "expiry_before_created")]
+
+
+def test_merge_links_is_repeatable(spark):
+    current = _links(spark, [{"id": 1, "short_url": "a", "destination_url": "https://old.example"}])
+    incoming = _links(spark, [{"id": 1, "short_url": "a", "destination_url": "https://new.example"},
+                              {"id": 2, "short_url": "b"}, {"id": 3, "short_url": "b"}])
+    once = C.merge_links(current, incoming)
+    twice = C.merge_links(once, incoming)
+    rows = sorted((r["id"], r["short_url"], r["destination_url"]) for r in twice.collect())
+    assert rows == sorted((r["id"], r["short_url"], r["destination_url"]) for r in once.collect())
+    assert rows == [(1, "a", "https://old.example"), (2, "b", "https://example.com")]

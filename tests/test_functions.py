@@ -186,3 +186,14 @@ def test_blank_and_length_rules(spark):
     got = df.select("s", text.is_blank(F.col("s")).alias("b"), text.utf16_length(F.col("s")).alias("n")).collect()
     assert [(r["b"], r["n"]) for r in got] == [(True, 0), (True, 3), (True, 2), (False, 1), (False, 1), (False, 2),
                                                (None, None)]
+
+
+def test_drill_down_filters(spark, sf_small):
+    from linkpulse.operators.quality import drill_down
+    from linkpulse.plans.params import AS_OF
+    from linkpulse.sources.tables import read_table
+    clicks, links = read_table(spark, sf_small, "click_events"), read_table(spark, sf_small, "links")
+    full = drill_down(clicks, links, AS_OF)
+    part = drill_down(clicks, links, AS_OF, countries=["", "US"], devices=["Mobile"], latency_bands=["<10"])
+    want = full.filter("country_code IN ('', 'US') AND device_type = 'Mobile' AND latency_band = '<10'")
+    assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
