@@ -122,36 +122,55 @@ def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool =
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    """Contents of a small marker file, or None if it does not exist (no Spark job is run)."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
         return None
-    return "".join(r.value + "\n" for r in spark.read.text(path).collect()).rstrip("\n")
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 @contextlib.contextmanager
-def table_lock(spark: SparkSession, table: str, timeout_s: float = 600.0, poll_s: float = 0.5):
+def table_lock(spark: SparkSession, table: str, timeout_s: float = 600.0, poll_s: float = 0.5,
+               stale_after_s: float = 6 * 3600.0):
     """Hold an exclusive writer lock on a table folder.
 
     The lock is a file created with ``overwrite=false``, which is atomic on
     HDFS-style file systems, so two jobs never replace partitions of the same
-    table at once.  The lock file is made and removed by this call only.
+    table at once.  A lock older than ``stale_after_s`` (its writer died) is
+    taken over by overwriting it with a fresh token and checking the token
+    reads back.  The lock file is released only by the holder that wrote it.
     """
     lock = posixpath.join(table.rstrip("/") + "._lock")
     fs, jpath = _hadoop_fs(spark, lock)
+    token = f"{os.getpid()} {uuid.uuid4().hex}"
     deadline = time.monotonic() + timeout_s
     while True:
         try:
             out = fs.create(jpath, False)
-            out.write(bytearray(f"{os.getpid()} {uuid.uuid4().hex}".encode()))
+            out.write(bytearray(token.encode()))
             out.close()
             break
         except Exception:
+            try:
+                age_s = time.time() - fs.getFileStatus(jpath).getModificationTime() / 1000.0
+            except Exception:
+                age_s = 0.0
+            if age_s > stale_after_s:
+                write_text_file(spark, lock, token, overwrite=True)
+                if read_text_file(spark, lock) == token:
+                    break
             if time.monotonic() > deadline:
                 raise TimeoutError(f"table {table} is locked by another writer")
             time.sleep(poll_s)
     try:
         yield
     finally:
-        fs.delete(jpath, False)
+        if read_text_file(spark, lock) == token:
+            fs.delete(jpath, False)
 
 
 def stage_and_replace_days(spark: SparkSession, df: DataFrame, table: str, staging: str,

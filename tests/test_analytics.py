@@ -53,3 +53,26 @@ def test_nested_reports_shape(spark, sf_small):
     stamps = [p["timestamp"] for p in row["data"]]
     assert stamps == sorted(stamps)
     assert row["total_clicks"] == sum(p["clicks"] for p in row["data"])
+
+
+def test_nested_breakdown_items_are_ordered(spark, sf_small):
+    nested = analytics.nest_breakdown_reports(spark, sf_small)
+    rows = nested.collect()
+    assert any(r["total_clicks"] > 0 for r in rows)
+    for r in rows:
+        items = r["items"]
+        if r["total_clicks"] == 0:
+            assert items == []
+            continue
+        assert sum(i["clicks"] for i in items) == r["total_clicks"]
+        keys = [(-i["clicks"], i["label"] is None, (i["label"] or "").encode("utf-8")) for i in items]
+        assert keys == sorted(keys)
+
+
+def test_nested_top_links_follow_rank(spark, sf_small):
+    nested = analytics.nest_top_links_reports(spark, sf_small).filter("size(urls) > 0").collect()
+    assert nested
+    for r in nested:
+        totals = [u["total_clicks"] for u in r["urls"]]
+        assert totals == sorted(totals, reverse=True) and len(totals) <= 5
+        assert all(len(u["timeseries"]) in (61, 25, 169, 31) for u in r["urls"])

@@ -197,3 +197,22 @@ def test_drill_down_filters(spark, sf_small):
     part = drill_down(clicks, links, AS_OF, countries=["", "US"], devices=["Mobile"], latency_bands=["<10"])
     want = full.filter("country_code IN ('', 'US') AND device_type = 'Mobile' AND latency_band = '<10'")
     assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
+
+
+def test_approx_percentiles_within_one_percent_rank(spark, sf_mid):
+    import math as _m
+    from linkpulse.plans import click_jobs
+    from linkpulse.sources.tables import read_table
+    got = click_jobs.approx_latency_percentiles(spark, sf_mid).collect()
+    clicks = read_table(spark, sf_mid, "click_events").select(
+        "url_id", F.to_date("timestamp").alias("d"), "response_latency_ms").toPandas()
+    groups = {k: sorted(g["response_latency_ms"]) for k, g in clicks.groupby(["url_id", "d"])}
+    for r in got:
+        values = groups[(r["url_id"], r["click_day"])]
+        n = len(values)
+        assert r["clicks"] == n
+        for q, v in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
+            smaller = sum(1 for x in values if x < v)
+            at_most = sum(1 for x in values if x <= v)
+            assert v in values
+            assert smaller <= _m.ceil((q + 0.01) * n) and at_most >= _m.floor((q - 0.01) * n)
