@@ -223,17 +223,16 @@ def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
     same events.  user_id is the link's owner (0 when it has none); country is
     the edge header when usable, else the address lookup, else ''.
 
-    The per-row text rules (user agent, referrer host, client address) run in
-    the map stage before the de-duplication shuffle and the catalog lookups
-    run after it, so each code-generated stage stays small; no extra shuffle
-    is added.
+    The per-row text rules (user agent, referrer host, client address) run
+    after de-duplication and after unreached visits are dropped, so they run
+    once per click, spread over the shuffle partitions.
     Columns: the stored click columns.
     """
-    prepared = uri.with_referrer_host(classify_agents(visits.withColumn("client_ip", client_ip())),
-                                      "referer", "referrer")
-    resolved = resolve_visits(distinct_visits(prepared), links, frontend) \
+    resolved = resolve_visits(distinct_visits(visits), links, frontend) \
         .filter(F.col("outcome").isin("PASSWORD", "REDIRECT"))
-    located = lookup_countries(resolved, ip_ranges)
+    prepared = uri.with_referrer_host(classify_agents(resolved.withColumn("client_ip", client_ip())),
+                                      "referer", "referrer")
+    located = lookup_countries(prepared, ip_ranges)
     edge = usable_edge_country()
     return located.select(
         F.col("visit_id").alias("event_id"),

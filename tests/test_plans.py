@@ -37,3 +37,15 @@ def test_top_k_limits_before_shuffle(spark, sf_small):
 def test_address_lookup_is_an_equi_join(spark, sf_small):
     text = _plan(visit_jobs.geolocate_visits(spark, sf_small))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_clicks_are_pre_aggregated_before_the_catalog_join(spark, sf_small):
+    for job in (analytics.owner_timeseries, analytics.owner_device_breakdown, analytics.top_links,
+                click_jobs.drill_down, click_jobs.link_dashboard):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "partial_sum" in plan or "partial_count" in plan, job.__name__
+
+
+def test_no_cartesian_products(spark, sf_small):
+    for name, plan in _all_plans(spark, sf_small).items():
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
