@@ -274,12 +274,13 @@ def soft_delete_links(links: DataFrame, asks: DataFrame):
 # ---------------------------------------------------------------- users
 
 
-def register_users(identities: DataFrame, users: DataFrame):
+def register_users(identities: DataFrame, users: DataFrame, as_of=None):
     """Find or add a user for every external identity (column ``subject``).
 
     Soft-deleted users still count as found.  New identities are numbered
-    above the largest user id.  Returns ``(outcomes, new_users)`` with
-    outcomes: subject, user_id, is_new.
+    above the largest user id and created at ``as_of``.  Returns
+    ``(outcomes, new_users)`` with outcomes: subject, user_id, is_new; new
+    users are rows of the users table with role USER.
     """
     subjects = identities.select("subject").filter(F.col("subject").isNotNull()).distinct()
     known = users.select("subject", F.col("id").alias("user_id"))
@@ -289,7 +290,10 @@ def register_users(identities: DataFrame, users: DataFrame):
     outcomes = (found.join(fresh, "subject", "left")
                 .select("subject", F.coalesce("user_id", "new_user_id").alias("user_id"),
                         F.col("user_id").isNull().alias("is_new")))
-    new_users = fresh.select(F.col("new_user_id").alias("id"), "subject", F.lit("USER").alias("role"))
+    created = F.lit(None).cast("timestamp") if as_of is None else ts_lit(to_epoch(as_of))
+    new_users = fresh.select(F.col("new_user_id").alias("id"), "subject", F.lit("USER").alias("role"),
+                             created.alias("created_date"), F.lit(None).cast("timestamp").alias("updated_date"),
+                             F.lit(None).cast("timestamp").alias("deleted_date"))
     return outcomes, new_users
 
 
