@@ -87,7 +87,3 @@ def nest_top_links(top_series: DataFrame, users: DataFrame, periods=PERIOD_NAMES
             .withColumn("bucket_label", bucket_labels(periods))
             .select("user_id", "period", "bucket_label", F.coalesce("urls", empty).alias("urls")))
 
-
-def reports_as_json(nested: DataFrame, column: str) -> DataFrame:
-    """Serialise one nested column to JSON text (for publishing reports)."""
-    return nested.withColumn(column + "_json", F.to_json(F.col(column)))

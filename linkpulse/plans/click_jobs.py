@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import to_epoch
 from linkpulse.operators import quality as Q
 from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
 from linkpulse.operators.series import owner_timeseries

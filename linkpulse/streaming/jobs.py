@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from linkpulse.operators.quality import dedupe_clicks
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.visits import visits_to_clicks
-from linkpulse.sources import schemas
 from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import path_exists, read_path, table_lock, utc_day, write_by_day
 from linkpulse.sources.wire import accepted_clicks, decode_click_messages, quarantined
@@ -184,9 +183,3 @@ def run_to_completion(query) -> None:
     if query.exception() is not None:
         raise query.exception()
 
-
-STREAM_SCHEMAS = {
-    "click_messages": schemas.CLICK_MESSAGES,
-    "click_events": schemas.CLICKS,
-    "visits": schemas.VISITS,
-}

@@ -5,7 +5,6 @@ All rows here are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from linkpulse.operators import catalog as C
 from linkpulse.sources import schemas

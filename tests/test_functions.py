@@ -1,11 +1,9 @@
 """Column helpers checked on small made-up rows against exact expectations or brute force."""
 
-import datetime as dt
 import ipaddress
 import random
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from linkpulse.functions import agents, net, text, uri
