@@ -9,6 +9,7 @@ on the compact rollup in production.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkpulse.operators import breakdowns, ranking, reports, series
 from linkpulse.operators.catalog import authorize_links
@@ -107,7 +108,8 @@ def nest_breakdown_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's four breakdowns packed as ordered item lists."""
     clicks, links, users = _tables(spark, data_dir, "click_events", "links", "users")
     flat = breakdowns.owner_breakdowns(clicks, links, AS_OF)
-    totals = breakdowns.owner_period_totals(clicks, links, users, AS_OF)
+    # Every dimension carries the owner's period total, so no second pass over the clicks is needed.
+    totals = flat.groupBy("user_id", "period").agg(F.max("total_clicks").alias("total_clicks"))
     return reports.nest_breakdowns(flat, users, totals)
 
 
