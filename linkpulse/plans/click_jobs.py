@@ -246,14 +246,28 @@ def repair_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return merge_batch_partials(read_path(spark, f"{out}/rollup")).select(*ROLLUP_COLUMNS)
 
 
-def compact_rollup_days(spark: SparkSession, rollup_table: str, staging: str, days) -> None:
-    """Merge the stored batch partials of ``days`` into one row per key, replacing each day in place."""
+def compact_rollup_days(spark: SparkSession, rollup_table: str, staging: str, days,
+                        committed_label: str | None = None) -> None:
+    """Merge the stored batch partials of ``days`` into one row per key, replacing each day in place.
+
+    With ``committed_label`` (see ``streaming.jobs.last_committed_label``)
+    only batches the stream has committed are merged; rows of later batches
+    of the same stream, which a restart may still replay, are carried over
+    unchanged so a replay rewrites them instead of counting them twice.
+    """
     table = read_path(spark, rollup_table)
     lo, hi = min(days), max(days)
     scoped = table.filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-    merged = merge_batch_partials(scoped).withColumn("batch_id", F.lit("compacted")) \
+    if committed_label is not None:
+        token = committed_label.split("-")[0] + "-"
+        pending = F.col("batch_id").startswith(token) & (F.col("batch_id") > F.lit(committed_label))
+    else:
+        pending = F.lit(False)
+    merged = merge_batch_partials(scoped.filter(~pending)).withColumn("batch_id", F.lit("compacted")) \
         .withColumn("day", utc_day(F.col("minute")))
-    stage_and_replace_days(spark, merged, rollup_table, staging, day_col="day", sort_cols=("url_id", "minute"))
+    carried = scoped.filter(pending).select(*ROLLUP_COLUMNS, "batch_id", "day")
+    stage_and_replace_days(spark, merged.unionByName(carried), rollup_table, staging, day_col="day",
+                           sort_cols=("url_id", "minute"))
 
 
 def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -266,7 +280,8 @@ def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     _stream_rollup(spark, data_dir, out)
     table = f"{out}/rollup"
     days = sorted(r["day"] for r in read_path(spark, table).select("day").distinct().collect())
-    compact_rollup_days(spark, table, f"{out}/staging", days)
+    committed = S.last_committed_label(spark, f"{out}/checkpoints/rollup")
+    compact_rollup_days(spark, table, f"{out}/staging", days, committed_label=committed)
     return read_path(spark, table).select(*ROLLUP_COLUMNS)
 
 

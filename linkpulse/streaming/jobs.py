@@ -59,6 +59,21 @@ def batch_label(checkpoint: str, batch_id: int) -> str:
     return f"{_token(checkpoint)}-{batch_id:012d}"
 
 
+def last_committed_label(spark: SparkSession, checkpoint: str) -> str | None:
+    """Batch label of the newest micro-batch the stream has committed (None before the first).
+
+    Read from the checkpoint's commit log; maintenance jobs use it to leave
+    batches that may still be replayed untouched.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
+    return batch_label(checkpoint, max(ids)) if ids else None
+
+
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None):
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
     trig = trigger if trigger is not None else {"processingTime": "1 minute"}

@@ -144,3 +144,28 @@ def test_stream_visits_match_batch(spark, sf_small):
     want = visits_to_clicks(read_table(spark, sf_small, "visits"), links, ranges, "https://app.example")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_compaction_leaves_uncommitted_batches_for_replay(spark, sf_small):
+    from linkpulse.plans.click_jobs import compact_rollup_days
+    work = tempfile.mkdtemp(prefix="compact-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    _split_table(os.path.join(sf_small, "click_messages.parquet"), "click_messages", src, 3)
+    ck, out = f"{work}/ck", f"{work}/rollup"
+    stream = lambda: S.file_stream(spark, src, schemas.CLICK_MESSAGES, "click_messages*.parquet", 1)
+    _run(S.stream_minute_rollup(stream(), out, ck, ONCE))
+    # The last batch was written but, as after a crash, not committed.
+    commits = [c for c in os.listdir(os.path.join(ck, "commits")) if c.isdigit()]
+    last = max(commits, key=int)
+    os.remove(os.path.join(ck, "commits", last))
+    if os.path.exists(os.path.join(ck, "commits", f".{last}.crc")):
+        os.remove(os.path.join(ck, "commits", f".{last}.crc"))
+    days = sorted(r["day"] for r in read_path(spark, out).select("day").distinct().collect())
+    compact_rollup_days(spark, out, f"{work}/staging", days, S.last_committed_label(spark, ck))
+    _run(S.stream_minute_rollup(stream(), out, ck, ONCE))   # replays the uncommitted batch
+    merged = merge_batch_partials(read_path(spark, out))
+    whole = read_table(spark, sf_small, "click_messages")
+    from linkpulse.operators.rollup import minute_rollup
+    want = minute_rollup(wire.accepted_clicks(wire.decode_click_messages(whole)))
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
