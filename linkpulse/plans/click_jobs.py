@@ -279,7 +279,8 @@ def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or new_run_dir(spark, "compact_rollup")
     _stream_rollup(spark, data_dir, out)
     table = f"{out}/rollup"
-    days = sorted(r["day"] for r in read_path(spark, table).select("day").distinct().collect())
+    bounds = read_path(spark, table).agg(F.min("day"), F.max("day")).first()
+    days = (bounds[0], bounds[1])
     committed = S.last_committed_label(spark, f"{out}/checkpoints/rollup")
     compact_rollup_days(spark, table, f"{out}/staging", days, committed_label=committed)
     return read_path(spark, table).select(*ROLLUP_COLUMNS)
