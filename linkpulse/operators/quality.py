@@ -90,6 +90,24 @@ def click_lateness(accepted: DataFrame) -> DataFrame:
                  F.max("_lag").cast("double").alias("max_lag_seconds")))
 
 
+def lateness_partials(accepted: DataFrame) -> DataFrame:
+    """Additive lateness counts per UTC event day for a set of accepted messages.
+
+    Columns: event_day, messages, late_over_10m, late_over_1h, late_over_1d,
+    early, max_lag_seconds.  Partials of any split merge with
+    ``merge_lateness`` into ``click_lateness`` of the whole.
+    """
+    return click_lateness(accepted)
+
+
+def merge_lateness(partials: DataFrame) -> DataFrame:
+    """Merge lateness partials by event day: counts add up, the largest lag wins."""
+    counts = ["messages", "late_over_10m", "late_over_1h", "late_over_1d", "early"]
+    return (partials.groupBy("event_day")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in counts],
+                 F.max("max_lag_seconds").cast("double").alias("max_lag_seconds")))
+
+
 def approx_latency_percentiles(clicks: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p95 and p99 latency per (url_id, UTC day), with exact click counts.
 

@@ -189,6 +189,15 @@ def stream_owner_timeseries(spark: SparkSession, data_dir: str, out_dir: str | N
     return series.select("user_id", "bucket", "clicks")
 
 
+def stream_click_lateness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lateness of click messages per event day, kept current from the click stream."""
+    out = out_dir or new_run_dir(spark, "stream_click_lateness")
+    query = S.stream_click_lateness(_messages_stream(spark, data_dir), f"{out}/lateness",
+                                    f"{out}/checkpoints/lateness", AVAILABLE_NOW)
+    S.run_to_completion(query)
+    return Q.merge_lateness(read_path(spark, f"{out}/lateness"))
+
+
 def stream_dedupe_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicate stored clicks by event id as they stream in; return the deduplicated table."""
     out = out_dir or new_run_dir(spark, "stream_dedupe_clicks")

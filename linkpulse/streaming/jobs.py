@@ -131,6 +131,23 @@ def stream_minute_rollup(messages: DataFrame, rollup_path: str, checkpoint: str,
     return _start(messages, "stream_minute_rollup", checkpoint, handle, trigger)
 
 
+def stream_click_lateness(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+    """Keep per-event-day lateness counts current from the click stream.
+
+    Each micro-batch writes its partial counts to its own ``batch``
+    partition (replays overwrite it); readers merge partials with
+    ``quality.merge_lateness``.
+    """
+    from linkpulse.operators.quality import lateness_partials
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(checkpoint, batch_id)
+        partial = lateness_partials(accepted_clicks(decode_click_messages(batch)))
+        _overwrite_batch(partial, out_path, label, day_col=None)
+
+    return _start(messages, "stream_click_lateness", checkpoint, handle, trigger)
+
+
 def _stored_keys(spark: SparkSession, path: str, days: DataFrame, label: str, key: str) -> DataFrame | None:
     """Keys already stored in earlier batches of the given days (None if the table is empty)."""
     if not path_exists(spark, path):
