@@ -222,15 +222,11 @@ def stream_visits_to_clicks(spark: SparkSession, data_dir: str, out_dir: str | N
 # ------------------------------------------------------------------ rollup maintenance
 
 
-def _closed_days():
-    return CLOSED_DAYS
-
-
 def reconcile_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the stream-built rollup with a recount of raw clicks on closed days."""
     out = out_dir or new_run_dir(spark, "reconcile_rollup")
     rollup = _stream_rollup(spark, data_dir, out)
-    first, last = _closed_days()
+    first, last = CLOSED_DAYS
     clicks = read_table(spark, data_dir, "click_events")
     boundary = Q.retention_cutoff(AS_OF, RETENTION_DAYS)
     return Q.reconcile_rollup(rollup, clicks, first, last, retained_from=boundary)
@@ -245,7 +241,7 @@ def repair_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or new_run_dir(spark, "repair_rollup")
     _stream_rollup(spark, data_dir, out)
-    first, last = _closed_days()
+    first, last = CLOSED_DAYS
     clicks = read_table(spark, data_dir, "click_events")
     boundary = Q.retention_cutoff(AS_OF, RETENTION_DAYS)
     rebuilt = Q.rebuild_rollup_days(clicks, first, last, AS_OF, retained_from=boundary) \
