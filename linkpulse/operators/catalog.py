@@ -93,7 +93,7 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 # ---------------------------------------------------------------- destinations
 
 
-def screen_destinations(destinations: DataFrame, host_addresses: DataFrame) -> DataFrame:
+def screen_destinations(destinations: DataFrame, host_addresses: DataFrame | None = None) -> DataFrame:
     """Accept only public http(s) URLs whose host resolves to public addresses only.
 
     ``destinations`` has a ``destination_url`` column (one row per distinct
@@ -101,17 +101,21 @@ def screen_destinations(destinations: DataFrame, host_addresses: DataFrame) -> D
     https scheme (any case) and a host that is neither an IP literal nor
     ``localhost``; the host must appear in ``host_addresses`` and none of its
     addresses may be loopback, private, link-local, wildcard or multicast.
+    Without a host table the resolution check is skipped.
     Columns: destination_url, host, accepted.
     """
     parsed = uri.with_uri_host(destinations.select("destination_url"), "destination_url", "_parses", "_host",
                                "_scheme")
     parsed = parsed.select("destination_url", "_parses", F.lower(F.col("_host")).alias("host"),
                            F.lower(F.col("_scheme")).alias("_scheme"))
-    resolved = (net.with_ip_key(host_addresses, "address", "_k")
-                .groupBy("host")
-                .agg(F.max(F.coalesce(net.is_non_public(F.col("_k.family"), F.col("_k.key")), F.lit(False)))
-                     .alias("_bad_address")))
-    joined = parsed.join(resolved, "host", "left")
+    if host_addresses is None:
+        joined = parsed.withColumn("_bad_address", F.lit(False))
+    else:
+        resolved = (net.with_ip_key(host_addresses, "address", "_k")
+                    .groupBy("host")
+                    .agg(F.max(F.coalesce(net.is_non_public(F.col("_k.family"), F.col("_k.key")), F.lit(False)))
+                         .alias("_bad_address")))
+        joined = parsed.join(resolved, "host", "left")
     literal = (F.col("host").rlike(net.IPV4_PATTERN) | F.col("host").startswith("[")
                | (F.col("host") == "localhost"))
     accepted = (F.col("_parses") & F.col("_scheme").isin("http", "https")

@@ -35,6 +35,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_catalog_jdbc(spark: SparkSession, url: str, name: str, properties: dict | None = None,
+                      partition_column: str = "id", lower: int = 0, upper: int | None = None,
+                      partitions: int = 64) -> DataFrame:
+    """Read ``users`` or ``links`` from the operational database over JDBC, in parallel.
+
+    The table is split into ``partitions`` range queries on ``partition_column``
+    (``lower``..``upper``, the id range; ``upper`` is looked up when not
+    given), and the result is cast to the declared schema.  Needs the
+    database's JDBC driver on the classpath.
+    """
+    props = dict(properties or {})
+    if upper is None:
+        bounds = spark.read.jdbc(url, f"(SELECT max({partition_column}) AS hi FROM {name}) b",
+                                 properties=props).first()
+        upper = int(bounds[0] or 0) + 1
+    raw = spark.read.jdbc(url, name, column=partition_column, lowerBound=int(lower), upperBound=int(upper),
+                          numPartitions=int(partitions), properties=props)
+    schema = schemas.TABLES[name]
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a Parquet folder written by these jobs, optionally with a declared schema."""
     reader = spark.read
