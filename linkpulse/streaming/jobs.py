@@ -7,6 +7,8 @@ Every job is a Structured Streaming query whose micro-batches are written by
   are written to partitions ``(day, batch)`` with dynamic partition
   overwrite.  A batch that is replayed after a failure rewrites exactly its
   own partitions, so nothing is lost or written twice.
+* Deduplication across batches is keyed streaming state without a
+  watermark, restored from the checkpoint on restart.
 * The minute rollup appends one partial row per key and batch, tagged with
   ``batch_id``; readers merge partials by summing and count each batch once
   (``merge_batch_partials``), so a replayed append cannot double count.
@@ -23,11 +25,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.operators.quality import dedupe_clicks
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.visits import visits_to_clicks
 from linkpulse.sources.schemas import CLICK_COLUMNS
-from linkpulse.sources.tables import path_exists, read_path, table_lock, utc_day, write_by_day
+from linkpulse.sources.tables import table_lock, utc_day, write_by_day
 from linkpulse.sources.wire import accepted_clicks, decode_click_messages, quarantined
 
 
@@ -148,65 +149,48 @@ def stream_click_lateness(messages: DataFrame, out_path: str, checkpoint: str, t
     return _start(messages, "stream_click_lateness", checkpoint, handle, trigger)
 
 
-def _stored_keys(spark: SparkSession, path: str, days: DataFrame, label: str, key: str) -> DataFrame | None:
-    """Keys already stored in earlier batches of the given days (None if the table is empty)."""
-    if not path_exists(spark, path):
-        return None
-    stored = read_path(spark, path)
-    return (stored.filter(F.col("batch") != F.lit(label))
-            .join(F.broadcast(days), "day", "left_semi")
-            .select(key).distinct())
-
-
 def stream_dedupe_clicks(clicks: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Append only first copies of each event_id to a deduplicated click table.
 
-    Copies of an event are identical rows, so they share an event day; each
-    batch is deduplicated within itself and anti-joined against the stored
-    event ids of the same days from earlier batches (the stored table is the
-    memory of seen ids, so it survives restarts without streaming state).
+    Deduplication is keyed streaming state (``dropDuplicates`` on event_id,
+    no watermark), so a copy arriving days later or after a restart is still
+    recognised: each batch costs per-key state lookups, not a rescan of the
+    stored table.  The state lives in the checkpoint and grows with the
+    number of distinct event ids; use the RocksDB state store provider for
+    large id sets.  Batches are written to ``(day, batch)`` partitions, so a
+    replayed batch rewrites its own output.
     """
+    firsts = clicks.dropDuplicates(["event_id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         label = batch_label(checkpoint, batch_id)
-        fresh = dedupe_clicks(batch).withColumn("day", utc_day(F.col("timestamp"))).persist()
-        try:
-            days = fresh.select("day").distinct()
-            seen = _stored_keys(spark, out_path, days, label, "event_id")
-            firsts = fresh if seen is None else fresh.join(seen, "event_id", "left_anti")
-            with table_lock(spark, out_path):
-                _overwrite_batch(firsts.select(*CLICK_COLUMNS, "day"), out_path, label,
-                                 sort_cols=("url_id", "timestamp"))
-        finally:
-            fresh.unpersist()
+        out = batch.select(*CLICK_COLUMNS).withColumn("day", utc_day(F.col("timestamp")))
+        with table_lock(batch.sparkSession, out_path):
+            _overwrite_batch(out, out_path, label, sort_cols=("url_id", "timestamp"))
 
-    return _start(clicks, "stream_dedupe_clicks", checkpoint, handle, trigger)
+    return _start(firsts, "stream_dedupe_clicks", checkpoint, handle, trigger)
 
 
 def stream_visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, frontend: str,
                             out_path: str, checkpoint: str, trigger: dict | None = None):
     """Enrich arriving visits into click events, one per visit id across batches and restarts.
 
-    Links and address ranges are static lookups; link status is judged at
-    each visit's own timestamp.  A repeated visit (same id, same timestamp,
-    so same day) is dropped if an earlier batch already stored it.
+    Repeated log lines are removed by keyed streaming state on visit_id (no
+    watermark, so late copies are still recognised); each batch of first
+    copies is then resolved and enriched against the static link catalog and
+    address ranges, judging link status at each visit's own timestamp.
     """
+    firsts = visits.dropDuplicates(["visit_id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         label = batch_label(checkpoint, batch_id)
         clicks = visits_to_clicks(batch, links, ip_ranges, frontend) \
-            .withColumn("day", utc_day(F.col("timestamp"))).persist()
-        try:
-            days = clicks.select("day").distinct()
-            seen = _stored_keys(spark, out_path, days, label, "event_id")
-            firsts = clicks if seen is None else clicks.join(seen, "event_id", "left_anti")
-            with table_lock(spark, out_path):
-                _overwrite_batch(firsts.select(*CLICK_COLUMNS, "day"), out_path, label,
-                                 sort_cols=("url_id", "timestamp"))
-        finally:
-            clicks.unpersist()
+            .withColumn("day", utc_day(F.col("timestamp")))
+        with table_lock(batch.sparkSession, out_path):
+            _overwrite_batch(clicks.select(*CLICK_COLUMNS, "day"), out_path, label,
+                             sort_cols=("url_id", "timestamp"))
 
-    return _start(visits, "stream_visits_to_clicks", checkpoint, handle, trigger)
+    return _start(firsts, "stream_visits_to_clicks", checkpoint, handle, trigger)
 
 
 def run_to_completion(query) -> None:
