@@ -127,21 +127,27 @@ SERVICE_THRESHOLDS_MS = (10, 25, 50, 100, 200)
 P99_TARGET_MS = 50
 
 
-def service_level_report(visits: DataFrame) -> DataFrame:
-    """Daily redirect latency percentiles and threshold shares over distinct, non-prefetch visits.
-
-    Percentiles interpolate linearly between ranks (position q(n-1)).
-    ``meets_target`` flags days whose p99 is within the 50 ms target.
+def service_level_report(visits: DataFrame, bucket_s: int | None = None) -> DataFrame:
+    """Redirect latency percentiles and threshold shares over distinct, non-prefetch visits.
+
+    Rows are per UTC day (``visit_day``) by default, or per epoch-aligned
+    bucket of ``bucket_s`` seconds (``visit_bucket``).  Percentiles
+    interpolate linearly between ranks (position q(n-1)); their state is a
+    value-to-count map per group, bounded by distinct latencies.
+    ``meets_target`` flags groups whose p99 is within the 50 ms target.
     Columns: visit_day, visits, p50, p95, p99, within_10 ... within_200, meets_target.
     """
+    from linkpulse.functions.time import floor_to
     base = drop_prefetch(distinct_visits(visits))
     lat = F.col("response_latency_ms")
     shares = [(F.count_if(lat <= t) / F.count(F.lit(1))).cast("double").alias(f"within_{t}")
               for t in SERVICE_THRESHOLDS_MS]
-    out = (base.groupBy(utc_day(F.col("timestamp")).alias("visit_day"))
+    key = (utc_day(F.col("timestamp")).alias("visit_day") if bucket_s is None
+           else floor_to(F.col("timestamp"), int(bucket_s)).alias("visit_bucket"))
+    out = (base.groupBy(key)
            .agg(F.count(F.lit(1)).alias("visits"),
                 F.percentile(lat, [0.5, 0.95, 0.99]).alias("_p"), *shares))
-    return out.select("visit_day", "visits",
+    return out.select(out.columns[0], "visits",
                       F.col("_p")[0].cast("double").alias("p50"), F.col("_p")[1].cast("double").alias("p95"),
                       F.col("_p")[2].cast("double").alias("p99"),
                       *[f"within_{t}" for t in SERVICE_THRESHOLDS_MS],
