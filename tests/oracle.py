@@ -30,6 +30,12 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple((k, _norm_value(x)) for k, x in sorted(v.items()))
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim == 1):
+        return tuple(_norm_value(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -58,12 +64,22 @@ def _norm_value(v):
     return v
 
 
+def _is_missing(x):
+    if x is None:
+        return True
+    if isinstance(x, (list, tuple, dict)) or hasattr(x, "asDict") or hasattr(x, "ndim"):
+        return False
+    try:
+        return bool(pd.isna(x))
+    except (TypeError, ValueError):
+        return False
+
+
 def _rows(df: pd.DataFrame, columns):
     out = []
     for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (not isinstance(x, (list, dict)) and pd.isna(x)) else x)
-                         for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+        out.append(tuple(_norm_value(None if _is_missing(x) else x) for x in rec))
+    return sorted(out, key=lambda r: repr(r))
 
 
 def assert_same(spark_df, sql: str, data_dir: str, columns=None):
