@@ -11,7 +11,7 @@ ORACLE_JOBS = [
     "owner_device_breakdown", "owner_country_breakdown", "owner_browser_breakdown",
     "owner_source_breakdown", "owner_period_totals", "top_links",
     "link_timeseries", "link_breakdowns", "top_links_timeseries", "nest_owner_reports",
-    "nest_breakdown_reports",
+    "nest_breakdown_reports", "nest_top_links_reports",
 ]
 
 
