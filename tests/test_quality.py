@@ -14,6 +14,7 @@ AS_OF = dt.datetime(2025, 3, 30, 23, 59, 30, tzinfo=dt.timezone.utc)
 
 
 def _clicks(spark, stamps):
+    """Stored clicks made up for the test, one per timestamp."""
     rows = [(f"e{i}", 1, 1, "c", ts, "", "Desktop", "Chrome", None, 5) for i, ts in enumerate(stamps)]
     return spark.createDataFrame(rows, schemas.CLICKS)
 
