@@ -15,7 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import minute_of, to_epoch, ts_lit
+from linkpulse.functions.time import PERIOD_NAMES, floor_to, minute_of, to_epoch, ts_lit
+from linkpulse.operators.periods import assign_periods
 from linkpulse.operators.catalog import status_at
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.series import live_links
@@ -137,7 +138,6 @@ def service_level_report(visits: DataFrame, bucket_s: int | None = None) -> Data
     ``meets_target`` flags groups whose p99 is within the 50 ms target.
     Columns: visit_day, visits, p50, p95, p99, within_10 ... within_200, meets_target.
     """
-    from linkpulse.functions.time import floor_to
     base = drop_prefetch(distinct_visits(visits))
     lat = F.col("response_latency_ms")
     shares = [(F.count_if(lat <= t) / F.count(F.lit(1))).cast("double").alias(f"within_{t}")
@@ -245,8 +245,6 @@ def owner_latency_percentiles(clicks: DataFrame, links: DataFrame, as_of, period
     clicks.  Percentiles interpolate linearly between ranks.
     Columns: user_id, period, clicks, p50, p95, p99.
     """
-    from linkpulse.functions.time import PERIOD_NAMES
-    from linkpulse.operators.periods import assign_periods
     rows = assign_periods(clicks, as_of, periods or PERIOD_NAMES)
     per_value = (rows.groupBy("url_id", "period", "response_latency_ms")
                  .agg(F.count(F.lit(1)).alias("_n")))

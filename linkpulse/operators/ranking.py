@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import PERIOD_NAMES
+from linkpulse.functions.time import PERIOD_NAMES, to_epoch, ts_lit
 from linkpulse.operators.periods import assign_periods, own_period_spine
 from linkpulse.operators.series import live_links
 
@@ -74,7 +74,6 @@ def listing_filter(links: DataFrame, as_of=None, owner=None, active=None, protec
     if active is not None:
         if as_of is None:
             raise ValueError("the active filter needs as_of")
-        from linkpulse.functions.time import to_epoch, ts_lit
         cut = ts_lit(to_epoch(as_of))
         live = F.col("expiry_date").isNull() | (F.col("expiry_date") > cut)
         out = out.filter(live if active else ~live)
@@ -119,7 +118,6 @@ def count_links(links: DataFrame, users: DataFrame, as_of, size: int = 10) -> Da
 
     Columns: user_id, total, active, expired, protected, total_pages.
     """
-    from linkpulse.functions.time import to_epoch, ts_lit
     cut = ts_lit(to_epoch(as_of))
     live = links.filter(F.col("deleted_date").isNull() & F.col("user_id").isNotNull())
     expired = F.col("expiry_date").isNotNull() & (F.col("expiry_date") <= cut)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from linkpulse.operators import quality as Q
 from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
 from linkpulse.operators.series import owner_timeseries
-from linkpulse.plans.params import AS_OF, CLOSED_DAYS, RETENTION_DAYS
+from linkpulse.operators.visits import visits_to_clicks
+from linkpulse.plans.params import AS_OF, CLOSED_DAYS, FRONTEND_URL, RETENTION_DAYS
 from linkpulse.sources import schemas, wire
 from linkpulse.sources.schemas import CLICK_COLUMNS, ROLLUP_COLUMNS
 from linkpulse.sources.tables import (
@@ -209,7 +210,6 @@ def stream_dedupe_clicks(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_visits_to_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich the redirect log into click events as visits arrive; return the stored clicks."""
-    from linkpulse.plans.params import FRONTEND_URL
     out = out_dir or new_run_dir(spark, "stream_visits_to_clicks")
     stream = S.file_stream(spark, data_dir, schemas.VISITS, "visits*.parquet")
     query = S.stream_visits_to_clicks(stream, read_table(spark, data_dir, "links"),
@@ -310,8 +310,6 @@ def backfill_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None
     swapped in day by day.  Returns the re-enriched clicks with a ``changed``
     flag per row.
     """
-    from linkpulse.operators.visits import visits_to_clicks
-    from linkpulse.plans.params import FRONTEND_URL
     out = out_dir or new_run_dir(spark, "backfill_enrichment")
     clicks = read_table(spark, data_dir, "click_events")
     derived = visits_to_clicks(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "links"),
