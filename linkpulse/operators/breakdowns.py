@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.functions.time import PERIOD_NAMES
-from linkpulse.operators.periods import assign_periods
+from linkpulse.operators.periods import assign_periods, link_period_columns, unpivot_periods
 from linkpulse.operators.series import live_links
 
 # Report dimension name -> stored click column it breaks down by.
@@ -115,9 +115,8 @@ def owner_period_totals(clicks: DataFrame, links: DataFrame, users: DataFrame, a
 
     Columns: user_id, period, total_clicks, links_clicked.
     """
-    rows = assign_periods(clicks, as_of, periods)
-    per_link = rows.groupBy("url_id", "period").agg(F.sum("clicks").cast("long").alias("clicks"))
-    per_owner = (per_link.join(live_links(links), "url_id")
+    wide = link_period_columns(clicks, as_of, periods).join(live_links(links), "url_id")
+    per_owner = (unpivot_periods(wide, ["url_id", "user_id"], periods, "clicks")
                  .groupBy("user_id", "period")
                  .agg(F.sum("clicks").cast("long").alias("total_clicks"),
                       F.count_if(F.col("clicks") > 0).cast("long").alias("links_clicked")))

@@ -137,3 +137,28 @@ def own_period_spine(rows: DataFrame, as_of, periods=PERIOD_NAMES) -> DataFrame:
             .withColumn("_b", F.explode(F.sequence(F.col("_p.first"), F.col("_p.last"), F.col("_p.step"))))
             .withColumn("bucket", F.timestamp_seconds(F.col("_b")))
             .drop("_p", "_b"))
+
+
+
+def link_period_columns(clicks: DataFrame, as_of, periods=PERIOD_NAMES) -> DataFrame:
+    """In-period clicks per link, one column per period (named after the period).
+
+    Aggregates by ``url_id`` alone with one conditional sum per period, so the
+    result is hash-partitioned by ``url_id`` and a following join on the link
+    id reuses that partitioning instead of shuffling these rows again.
+    Unpivot with ``unpivot_periods`` after the join.
+    """
+    as_of_s = to_epoch(as_of)
+    specs = _period_specs(periods, as_of_s)
+    rows = click_measures(restrict_to_periods(clicks, as_of, periods))
+    minute_s = F.unix_seconds(F.col("minute"))
+    sums = [F.sum(F.when(minute_s >= F.lit(float(start)), F.col("clicks"))).cast("long").alias(p.name)
+            for p, start, _, _ in specs]
+    return rows.groupBy("url_id").agg(*sums)
+
+
+def unpivot_periods(wide: DataFrame, ids, periods=PERIOD_NAMES, value: str = "clicks") -> DataFrame:
+    """Turn one column per period into (period, value) rows, dropping periods without clicks."""
+    names = [p.name for p in resolve_periods(periods)]
+    return (wide.unpivot(list(ids), names, "period", value)
+            .filter(F.col(value).isNotNull() & (F.col(value) > 0)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.time import PERIOD_NAMES, to_epoch, ts_lit
-from linkpulse.operators.periods import assign_periods, own_period_spine
+from linkpulse.operators.periods import assign_periods, link_period_columns, own_period_spine, unpivot_periods
 from linkpulse.operators.series import live_links
 
 
@@ -30,9 +30,8 @@ def top_links(clicks: DataFrame, links: DataFrame, as_of, periods=PERIOD_NAMES,
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    rows = assign_periods(clicks, as_of, periods)
-    totals = rows.groupBy("url_id", "period").agg(F.sum("clicks").cast("long").alias("total_clicks"))
-    owned = totals.filter(F.col("total_clicks") > 0).join(live_links(links), "url_id")
+    wide = link_period_columns(clicks, as_of, periods).join(live_links(links), "url_id")
+    owned = unpivot_periods(wide, ["url_id", "user_id"], periods, "total_clicks")
     w = Window.partitionBy("user_id", "period").orderBy(F.desc("total_clicks"), F.asc("url_id"))
     return (owned.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
