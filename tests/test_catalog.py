@@ -7,6 +7,7 @@ import datetime as dt
 
 
 from linkpulse.operators import catalog as C
+from linkpulse.operators import ranking
 from linkpulse.sources import schemas
 
 T0 = dt.datetime(2025, 3, 10, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -186,3 +187,28 @@ def test_merge_links_is_repeatable(spark):
     rows = sorted((r["id"], r["short_url"], r["destination_url"]) for r in twice.collect())
     assert rows == sorted((r["id"], r["short_url"], r["destination_url"]) for r in once.collect())
     assert rows == [(1, "a", "https://old.example"), (2, "b", "https://example.com")]
+
+
+def test_listing_sort_options_and_pages(spark):
+    day = dt.timedelta(days=1)
+    links = _links(spark, [
+        {"id": 1, "short_url": "b", "created_date": T0 - 3 * day, "expiry_date": T0 + 2 * day},
+        {"id": 2, "short_url": "B", "created_date": T0 - 2 * day, "expiry_date": None},
+        {"id": 3, "short_url": "a", "created_date": T0 - 1 * day, "expiry_date": T0 + 1 * day},
+        {"id": 4, "short_url": "é", "created_date": T0 - 1 * day, "expiry_date": T0 - 1 * day},
+        {"id": 5, "short_url": "gone", "created_date": T0, "deleted_date": T0},
+    ])
+
+    def order(**kw):
+        rows = ranking.list_links(links, "https://s.example", **kw).orderBy("position").collect()
+        return [r["url_id"] for r in rows]
+
+    assert order() == [3, 4, 2, 1]                                       # newest first, ties by id
+    assert order(sort_by="expiryDate", sort_dir="ASC") == [4, 3, 1, 2]  # nulls last ascending
+    assert order(sort_by="expiryDate") == [2, 1, 3, 4]                  # nulls first descending
+    assert order(sort_by="shortUrl", sort_dir="asc") == [2, 3, 1, 4]    # byte order: B < a < b < é
+    assert order(sort_by="nonsense") == order()
+    assert order(size=3, page=1) == [1]
+    counts = {r["user_id"]: r for r in ranking.count_links(
+        links, spark.createDataFrame([(1, "u", "USER", T0, None, None)], schemas.USERS), T0).collect()}
+    assert (counts[1]["total"], counts[1]["active"], counts[1]["expired"], counts[1]["total_pages"]) == (4, 3, 1, 1)
