@@ -8,6 +8,9 @@ single scan and a single aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +58,16 @@ def restrict_to_periods(clicks: DataFrame, as_of, periods=PERIOD_NAMES, until=No
     """Keep only clicks that fall in at least one of ``periods``.
 
     The bound is stated on the raw column (``timestamp`` or ``minute``) so the
-    Parquet scan skips row groups and day partitions outside the window.
+    Parquet scan skips row groups outside the window, and on the ``day``
+    partition column when there is one, so whole day folders are skipped.
     """
     as_of_s = to_epoch(as_of)
     earliest = min(start for _, start, _, _ in _period_specs(periods, as_of_s))
     cols = set(clicks.columns)
+    if "day" in cols:
+        # Stored tables are partitioned by UTC day: skip whole day folders before the window.
+        first_day = dt.datetime.fromtimestamp(math.floor(earliest), dt.timezone.utc).date()
+        clicks = clicks.filter(F.col("day") >= F.lit(first_day))
     if "timestamp" in cols:
         out = clicks.filter(F.col("timestamp") >= ts_lit(minute_lower_bound(earliest)))
         if until is not None:

@@ -49,3 +49,18 @@ def test_clicks_are_pre_aggregated_before_the_catalog_join(spark, sf_small):
 def test_no_cartesian_products(spark, sf_small):
     for name, plan in _all_plans(spark, sf_small).items():
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_stored_day_partitions_are_pruned(spark, sf_small):
+    import tempfile
+
+    from linkpulse.operators import series
+    from linkpulse.plans.params import AS_OF
+    from linkpulse.sources import wire
+    from linkpulse.sources.tables import read_path, read_table
+    out = tempfile.mkdtemp(prefix="pruned-")
+    wire.store_clicks(read_table(spark, sf_small, "click_events"), out + "/clicks")
+    df = series.owner_timeseries(read_path(spark, out + "/clicks"), read_table(spark, sf_small, "links"),
+                                 read_table(spark, sf_small, "users"), AS_OF, periods=["1d"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and ">= 2025-03-29" in plan
