@@ -224,7 +224,7 @@ def drill_down(clicks: DataFrame, links: DataFrame, as_of, countries=None, devic
     windows = [("4h", end - 4 * 3600), ("3d", end - 3 * 86400), ("today", float(midnight))]
     earliest = min(s for _, s in windows)
     arr = F.array(*[F.struct(F.lit(n).alias("name"), ts_lit(s).alias("start")) for n, s in windows])
-    rows = (clicks.filter((F.col("timestamp") >= ts_lit(earliest)) & (F.col("timestamp") <= ts_lit(end)))
+    rows = (_within(clicks, earliest, end, hi_inclusive=True)
             .withColumn("_w", F.explode(F.filter(arr, lambda w: F.col("timestamp") >= w["start"])))
             .withColumn("latency_band", latency_band()))
     per_link = rows.groupBy("url_id", F.col("_w.name").alias("window"), "country_code", "device_type",
@@ -259,6 +259,17 @@ def owner_latency_percentiles(clicks: DataFrame, links: DataFrame, as_of, period
                       *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
+def _within(clicks: DataFrame, lo_s: float, hi_s: float, hi_inclusive: bool = False) -> DataFrame:
+    """Clicks with lo <= timestamp < hi (or <= hi), pruning day partitions of stored tables too."""
+    upper = (F.col("timestamp") <= ts_lit(hi_s)) if hi_inclusive else (F.col("timestamp") < ts_lit(hi_s))
+    out = clicks.filter((F.col("timestamp") >= ts_lit(lo_s)) & upper)
+    if "day" in clicks.columns:
+        first = dt.datetime.fromtimestamp(math.floor(lo_s), dt.timezone.utc).date()
+        last = dt.datetime.fromtimestamp(math.floor(hi_s), dt.timezone.utc).date()
+        out = out.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
+    return out
+
+
 RECONCILE_KEYS = ["minute", "url_id", "country_code", "browser"]
 
 
@@ -294,7 +305,7 @@ def reconcile_rollup(rollup: DataFrame, clicks: DataFrame, first_day: dt.date, l
         rollup = minute_rollup(rollup)
     roll = (rollup.filter(in_days).groupBy(*RECONCILE_KEYS)
             .agg(F.sum("clicks").cast("long").alias("rollup_clicks")))
-    raw = (clicks.filter((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
+    raw = (_within(clicks, lo, hi)
            .groupBy(minute_of(F.col("timestamp")).alias("minute"), "url_id", "country_code", "browser")
            .agg(F.count(F.lit(1)).alias("raw_clicks")))
     both = roll.join(raw, RECONCILE_KEYS, "full")
@@ -318,6 +329,6 @@ def rebuild_rollup_days(clicks: DataFrame, first_day: dt.date, last_day: dt.date
         raise ValueError(f"refusing to rebuild live day {live_day} or later")
     check_days_retained(first_day, retained_from)
     lo, hi = _day_bounds(first_day, last_day)
-    scoped = clicks.filter((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
+    scoped = _within(clicks, lo, hi)
     return minute_rollup(scoped).withColumn("day", utc_day(F.col("minute")))
 
