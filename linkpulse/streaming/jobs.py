@@ -177,7 +177,9 @@ def stream_visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: Data
     Repeated log lines are removed by keyed streaming state on visit_id (no
     watermark, so late copies are still recognised); each batch of first
     copies is then resolved and enriched against the static link catalog and
-    address ranges, judging link status at each visit's own timestamp.
+    address ranges, judging link status at each visit's own timestamp.  The
+    catalog is the snapshot given at start; restart the query (same
+    checkpoint) to move to a newer snapshot.
     """
     firsts = visits.dropDuplicates(["visit_id"])
 
