@@ -200,11 +200,19 @@ def test_drill_down_filters(spark, sf_small):
 
 
 def test_approx_percentiles_within_one_percent_rank(spark, sf_mid):
+    _check_rank_error(spark, sf_mid)
+
+
+def test_approx_percentiles_on_odd_rows(spark, odd_dir):
+    _check_rank_error(spark, odd_dir)
+
+
+def _check_rank_error(spark, data_dir):
     import math as _m
     from linkpulse.plans import click_jobs
     from linkpulse.sources.tables import read_table
-    got = click_jobs.approx_latency_percentiles(spark, sf_mid).collect()
-    clicks = read_table(spark, sf_mid, "click_events").select(
+    got = click_jobs.approx_latency_percentiles(spark, data_dir).collect()
+    clicks = read_table(spark, data_dir, "click_events").select(
         "url_id", F.to_date("timestamp").alias("d"), "response_latency_ms").toPandas()
     groups = {k: sorted(g["response_latency_ms"]) for k, g in clicks.groupby(["url_id", "d"])}
     for r in got:
