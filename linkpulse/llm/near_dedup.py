@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -53,21 +54,32 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, registers binary")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """``node`` and its full set of shingle hashes."""
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each of ``nodes`` (``node``, ``doc_id``).
+
+    Texts are what moves when sets are compared: compressed, they take less
+    than half the space of their shingle hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch.column(0)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_key, found), pa.int64()),
-                 pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=["node", "shingles"])
+            # A repeated id may come with another text, which belongs to another node.
+            found = pa.array(map(set_key, shingle_sets(batch.column(1))), pa.int64())
+            yield batch.filter(pc.equal(batch.column(0), found))
+
+    return docs.join(nodes, "doc_id").select("node", "text").mapInArrow(run, "node long, text string").dropDuplicates(
+        ["node"])
+
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"])
+def _sets_of(column: pa.Array) -> list[np.ndarray]:
+    """Shingle set of each text; texts that repeat in the column are read once."""
+    coded = column.dictionary_encode()
+    found = list(shingle_sets(coded.dictionary))
+    return [found[i] for i in coded.indices.to_pylist()]
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) whose registers do not rule out a link."""
+    """Pairs (``a``, ``b``) whose set sizes and registers do not rule out a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,23 +91,24 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     a, b = (nodes.select(F.col("node").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}"))
             for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a long, b long")
+    sized = pairs.join(a, "a").join(b, "b").filter(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * PERCENT)
+    return sized.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for first, second in zip(batch.column(2), batch.column(3)):
-                first, second = first.values.to_numpy(), second.values.to_numpy()
+            for first, second in zip(_sets_of(batch.column(2)), _sets_of(batch.column(3))):
                 shared = len(np.intersect1d(first, second, assume_unique=True))
                 linked.append(100 * shared >= PERCENT * (len(first) + len(second) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
+    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(run, "a long, b long"))
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -118,18 +131,25 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
         roots = stored(spark, moved.join(jump, "root").select("node", F.col("further").alias("root")), "roots")
 
 
-def _missed_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def _missed_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of different groups that share a key and one of their rarest shingles.
 
     Sets with Jaccard similarity t share at least t of the larger one's
     shingles.  So, with shingles ordered from rare to frequent, they share one
     among the first 1 - t of each set.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.view(np.int64) for s in shingle_sets(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.list_(pa.int64()))],
+                                             names=["node", "root", "shingles"])
+
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_keys = rooted.filter("size > 2").groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     searched = (rooted.join(open_keys.filter("low < high"), "key").select("node", "root").distinct()
-                .join(sets, "node").select("node", "root", F.size("shingles").alias("n"), "shingles"))
-    shingles = searched.select("node", "root", "n", F.explode("shingles").alias("shingle"))
+                .join(texts, "node").mapInArrow(run, "node long, root long, shingles array<long>"))
+    shingles = searched.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     use = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("root").alias("low"),
                                           F.max("root").alias("high"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("uses", "shingle"))
@@ -168,13 +188,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         .filter("size > 1"), "leaders")
     members = stored(spark, keys.join(leaders, "key"), "members")
 
-    shared = members.select("node").distinct().join(nodes, "node").select(F.col("first_doc").alias("doc_id")).distinct()
-    sets = stored(spark, _sets(docs.join(shared, "doc_id", "left_semi")), "shingle-sets")
+    shared = members.select("node").distinct().join(nodes, "node").select("node", F.col("first_doc").alias("doc_id"))
+    texts = stored(spark, _texts(docs, shared), "texts")
     pairs = members.filter("node != leader").select(F.least("node", "leader").alias("a"),
                                                     F.greatest("node", "leader").alias("b")).distinct()
-    links = stored(spark, _confirmed(_likely(pairs, nodes), sets), "links")
+    links = stored(spark, _confirmed(_likely(pairs, nodes), texts), "links")
     roots = connected(spark, links)
-    missed = stored(spark, _confirmed(_likely(_missed_pairs(members, roots, sets), nodes), sets), "links")
+    missed = stored(spark, _confirmed(_likely(_missed_pairs(members, roots, texts), nodes), texts), "links")
     if not missed.isEmpty():
         roots = connected(spark, links.unionAll(missed))
 
