@@ -136,7 +136,8 @@ def _missed_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame) -> Dat
 
     Sets with Jaccard similarity t share at least t of the larger one's
     shingles.  So, with shingles ordered from rare to frequent, they share one
-    among the first 1 - t of each set.
+    among the first 1 - t of each set, and an even earlier one if they are
+    equally large.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +157,16 @@ def _missed_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame) -> Dat
     rare = (shingles.join(use, "shingle").withColumn("rank", rank)
             .filter((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1)
                     & (F.col("low") < F.col("high"))))
-    a, b = (rare.select("shingle", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("n").alias(f"n_{x}"))
-            for x in "ab")
-    similar_size = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
-    return (a.join(b, "shingle").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & similar_size)
-            .select("a", "b").distinct())
+    larger, smaller = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "rank")])
+                       for x in "ab")
+    # What a pair of these sizes must share decides how far into each order its first common shingle can lie.
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))
+    smaller = smaller.filter(F.col("rank_b") <= F.col("n_b") - F.ceil(F.col("n_b") * 2 * PERCENT / (100 + PERCENT)) + 1)
+    possible = ((F.col("root_a") != F.col("root_b")) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
+                & (F.struct("n_a", "node_a") > F.struct("n_b", "node_b"))
+                & (F.col("rank_a") <= F.col("n_a") - needed + 1) & (F.col("rank_b") <= F.col("n_b") - needed + 1))
+    return larger.join(smaller, "shingle").filter(possible).select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
