@@ -41,7 +41,9 @@ def append_new_digests(spark: SparkSession, groups: DataFrame, index: str, path:
     fresh = groups.select("text_sha256", "keep_id")
     if spark.catalog.tableExists(index):
         fresh = fresh.join(spark.table(index).hint("merge"), "text_sha256", "left_anti")
-    writer = (fresh.repartition(buckets, "text_sha256").write.mode("append").format("parquet")
+        fresh.repartition("text_sha256").write.insertInto(index)
+        return
+    writer = (fresh.repartition(buckets, "text_sha256").write.format("parquet")
               .bucketBy(buckets, "text_sha256").sortBy("text_sha256"))
     if path:
         writer = writer.option("path", path)

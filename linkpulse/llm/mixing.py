@@ -121,7 +121,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: dict[str, F.Column
             .groupBy(*names).agg(F.max(F.struct(*[c.alias(f"p{i}") for i, c in enumerate(order)])).alias("end")))
     limits = stored(spark, plan.join(ends, names, "left").select(*names, "passes", "end"), "mixture-limits")
     packed = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "copies"]).alias("row"),
-                         F.col(id_col).alias("_id"), *keys).filter(F.trim(text_of(f"row.{text_col}")) != "")
+                         F.col(id_col).alias("_id"), *keys).filter(text_of(f"row.{text_col}").rlike(r"\S"))
     drawn = with_leaf(packed, limits).withColumn("place", place("_id"))
     in_last_pass = F.coalesce(F.struct(*[c.alias(f"p{i}") for i, c in enumerate(order)]) <= F.col("end"), F.lit(False))
     return (drawn.select("row.*", (F.col("passes") + in_last_pass.cast("int")).alias("copies"))

@@ -6,8 +6,8 @@ large, in proportion to its size:
 
 1. Documents with equal sets are one node from the start.
 2. Bands of register values are hash keys; nodes that share a key may be
-   similar.  Each key picks a random leader, and its nodes are compared with
-   that leader only.  Register likelihood drops hopeless pairs, full sets
+   similar.  Each key is led by its most central node, and its other nodes are
+   compared with that leader only.  Register likelihood drops hopeless pairs, full sets
    confirm the rest.
 3. Links inside a key that its leader did not reveal are found exactly: two
    linked sets must share one of their rarest shingles, so nodes of different
@@ -189,14 +189,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("registers", 1 + b * width, width))
                       for b in range(REGISTERS // BAND)])
     keys = nodes.select("node", F.explode(bands).alias("key"))
-    leaders = stored(spark, keys.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"), F.min_by("node", F.xxhash64("node", "key")).alias("leader"))
-        .filter("size > 1"), "leaders")
-    members = stored(spark, keys.join(leaders, "key"), "members")
+    sizes = stored(spark, keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "key-sizes")
+    members = stored(spark, keys.join(sizes, "key"), "members")
+    # The node that meets most others lies in the middle of its group, so most of the group is similar to it.
+    central = members.groupBy("node").agg(F.sum("size").alias("met"))
+    leaders = members.join(central, "node").groupBy("key").agg(
+        F.max_by("node", F.struct("met", "node")).alias("leader"))
 
     shared = members.select("node").distinct().join(nodes, "node").select("node", F.col("first_doc").alias("doc_id"))
     texts = stored(spark, _texts(docs, shared), "texts")
-    pairs = members.filter("node != leader").select(F.least("node", "leader").alias("a"),
+    pairs = members.join(leaders, "key").filter("node != leader").select(F.least("node", "leader").alias("a"),
                                                     F.greatest("node", "leader").alias("b")).distinct()
     links = stored(spark, _confirmed(_likely(pairs, nodes), texts), "links")
     roots = connected(spark, links)

@@ -141,7 +141,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_i
         known = shared.value
         for batch in batches:
             raw = np.array([known[f].sum(dtype=np.float64) for f in _features(batch.column(1))]) + bias
-            chance = 1 / (1 + np.exp(-np.clip(raw, -700, 700)))
+            with np.errstate(over="ignore"):
+                chance = 1 / (1 + np.exp(-raw))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance, pa.float64())],
                                              names=["doc_id", "score"])
 
