@@ -65,7 +65,8 @@ OS_RULES = (
     ("Linux", r"Linux|X11"),
 )
 
-TABLET_PATTERN = r"iPad|(?i:tablet)"
+# "Tablet PC" is a Windows component that desktop browsers name.
+TABLET_PATTERN = r"iPad|(?i:tablet)(?! PC)"
 HANDSET_PATTERN = r"(?i:phone|mobile)"
 
 

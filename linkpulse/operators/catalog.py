@@ -113,7 +113,7 @@ def screen_destinations(destinations: DataFrame, host_addresses: DataFrame | Non
     else:
         resolved = (net.with_ip_key(host_addresses, "address", "_k")
                     .groupBy("host")
-                    .agg(F.max(F.coalesce(net.is_non_public(F.col("_k.family"), F.col("_k.key")), F.lit(False)))
+                    .agg(F.max(F.coalesce(net.is_non_public(F.col("_k.family"), F.col("_k.key")), F.lit(True)))
                          .alias("_bad_address")))
         joined = parsed.join(resolved, "host", "left")
     literal = (F.col("host").rlike(net.IPV4_PATTERN) | F.col("host").startswith("[")

@@ -23,10 +23,12 @@ from linkpulse.sources import schemas, wire
 from linkpulse.sources.schemas import CLICK_COLUMNS, ROLLUP_COLUMNS
 from linkpulse.sources.tables import (
     new_run_dir,
+    read_batches,
     read_path,
     read_table,
     read_text_file,
-    stage_and_replace_days,
+    replace_batches,
+    stored_batches,
     utc_day,
     write_by_day,
     write_text_file,
@@ -106,15 +108,13 @@ RETENTION_MARKER = "_retention_boundary"
 def compact_click_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite raw clicks as day partitions sorted by link and time, one day swapped in at a time.
 
-    Every row is kept as is; the table gains ``click_day``.  Days are staged
-    first and swapped into the table with dynamic partition overwrite under
-    the table's writer lock.
+    Every row is kept as is; the table gains ``click_day``.  Readers see all
+    new files at once, each sorted.
     """
     out = out_dir or new_run_dir(spark, "compact_click_days")
     clicks = read_table(spark, data_dir, "click_events").withColumn("click_day", utc_day(F.col("timestamp")))
-    stage_and_replace_days(spark, clicks, f"{out}/clicks", f"{out}/staging", day_col="click_day",
-                           sort_cols=("url_id", "timestamp"))
-    stored = read_path(spark, f"{out}/clicks")
+    replace_batches(spark, clicks, f"{out}/clicks", [], day_col="click_day", sort_cols=("url_id", "timestamp"))
+    stored = read_batches(spark, f"{out}/clicks", day_col="click_day")
     return stored.select("click_day", *CLICK_COLUMNS)
 
 
@@ -168,7 +168,7 @@ def _stream_rollup(spark, data_dir, out):
     query = S.stream_minute_rollup(_messages_stream(spark, data_dir), f"{out}/rollup", f"{out}/checkpoints/rollup",
                                    AVAILABLE_NOW)
     S.run_to_completion(query)
-    return merge_batch_partials(read_path(spark, f"{out}/rollup"))
+    return merge_batch_partials(read_batches(spark, f"{out}/rollup"))
 
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -235,48 +235,35 @@ def reconcile_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def repair_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild closed days of the stream-built rollup from raw clicks and swap them in.
 
-    The rebuilt days are staged, then each day partition of the rollup table
-    is replaced as a whole (all of its batch partials) under the table's
-    writer lock.  The live day and days touched by retention are refused.
+    Every batch partial stored for those days is replaced, so a day without
+    raw clicks ends up empty.  The live day and days touched by retention are
+    refused.
     """
     out = out_dir or new_run_dir(spark, "repair_rollup")
     _stream_rollup(spark, data_dir, out)
     first, last = CLOSED_DAYS
     clicks = read_table(spark, data_dir, "click_events")
     boundary = Q.retention_cutoff(AS_OF, RETENTION_DAYS)
-    rebuilt = Q.rebuild_rollup_days(clicks, first, last, AS_OF, retained_from=boundary) \
-        .withColumn("batch_id", F.lit("repair"))
-    stage_and_replace_days(spark, rebuilt, f"{out}/rollup", f"{out}/staging", day_col="day",
-                           sort_cols=("url_id", "minute"))
-    return merge_batch_partials(read_path(spark, f"{out}/rollup")).select(*ROLLUP_COLUMNS)
+    rebuilt = Q.rebuild_rollup_days(clicks, first, last, AS_OF, retained_from=boundary)
+    outdated = stored_batches(spark, f"{out}/rollup", days=closed_day_list(first, last))
+    replace_batches(spark, rebuilt, f"{out}/rollup", outdated, sort_cols=("url_id", "minute"))
+    return merge_batch_partials(read_batches(spark, f"{out}/rollup")).select(*ROLLUP_COLUMNS)
 
 
-def compact_rollup_days(spark: SparkSession, rollup_table: str, staging: str, days,
-                        committed_label: str | None = None) -> None:
-    """Merge the stored batch partials of ``days`` into one row per key, replacing each day in place.
+def compact_rollup_days(spark: SparkSession, rollup_table: str, days) -> None:
+    """Merge the stored batch partials of ``days`` into one row per key.
 
-    With ``committed_label`` (see ``streaming.jobs.last_committed_label``)
-    only batches the stream has committed are merged; rows of later batches
-    of the same stream, which a restart may still replay, are carried over
-    unchanged so a replay rewrites them instead of counting them twice.
+    Only the batches listed at the start are read and replaced: one that
+    arrives meanwhile stays as it is, and one that the stream replays rewrites
+    its replaced folder, which readers no longer see.
     """
-    table = read_path(spark, rollup_table)
-    lo, hi = min(days), max(days)
-    scoped = table.filter((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-    if committed_label is not None:
-        token = committed_label.split("-")[0] + "-"
-        pending = F.col("batch_id").startswith(token) & (F.col("batch_id") > F.lit(committed_label))
-    else:
-        pending = F.lit(False)
-    merged = merge_batch_partials(scoped.filter(~pending)).withColumn("batch_id", F.lit("compacted")) \
-        .withColumn("day", utc_day(F.col("minute")))
-    carried = scoped.filter(pending).select(*ROLLUP_COLUMNS, "batch_id", "day")
-    stage_and_replace_days(spark, merged.unionByName(carried), rollup_table, staging, day_col="day",
-                           sort_cols=("url_id", "minute"))
+    batches = stored_batches(spark, rollup_table, days=days)
+    merged = merge_batch_partials(read_batches(spark, rollup_table, batches)).withColumn("day", utc_day(F.col("minute")))
+    replace_batches(spark, merged, rollup_table, batches, sort_cols=("url_id", "minute"))
 
 
 def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the rollup from the click stream, then compact its stored partials day by day.
+    """Build the rollup from the click stream, then compact its stored partials of every day.
 
     After compaction every day holds one row per key; the merged totals are
     unchanged.  Returns the compacted rollup rows.
@@ -284,11 +271,8 @@ def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or new_run_dir(spark, "compact_rollup")
     _stream_rollup(spark, data_dir, out)
     table = f"{out}/rollup"
-    bounds = read_path(spark, table).agg(F.min("day"), F.max("day")).first()
-    days = (bounds[0], bounds[1])
-    committed = S.last_committed_label(spark, f"{out}/checkpoints/rollup")
-    compact_rollup_days(spark, table, f"{out}/staging", days, committed_label=committed)
-    return read_path(spark, table).select(*ROLLUP_COLUMNS)
+    compact_rollup_days(spark, table, {day for day, _ in stored_batches(spark, table)})
+    return read_batches(spark, table).select(*ROLLUP_COLUMNS)
 
 
 def owner_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +316,6 @@ def backfill_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = read_path(spark, f"{out}/clicks")
     days_changed = stored.filter("changed").select("day").distinct()
     rebuilt = (minute_rollup(stored.join(days_changed, "day", "left_semi"))
-               .withColumn("batch_id", F.lit("backfill")).withColumn("day", utc_day(F.col("minute"))))
-    stage_and_replace_days(spark, rebuilt, f"{out}/rollup", f"{out}/staging", day_col="day",
-                           sort_cols=("url_id", "minute"))
+               .withColumn("day", utc_day(F.col("minute"))))
+    replace_batches(spark, rebuilt, f"{out}/rollup", [], sort_cols=("url_id", "minute"))
     return rederived

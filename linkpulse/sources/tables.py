@@ -11,8 +11,7 @@ that setting gets a private temporary folder, a cluster session is refused.
 
 from __future__ import annotations
 
-import contextlib
-import os
+import json
 import posixpath
 import tempfile
 import time
@@ -154,57 +153,61 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-@contextlib.contextmanager
-def table_lock(spark: SparkSession, table: str, timeout_s: float = 600.0, poll_s: float = 0.5,
-               stale_after_s: float = 6 * 3600.0):
-    """Hold an exclusive writer lock on a table folder.
+# Batches written by a replacement; readers see them once the replacement is recorded.
+REPLACEMENT = "replacement-"
+RECORDS = "_replacements"
 
-    The lock is a file created with ``overwrite=false``, which is atomic on
-    HDFS-style file systems, so two jobs never replace partitions of the same
-    table at once.  A lock older than ``stale_after_s`` (its writer died) is
-    taken over by overwriting it with a fresh token and checking the token
-    reads back.  The lock file is released only by the holder that wrote it.
-    """
-    lock = posixpath.join(table.rstrip("/") + "._lock")
-    fs, jpath = _hadoop_fs(spark, lock)
-    token = f"{os.getpid()} {uuid.uuid4().hex}"
-    deadline = time.monotonic() + timeout_s
-    while True:
-        try:
-            out = fs.create(jpath, False)
-            out.write(bytearray(token.encode()))
-            out.close()
-            break
-        except Exception:
-            try:
-                age_s = time.time() - fs.getFileStatus(jpath).getModificationTime() / 1000.0
-            except Exception:
-                age_s = 0.0
-            if age_s > stale_after_s:
-                write_text_file(spark, lock, token, overwrite=True)
-                if read_text_file(spark, lock) == token:
-                    break
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"table {table} is locked by another writer")
-            time.sleep(poll_s)
-    try:
-        yield
-    finally:
-        if read_text_file(spark, lock) == token:
-            fs.delete(jpath, False)
 
+def _children(spark: SparkSession, pattern: str) -> list[str]:
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(jpath) or []]
 
-def stage_and_replace_days(spark: SparkSession, df: DataFrame, table: str, staging: str,
-                           day_col: str = "day", sort_cols=()) -> None:
-    """Stage ``df`` in ``staging`` then swap its day partitions into ``table``.
 
-    Staging first means the swap never reads the table it overwrites and a
-    failed rebuild leaves the live table untouched.  The swap replaces exactly
-    the days present in ``df`` (dynamic partition overwrite) under the table's
-    writer lock.
+def stored_batches(spark: SparkSession, table: str, day_col: str = "day", batch_col: str = "batch_id",
+                   days=None) -> dict[tuple[str, str], str]:
+    """Folders of the batches that readers see, by (day, batch), from a listing.
+
+    A table of this kind has a folder for each day and writer batch.  Batches
+    that a recorded replacement covers, and those of a replacement that was
+    never recorded, are left out.  ``days`` limits the listing.
+    """
+    records = [json.loads(read_text_file(spark, path)) for path in _children(spark, f"{table}/{RECORDS}/*.json")]
+    gone = {tuple(batch) for record in records for batch in record["replaced"]}
+    recorded = {record["batch"] for record in records}
+    wanted = None if days is None else {str(day) for day in days}
+    found = {}
+    for folder in _children(spark, f"{table}/{day_col}=*/{batch_col}=*"):
+        day, batch = (part.partition("=")[2] for part in folder.rsplit("/", 2)[1:])
+        if (day, batch) not in gone and (not batch.startswith(REPLACEMENT) or batch in recorded) \
+                and (wanted is None or day in wanted):
+            found[day, batch] = folder
+    return found
+
+
+def read_batches(spark: SparkSession, table: str, batches: dict[tuple[str, str], str] | None = None,
+                 **columns: str) -> DataFrame:
+    """Rows of the given batches (by default of all that readers see); other folders are not opened."""
+    folders = list((stored_batches(spark, table, **columns) if batches is None else batches).values())
+    if not folders:
+        return spark.read.parquet(table).limit(0)
+    return spark.read.option("basePath", table).parquet(*folders)
+
+
+def replace_batches(spark: SparkSession, df: DataFrame, table: str, replaced, day_col: str = "day",
+                    batch_col: str = "batch_id", sort_cols=()) -> None:
+    """Put the rows of ``df`` in place of the ``replaced`` (day, batch) pairs, all at once.
+
+    The new rows are written beside the old ones and stay unseen until a
+    record names what they replace; that record appears in one rename.  So a
+    crash leaves the old state, batches that arrive meanwhile stay, and a day
+    for which ``df`` has no rows ends up empty.  Replaced folders remain on
+    disk until the storage's own clean-up removes them.
     """
-    write_by_day(df, staging, day_col=day_col, sort_cols=sort_cols, mode="overwrite")
-    staged = spark.read.schema(df.schema).parquet(staging)
-    with table_lock(spark, table):
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(day_col).parquet(table)
+    batch = f"{REPLACEMENT}{uuid.uuid4().hex}"
+    write_by_day(df.withColumn(batch_col, F.lit(batch)), table, day_col=day_col, sort_cols=sort_cols,
+                 extra_partitions=(batch_col,))
+    record = f"{table}/{RECORDS}/{batch}.json"
+    write_text_file(spark, f"{record}.part", json.dumps({"batch": batch, "replaced": [list(r) for r in replaced]}))
+    fs, unfinished = _hadoop_fs(spark, f"{record}.part")
+    if not fs.rename(unfinished, _hadoop_fs(spark, record)[1]):
+        raise OSError(f"could not record the replacement in {table}")

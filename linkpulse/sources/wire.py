@@ -8,7 +8,8 @@ epoch seconds with nine fraction digits convert to milliseconds exactly.
 Messages that cannot become a click are kept with the first reason they fail
 instead of being dropped:
 
-1. ``not_json_object``  - empty, malformed, truncated, or not an object;
+1. ``not_json_object``  - empty, malformed, truncated, followed by other text,
+   not an object, or an object that repeats a key (its value is ambiguous);
 2. ``missing_event_id`` - eventId absent, null, not a string, or empty;
 3. ``missing_url_id``   - urlId absent, null, or not an integer;
 4. ``bad_timestamp``    - timestamp absent, null, or not a JSON number.
@@ -23,9 +24,10 @@ from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import utc_day, write_by_day
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-# Valid range of epoch milliseconds for a timestamp (years 0001 to 9999).
-_MIN_MS = -62135596800000
-_MAX_MS = 253402300799999
+# The largest epoch milliseconds that a timestamp can hold.
+_MAX_MS = (2 ** 63 - 1) // 1000
+# Put after a message before parsing: it comes back only if the message ended where its JSON value did.
+_END = "end-of-message"
 
 
 def _field_type(field: str) -> Column:
@@ -44,15 +46,17 @@ def decode_click_messages(messages: DataFrame) -> DataFrame:
     url_id, user_id, short_url, timestamp, country_code, device_type, browser,
     referrer, response_latency_ms).  Unknown fields are ignored.
     """
-    parsed = messages.withColumn("_v", F.expr("try_parse_json(value)"))
+    parsed = messages.withColumn(
+        "_all", F.expr(f"""try_parse_json(concat('[', value, ',"{_END}"]'))""")).withColumn(
+        "_v", F.expr(f"if(try_variant_get(_all, '$[1]', 'string') = '{_END}', variant_get(_all, '$[0]', 'variant'), null)"))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     event_id = _get("eventId", "string")
     event_ok = (_field_type("eventId") == "STRING") & (event_id != "")
     url_ok = _field_type("urlId").isin(*_INTEGER_TYPES)
     ts_type = _field_type("timestamp")
     ts_numeric = ts_type.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | ts_type.startswith("DECIMAL")
-    ms = F.floor(_get("timestamp", "decimal(38,9)") * F.lit(1000))
-    ts_ok = ts_numeric & ms.isNotNull() & (ms >= F.lit(_MIN_MS)) & (ms <= F.lit(_MAX_MS))
+    ms = F.floor(_get("timestamp", "decimal(38,18)") * F.lit(1000))
+    ts_ok = ts_numeric & ms.isNotNull() & (F.abs(ms) <= F.lit(_MAX_MS))
     reason = (F.when(~is_object, F.lit("not_json_object"))
               .when(~F.coalesce(event_ok, F.lit(False)), F.lit("missing_event_id"))
               .when(~F.coalesce(url_ok, F.lit(False)), F.lit("missing_url_id"))

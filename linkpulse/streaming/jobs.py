@@ -29,7 +29,7 @@ from linkpulse.operators.quality import lateness_partials
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.visits import visits_to_clicks
 from linkpulse.sources.schemas import CLICK_COLUMNS
-from linkpulse.sources.tables import table_lock, utc_day, write_by_day
+from linkpulse.sources.tables import utc_day, write_by_day
 from linkpulse.sources.wire import accepted_clicks, decode_click_messages, quarantined
 
 
@@ -61,21 +61,6 @@ def batch_label(checkpoint: str, batch_id: int) -> str:
     return f"{_token(checkpoint)}-{batch_id:012d}"
 
 
-def last_committed_label(spark: SparkSession, checkpoint: str) -> str | None:
-    """Batch label of the newest micro-batch the stream has committed (None before the first).
-
-    Read from the checkpoint's commit log; maintenance jobs use it to leave
-    batches that may still be replayed untouched.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-    return batch_label(checkpoint, max(ids)) if ids else None
-
-
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None):
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
     trig = trigger if trigger is not None else {"processingTime": "1 minute"}
@@ -114,12 +99,12 @@ def ingest_click_stream(messages: DataFrame, clicks_path: str, quarantine_path:
 
 
 def stream_minute_rollup(messages: DataFrame, rollup_path: str, checkpoint: str, trigger: dict | None = None):
-    """Append each micro-batch's partial minute rollup, partitioned by day.
+    """Add each micro-batch's partial minute rollup, partitioned by day and ``batch_id``.
 
-    Each partial row carries its ``batch_id``; readers merge with
+    Readers take ``tables.read_batches`` and merge with
     ``merge_batch_partials``.  Late events simply land in their own minute
-    and day.  Holds the rollup table's writer lock while appending so
-    compaction and repair never interleave with a batch.
+    and day.  A replayed batch rewrites its own partitions, so a restart
+    needs no clean-up and waits for no lock.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
@@ -127,8 +112,8 @@ def stream_minute_rollup(messages: DataFrame, rollup_path: str, checkpoint: str,
         partial = (minute_rollup(clicks)
                    .withColumn("batch_id", F.lit(label))
                    .withColumn("day", utc_day(F.col("minute"))))
-        with table_lock(batch.sparkSession, rollup_path):
-            write_by_day(partial, rollup_path, sort_cols=("url_id", "minute"), mode="append")
+        write_by_day(partial, rollup_path, sort_cols=("url_id", "minute"), mode="overwrite",
+                     extra_partitions=("batch_id",))
 
     return _start(messages, "stream_minute_rollup", checkpoint, handle, trigger)
 
@@ -164,8 +149,7 @@ def stream_dedupe_clicks(clicks: DataFrame, out_path: str, checkpoint: str, trig
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
         out = batch.select(*CLICK_COLUMNS).withColumn("day", utc_day(F.col("timestamp")))
-        with table_lock(batch.sparkSession, out_path):
-            _overwrite_batch(out, out_path, label, sort_cols=("url_id", "timestamp"))
+        _overwrite_batch(out, out_path, label, sort_cols=("url_id", "timestamp"))
 
     return _start(firsts, "stream_dedupe_clicks", checkpoint, handle, trigger)
 
@@ -187,9 +171,7 @@ def stream_visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: Data
         label = batch_label(checkpoint, batch_id)
         clicks = visits_to_clicks(batch, links, ip_ranges, frontend) \
             .withColumn("day", utc_day(F.col("timestamp")))
-        with table_lock(batch.sparkSession, out_path):
-            _overwrite_batch(clicks.select(*CLICK_COLUMNS, "day"), out_path, label,
-                             sort_cols=("url_id", "timestamp"))
+        _overwrite_batch(clicks.select(*CLICK_COLUMNS, "day"), out_path, label, sort_cols=("url_id", "timestamp"))
 
     return _start(firsts, "stream_visits_to_clicks", checkpoint, handle, trigger)
 

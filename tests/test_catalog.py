@@ -18,7 +18,7 @@ N0 = T0.replace(tzinfo=None)
 def _links(spark, rows):
     full = []
     for r in rows:
-        base = dict(id=None, short_url=None, destination_url="https://example.com", user_id=1, password_hash=None,
+        base = dict(id=None, short_url=None, destination_url="https://orchard.example", user_id=1, password_hash=None,
                     is_protected=False, disabled=False, created_date=T0 - dt.timedelta(days=5), updated_date=None,
                     created_by=None, updated_by=None, expiry_date=None, deleted_date=None)
         base.update(r)
@@ -30,7 +30,7 @@ def _requests(spark, rows):
     full = []
     for i, r in enumerate(rows, start=1):
         base = dict(request_id=i, user_id=1, requested_at=T0 + dt.timedelta(seconds=i),
-                    destination_url="https://example.com", expires_at=None, password_hash=None,
+                    destination_url="https://orchard.example", expires_at=None, password_hash=None,
                     custom_short_url=None)
         base.update(r)
         full.append(tuple(base[f.name] for f in schemas.LINK_REQUESTS.fields))
@@ -38,8 +38,8 @@ def _requests(spark, rows):
 
 
 def _hosts(spark):
-    return spark.createDataFrame([("example.com", "93.184.216.34"), ("example.com", "2606:2800:220:1::1"),
-                                  ("inside.example", "10.0.0.5"), ("mixed.example", "93.184.216.35"),
+    return spark.createDataFrame([("orchard.example", "93.184.7.7"), ("orchard.example", "2606:7700::7"),
+                                  ("inside.example", "10.0.0.5"), ("mixed.example", "93.184.7.8"),
                                   ("mixed.example", "127.0.0.1")], schemas.HOST_ADDRESSES)
 
 
@@ -48,26 +48,26 @@ def test_validation_rules_in_order(spark):
         {},                                                            # 1 ok
         {"password_hash": "$2a$10$hash"},                              # 2 ok, protected
         {"destination_url": ""},                                       # 3 blank destination
-        {"custom_short_url": "my-custom-link"},                        # 4 ok
+        {"custom_short_url": "pear-tree"},                        # 4 ok
         {"custom_short_url": "a" * 31},                                # 5 too long
-        {"custom_short_url": "bad url!"},                              # 6 bad chars
+        {"custom_short_url": "pear tree!"},                              # 6 bad chars
         {"custom_short_url": "not-found-url"},                         # 7 reserved
         {"custom_short_url": "   "},                                   # 8 blank code: generated
         {"expires_at": T0 - dt.timedelta(minutes=1)},                  # 9 expiry in the past
         {"expires_at": T0 + dt.timedelta(hours=1)},                    # 10 ok
-        {"destination_url": "http://localhost/path"},                  # 11
-        {"destination_url": "http://192.168.1.1/path"},                # 12
-        {"destination_url": "http://8.8.8.8/path"},                    # 13
-        {"destination_url": "http://224.0.0.1/path"},                  # 14
-        {"destination_url": "ftp://example.com/file"},                 # 15
-        {"destination_url": "not-a-url"},                              # 16
+        {"destination_url": "http://localhost/pears"},                 # 11
+        {"destination_url": "http://192.168.7.7/pears"},               # 12
+        {"destination_url": "http://9.10.11.12/pears"},                # 13
+        {"destination_url": "http://230.7.7.7/pears"},                 # 14
+        {"destination_url": "ftp://orchard.example/pears"},                 # 15
+        {"destination_url": "pears"},                              # 16
         {"destination_url": "https://inside.example/x"},               # 17 resolves privately
         {"destination_url": "https://mixed.example/x"},                # 18 one loopback address
         {"destination_url": "https://unknown.example/x"},              # 19 does not resolve
         {"destination_url": None, "custom_short_url": "b" * 40},       # 20 blank destination wins
         {"destination_url": "https://[2001:db8::1]/x"},                # 21 IPv6 literal
         {"custom_short_url": "ok\n"},                                  # 22 trailing newline
-        {"destination_url": " https://example.com"},                   # 23 leading space
+        {"destination_url": " https://orchard.example"},               # 23 leading space
         {"custom_short_url": " " * 31},                                # 24 blank but too long
         {"custom_short_url": "Password"},                              # 25 reserved words are case-sensitive
     ])
@@ -186,7 +186,7 @@ def test_merge_links_is_repeatable(spark):
     twice = C.merge_links(once, incoming)
     rows = sorted((r["id"], r["short_url"], r["destination_url"]) for r in twice.collect())
     assert rows == sorted((r["id"], r["short_url"], r["destination_url"]) for r in once.collect())
-    assert rows == [(1, "a", "https://old.example"), (2, "b", "https://example.com")]
+    assert rows == [(1, "a", "https://old.example"), (2, "b", "https://orchard.example")]
 
 
 def test_listing_sort_options_and_pages(spark):

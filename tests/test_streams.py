@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from linkpulse.operators.rollup import merge_batch_partials
+from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
 from linkpulse.operators.visits import visits_to_clicks
+from linkpulse.plans.click_jobs import compact_rollup_days
 from linkpulse.sources import schemas, wire
-from linkpulse.sources.tables import read_path, read_table
+from linkpulse.sources.tables import read_batches, read_path, read_table, replace_batches, stored_batches
 from linkpulse.streaming import jobs as S
 
 ONCE = {"availableNow": True}
@@ -146,8 +147,7 @@ def test_stream_visits_match_batch(spark, sf_small):
     assert got.exceptAll(want).count() == 0
 
 
-def test_compaction_leaves_uncommitted_batches_for_replay(spark, sf_small):
-    from linkpulse.plans.click_jobs import compact_rollup_days
+def test_compaction_keeps_replayed_and_new_batches_exact(spark, sf_small):
     work = tempfile.mkdtemp(prefix="compact-")
     src = os.path.join(work, "in")
     os.makedirs(src)
@@ -155,17 +155,55 @@ def test_compaction_leaves_uncommitted_batches_for_replay(spark, sf_small):
     ck, out = f"{work}/ck", f"{work}/rollup"
     stream = lambda: S.file_stream(spark, src, schemas.CLICK_MESSAGES, "click_messages*.parquet", 1)
     _run(S.stream_minute_rollup(stream(), out, ck, ONCE))
-    # The last batch was written but, as after a crash, not committed.
+    # The last batch was written but, as after a crash, not committed; a half-finished replacement lies beside it.
     commits = [c for c in os.listdir(os.path.join(ck, "commits")) if c.isdigit()]
     last = max(commits, key=int)
     os.remove(os.path.join(ck, "commits", last))
     if os.path.exists(os.path.join(ck, "commits", f".{last}.crc")):
         os.remove(os.path.join(ck, "commits", f".{last}.crc"))
-    days = sorted(r["day"] for r in read_path(spark, out).select("day").distinct().collect())
-    compact_rollup_days(spark, out, f"{work}/staging", days, S.last_committed_label(spark, ck))
+    (day, _), folder = max(stored_batches(spark, out).items())
+    spark.read.parquet(folder).write.parquet(f"{out}/day={day}/batch_id=replacement-unfinished")
+    compact_rollup_days(spark, out, {day for day, _ in stored_batches(spark, out)})
+    assert {batch[:12] for _, batch in stored_batches(spark, out)} == {"replacement-"}
     _run(S.stream_minute_rollup(stream(), out, ck, ONCE))   # replays the uncommitted batch
-    merged = merge_batch_partials(read_path(spark, out))
-    whole = read_table(spark, sf_small, "click_messages")
-    from linkpulse.operators.rollup import minute_rollup
-    want = minute_rollup(wire.accepted_clicks(wire.decode_click_messages(whole)))
+    merged = merge_batch_partials(read_batches(spark, out))
+    want = minute_rollup(wire.accepted_clicks(wire.decode_click_messages(read_table(spark, sf_small, "click_messages"))))
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+
+
+def test_replacement_spares_later_batches_and_clears_days(spark):
+    out = f"{tempfile.mkdtemp(prefix='replace-')}/table"
+    rows = lambda *values: spark.createDataFrame(list(values), "day string, batch_id string, n int")
+    write = lambda df: df.write.mode("append").partitionBy("day", "batch_id").parquet(out)
+    write(rows(("2025-01-01", "a", 1), ("2025-01-01", "b", 2), ("2025-01-02", "a", 3), ("2025-01-03", "a", 4)))
+    old = stored_batches(spark, out, days=["2025-01-01", "2025-01-02"])
+    write(rows(("2025-01-01", "c", 5)))  # arrives while the replacement is prepared
+    fresh = spark.createDataFrame([("2025-01-01", n) for n in range(90, 10, -1)], "day string, n int")
+    replace_batches(spark, fresh, out, old, sort_cols=("n",))
+    found = sorted((str(r["day"]), r["n"]) for r in read_batches(spark, out).collect())
+    assert found == [("2025-01-01", 5), *[("2025-01-01", n) for n in range(11, 91)], ("2025-01-03", 4)]
+    for (_, batch), folder in stored_batches(spark, out).items():
+        for name in os.listdir(folder.removeprefix("file:")):
+            if name.endswith(".parquet"):
+                values = [r["n"] for r in spark.read.parquet(f"{folder}/{name}").collect()]
+                assert values == sorted(values)
+
+
+def test_message_acceptance(spark):
+    # Made-up messages: which are one JSON object, and to which millisecond their times are cut.
+    fields = '"eventId": "e", "urlId": 1, "timestamp": '
+    cases = [("{%s1741000000.9999999999}" % fields, "2025-03-03T11:06:40.999Z"),
+             (" {%s1741000000} " % fields, "2025-03-03T11:06:40Z"), ("{%s1} x" % fields, None),
+             ("{%s1}{}" % fields, None), ("{%s1},{}" % fields, None), ("{%s1}]" % fields, None),
+             ("{%s1, \"urlId\": 2}" % fields, None), (None, None)]
+    rows = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "msg_id long, value string") \
+        .withColumn("received_at", F.current_timestamp())
+    decoded = wire.decode_click_messages(rows).withColumn("ms", F.unix_millis("timestamp"))
+    got = {r["msg_id"]: (r["reject_reason"], r["ms"]) for r in decoded.select("msg_id", "reject_reason", "ms").collect()}
+    for i, (value, time) in enumerate(cases):
+        want = None if time is None else int(dt.datetime.fromisoformat(time).timestamp() * 1000 + 0.5)
+        assert got[i] == ((None, want) if time else ("not_json_object", None)), value
+    # A producer that writes milliseconds instead of seconds keeps its clicks.
+    far = rows.limit(1).withColumn("value", F.lit("{%s1741000000123}" % fields))
+    decoded = wire.decode_click_messages(far).select("reject_reason", F.unix_millis("timestamp").alias("ms")).first()
+    assert decoded["reject_reason"] is None and decoded["ms"] == 1741000000123000
