@@ -100,10 +100,9 @@ def link_breakdowns(clicks: DataFrame, granted: DataFrame, as_of, periods=PERIOD
 
     Columns: request_id, url_id, period, dimension, label, clicks, total_clicks, percentage.
     """
-    asked = granted.select("url_id").distinct()
-    scoped = clicks.join(asked, "url_id", "left_semi")
-    per_link = share_of_total(link_label_counts(scoped, as_of, periods, dimensions),
-                              ["url_id", "period", "dimension"])
+    # Counted before the join, so a hot link meets the asks as one row per label.
+    counts = link_label_counts(clicks, as_of, periods, dimensions).join(granted.select("url_id"), "url_id", "left_semi")
+    per_link = share_of_total(counts, ["url_id", "period", "dimension"])
     return (granted.select("request_id", "url_id").join(per_link, "url_id")
             .select("request_id", "url_id", "period", "dimension", "label", "clicks",
                     "total_clicks", "percentage"))

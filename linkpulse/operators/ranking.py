@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.time import PERIOD_NAMES, to_epoch, ts_lit
-from linkpulse.operators.periods import assign_periods, link_period_columns, own_period_spine, unpivot_periods
-from linkpulse.operators.series import live_links
+from linkpulse.operators.periods import link_period_columns, own_period_spine, unpivot_periods
+from linkpulse.operators.series import link_bucket_counts, live_links
 
 
 def full_url(domain: str, code_col: str = "short_url"):
@@ -42,16 +42,12 @@ def top_links_timeseries(clicks: DataFrame, links: DataFrame, as_of, domain: str
                          periods=PERIOD_NAMES, k: int = 5) -> DataFrame:
     """Top links with full short URL, total and their zero-filled bucket series.
 
-    Ranking happens first; only the ranked links' clicks are bucketed, and
-    labels are attached last (at most k links per owner and period).
+    Clicks are counted per link and bucket before they meet the ranked links,
+    and labels are attached last (at most k links per owner and period).
     Columns: user_id, period, rank, url_id, full_url, total_clicks, bucket, clicks.
     """
     top = top_links(clicks, links, as_of, periods, k)
-    ranked_ids = top.select("url_id").distinct()
-    scoped = clicks.join(ranked_ids, "url_id", "left_semi")
-    buckets = (assign_periods(scoped, as_of, periods)
-               .groupBy("url_id", "period", "bucket")
-               .agg(F.sum("clicks").cast("long").alias("clicks")))
+    buckets = link_bucket_counts(clicks, as_of, periods)
     labelled = top.join(links.select(F.col("id").alias("url_id"), "short_url"), "url_id") \
         .withColumn("full_url", full_url(domain))
     series = own_period_spine(labelled, as_of, periods)

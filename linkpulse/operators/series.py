@@ -105,13 +105,11 @@ def link_timeseries(clicks: DataFrame, granted: DataFrame, as_of, periods=PERIOD
     """Clicks per bucket for each granted (request_id, url_id), zero-filled.
 
     ``granted`` is the accepted asks of ``authorize_links``; repeated asks for
-    the same link each get their own series.  Only the asked-for links' clicks
-    are aggregated (semi-join before aggregation).
+    the same link each get their own series.  Clicks are counted per link and
+    bucket before they meet the asks, so a hot link is joined as few rows.
     Columns: request_id, url_id, period, bucket, clicks.
     """
-    asked = granted.select("url_id").distinct()
-    scoped = clicks.join(asked, "url_id", "left_semi")
-    per_link = link_bucket_counts(scoped, as_of, periods)
+    per_link = link_bucket_counts(clicks, as_of, periods)
     spine = bucket_spine(granted.select("request_id", "url_id"), as_of, periods)
     return (spine.join(per_link, ["url_id", "period", "bucket"], "left")
             .select("request_id", "url_id", "period", "bucket",

@@ -13,8 +13,8 @@ Lookups:
   adaptive execution splits, and the catalog side has one row per code.
 * Address ranges are a bounded lookup table (one row per range, fixed by the
   address plan, not by traffic).  Ranges are cut into prefix buckets at a few
-  granularities so each address probes a handful of equi-join keys instead of
-  a nested-loop range join.
+  granularities, so each distinct address probes a handful of equi-join keys
+  once, instead of a nested-loop range join for every visit.
 """
 
 from __future__ import annotations
@@ -26,16 +26,12 @@ from linkpulse.functions import agents, net, text, uri
 from linkpulse.functions.time import truncate_millis
 from linkpulse.sources.tables import utc_day
 
-# Largest number of prefix buckets one IPv6 range may be cut into.
+# Largest number of prefix buckets one range is cut into, where a coarser prefix exists.
 MAX_BUCKETS_PER_RANGE = 16
-# Prefix lengths in hex digits, finest first, used to bucket address ranges.
-# IPv4 uses one level, the /16 prefix: non-overlapping ranges then cut into at
-# most 65,536 + 2 x ranges rows in total, a bound set by the address space.
-# IPv6 picks per range the finest level with few buckets (stopping at 14
-# digits so bucket numbers fit a signed 64-bit integer).
-PREFIX_LEVELS = {4: (4,), 6: tuple(range(14, -1, -1))}
-# Largest range table that is broadcast to the probing side.
-BROADCAST_RANGE_ROWS = 5_000_000
+# Prefix lengths in hex digits at which address ranges are cut, finest first.  Each range takes the
+# finest length with few buckets, so a bucket holds few ranges however narrow they are.  Fourteen
+# digits of an IPv6 address are the most that fit a signed 64-bit bucket number.
+PREFIX_LEVELS = {4: (8, 6, 4, 2), 6: (14, 12, 10, 8, 6, 4, 2)}
 
 
 def distinct_visits(visits: DataFrame) -> DataFrame:
@@ -110,20 +106,23 @@ def usable_edge_country() -> Column:
     return c.isNotNull() & ~text.is_blank(c) & (c != "XX")
 
 
-def _hex_prefix_number(key: Column, digits: int) -> Column:
-    if digits == 0:
-        return F.lit(0).cast("long")
-    return F.conv(F.substring(key, 1, digits), 16, 10).cast("long")
+def _levels() -> Column:
+    """Prefix lengths for the row's address ``family``."""
+    v4, v6 = (F.array(*[F.lit(d) for d in PREFIX_LEVELS[family]]) for family in (4, 6))
+    return F.when(F.col("family") == 4, v4).otherwise(v6)
+
+
+def _bucket(key: str, digits: str) -> str:
+    """SQL for the number that the first ``digits`` hex digits of ``key`` write."""
+    return f"cast(conv(substring({key}, 1, {digits}), 16, 10) AS BIGINT)"
 
 
 def range_buckets(ip_ranges: DataFrame) -> DataFrame:
     """Cut address ranges into prefix buckets for an equi-join lookup.
 
-    IPv4 ranges are cut at the /16 prefix.  IPv6 ranges get the finest prefix
-    length (in hex digits) at which they span at most
-    ``MAX_BUCKETS_PER_RANGE`` buckets.  Each range emits one row per bucket;
-    because ranges do not overlap, each bucket holds only a few ranges.  The per-level arithmetic is one array expression over
-    the candidate levels rather than a branch per level.
+    Each range is cut at the finest prefix length of ``PREFIX_LEVELS`` at which
+    it spans at most ``MAX_BUCKETS_PER_RANGE`` buckets (or at the coarsest one)
+    and gives one row per bucket.
     Columns: family, level, bucket, first_key, last_key, country_code.
     """
     # Key both ends with one expression (as rows of one column) and pair them again by first_ip,
@@ -137,19 +136,14 @@ def range_buckets(ip_ranges: DataFrame) -> DataFrame:
              .agg(F.max(F.when(F.col("end") == 0, F.col("_k"))).alias("_a"),
                   F.max(F.when(F.col("end") == 1, F.col("_k"))).alias("_b"),
                   F.first("country_code").alias("country_code")))
-    keyed = (keyed.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()
-                          & (F.col("_a.family") == F.col("_b.family")))
+    keyed = (keyed.filter(F.col("_a.family") == F.col("_b.family"))
              .select(F.col("_a.family").alias("family"), F.col("_a.key").alias("first_key"),
                      F.col("_b.key").alias("last_key"), "country_code"))
-    levels = F.when(F.col("family") == 4, F.array(*[F.lit(d) for d in PREFIX_LEVELS[4]])) \
-        .otherwise(F.array(*[F.lit(d) for d in PREFIX_LEVELS[6]]))
-    prefix = "coalesce(cast(conv(substring({k}, 1, d), 16, 10) AS BIGINT), 0L)"
-    spans = F.expr(
-        f"transform(_levels, d -> named_struct('level', d, 'lo', {prefix.format(k='first_key')}, "
-        f"'hi', {prefix.format(k='last_key')}))")
-    chosen = F.expr(f"coalesce(filter(_spans, s -> s.hi - s.lo + 1 <= {MAX_BUCKETS_PER_RANGE} "
-                    f"OR size(_spans) = 1)[0], element_at(_spans, -1))")
-    return (keyed.withColumn("_levels", levels)
+    spans = F.expr(f"transform(_levels, d -> named_struct('level', d, 'lo', {_bucket('first_key', 'd')}, "
+                   f"'hi', {_bucket('last_key', 'd')}))")
+    chosen = F.expr(f"coalesce(filter(_spans, s -> s.hi - s.lo < {MAX_BUCKETS_PER_RANGE})[0], "
+                    "element_at(_spans, -1))")
+    return (keyed.withColumn("_levels", _levels())
             .withColumn("_spans", spans)
             .withColumn("_pick", chosen)
             .select("family", F.col("_pick.level").alias("level"),
@@ -157,44 +151,32 @@ def range_buckets(ip_ranges: DataFrame) -> DataFrame:
                     "first_key", "last_key", "country_code"))
 
 
-def lookup_countries(addresses: DataFrame, ip_ranges: DataFrame, address_col: str = "client_ip",
-                     broadcast_rows: int = BROADCAST_RANGE_ROWS) -> DataFrame:
-    """Add ``lookup_country``: the country of the range holding ``address_col``.
+def address_countries(addresses: DataFrame, ip_ranges: DataFrame) -> DataFrame:
+    """Country of every distinct address that lies in a range.
 
-    Invalid, loopback and private addresses get null.  For every prefix level
-    present in the range table (one for IPv4, a few for IPv6), the addresses are
-    left-joined to that level's buckets on (bucket) with the range test as
-    join condition.  Ranges do not overlap, so each address matches at most
-    one range in total and the row count never changes.  The range table is
-    broadcast after a row-count check, so the address side (which may be
-    heavily skewed) is not shuffled for the lookup.
+    ``addresses`` has one column of address texts.  Invalid, loopback and
+    private addresses have no row.  An address looks in its bucket of every
+    prefix length through one equi-join, which Spark broadcasts or shuffles by
+    the measured size of the range table.  Ranges do not overlap, so an
+    address has one row at most.
+    Columns: the address column, lookup_country.
     """
-    buckets = range_buckets(ip_ranges).cache()
-    small = buckets.count() <= broadcast_rows
-    used = sorted((r["family"], r["level"]) for r in buckets.select("family", "level").distinct().collect())
-    out = net.with_ip_key(addresses, address_col, "_ip")
-    usable = (F.col("_ip").isNotNull()
-              & ~net.is_loopback(F.col("_ip.family"), F.col("_ip.key"))
-              & ~net.is_private(F.col("_ip.family"), F.col("_ip.key")))
-    found = []
-    for i, (family, level) in enumerate(used):
-        t = (buckets.filter((F.col("family") == family) & (F.col("level") == level))
-             .select(F.col("bucket").alias(f"_b{i}"), F.col("first_key").alias(f"_f{i}"),
-                     F.col("last_key").alias(f"_l{i}"), F.col("country_code").alias(f"_c{i}"),
-                     F.lit(True).alias(f"_m{i}")))
-        key = F.col("_ip.key")
-        cond = (usable & (F.col("_ip.family") == family)
-                & (_hex_prefix_number(key, level) == F.col(f"_b{i}"))
-                & (key >= F.col(f"_f{i}")) & (key <= F.col(f"_l{i}")))
-        out = out.join(F.broadcast(t) if small else t, cond, "left")
-        found.append(i)
-    country = None
-    for i in found:
-        hit = F.col(f"_m{i}").isNotNull()
-        country = F.when(hit, F.col(f"_c{i}")) if country is None else country.when(hit, F.col(f"_c{i}"))
-    out = out.withColumn("lookup_country", country if country is not None else F.lit(None).cast("string"))
-    drop = ["_ip"] + [f"_{x}{i}" for i in found for x in "bflcm"]
-    return out.drop(*drop)
+    name = addresses.columns[0]
+    # The aggregate keeps the filters below from repeating the key's expressions; it needs no further shuffle.
+    keyed = net.with_ip_key(addresses.distinct(), name, "_ip").groupBy(name).agg(F.max("_ip").alias("_ip")).select(
+        name, F.col("_ip.family").alias("family"), F.col("_ip.key").alias("key"))
+    family, key = F.col("family"), F.col("key")
+    probes = (keyed.filter(key.isNotNull() & ~net.is_loopback(family, key) & ~net.is_private(family, key))
+              .withColumn("level", F.explode(_levels()))
+              .withColumn("bucket", F.expr(_bucket("key", "level"))))
+    return (probes.join(range_buckets(ip_ranges), ["family", "level", "bucket"])
+            .filter((key >= F.col("first_key")) & (key <= F.col("last_key")))
+            .select(name, F.col("country_code").alias("lookup_country")))
+
+
+def lookup_countries(addresses: DataFrame, ip_ranges: DataFrame, address_col: str = "client_ip") -> DataFrame:
+    """Add ``lookup_country``: the country of the range holding ``address_col``, else null."""
+    return addresses.join(address_countries(addresses.select(address_col), ip_ranges), address_col, "left")
 
 
 def geolocate(visits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
@@ -233,7 +215,9 @@ def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
         .filter(F.col("outcome").isin("PASSWORD", "REDIRECT"))
     prepared = uri.with_referrer_host(classify_agents(resolved.withColumn("client_ip", client_ip())),
                                       "referer", "referrer")
-    located = lookup_countries(prepared, ip_ranges)
+    # Distinct addresses come from the log itself, so that the rules above run once.
+    countries = address_countries(visits.select(client_ip().alias("client_ip")), ip_ranges)
+    located = prepared.join(countries, "client_ip", "left")
     edge = usable_edge_country()
     return located.select(
         F.col("visit_id").alias("event_id"),
@@ -264,11 +248,12 @@ def unresolved_codes(visits: DataFrame, links: DataFrame) -> DataFrame:
     Columns: short_url, visits, first_seen, last_seen, near_code.
     """
     codes = links.select("short_url").distinct()
+    # Counted before the join, so a code with a third of all visits meets the catalog as one row.
     asked = (drop_prefetch(distinct_visits(visits))
-             .join(codes, "short_url", "left_anti")
              .groupBy("short_url")
              .agg(F.count(F.lit(1)).alias("visits"), F.min("timestamp").alias("first_seen"),
-                  F.max("timestamp").alias("last_seen")))
+                  F.max("timestamp").alias("last_seen"))
+             .join(codes, "short_url", "left_anti"))
     cleaned = F.regexp_replace(text.strip_ws(F.col("short_url")), "/\\z", "")
     candidates = codes.select(F.col("short_url").alias("near_code"))
     near = asked.withColumn("_clean", cleaned).join(candidates, F.col("_clean") == F.col("near_code"), "left")

@@ -40,9 +40,8 @@ def client_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geolocate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country of every distinct visit from the edge header or the address ranges."""
-    visits = V.distinct_visits(read_table(spark, data_dir, "visits"))
-    located = V.geolocate(visits, read_table(spark, data_dir, "ip_ranges"))
-    return located.select("visit_id", "country_code", F.col("country_source").alias("source"))
+    located = V.geolocate(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "ip_ranges"))
+    return V.distinct_visits(located.select("visit_id", "country_code", F.col("country_source").alias("source")))
 
 
 def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,9 +169,14 @@ def stream_visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: Data
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
-        clicks = visits_to_clicks(batch, links, ip_ranges, frontend) \
-            .withColumn("day", utc_day(F.col("timestamp")))
-        _overwrite_batch(clicks.select(*CLICK_COLUMNS, "day"), out_path, label, sort_cols=("url_id", "timestamp"))
+        # The batch is read twice, for its addresses and for its clicks; the keyed state must run once.
+        batch = batch.persist()
+        try:
+            clicks = visits_to_clicks(batch, links, ip_ranges, frontend) \
+                .withColumn("day", utc_day(F.col("timestamp")))
+            _overwrite_batch(clicks.select(*CLICK_COLUMNS, "day"), out_path, label, sort_cols=("url_id", "timestamp"))
+        finally:
+            batch.unpersist()
 
     return _start(firsts, "stream_visits_to_clicks", checkpoint, handle, trigger)
 

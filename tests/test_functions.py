@@ -147,10 +147,16 @@ def test_country_lookup_matches_brute_force(spark):
         end = min(s + width, (starts[i + 1] - 1) if i + 1 < len(starts) else 2 ** 32 - 1)
         ranges.append((str(ipaddress.IPv4Address(s)), str(ipaddress.IPv4Address(end)),
                        None if i % 17 == 0 else f"C{i}", s, end))
+    # Many narrow ranges side by side.
+    dense = int(ipaddress.IPv4Address("203.0.112.0"))
+    ranges = [r for r in ranges if r[4] < dense or r[3] >= dense + 512]
+    ranges += [(str(ipaddress.IPv4Address(lo)), str(ipaddress.IPv4Address(lo + 3)), f"D{lo % 512}", lo, lo + 3)
+               for lo in range(dense, dense + 512, 4)]
     v6_lo = int(ipaddress.IPv6Address("2001:db8::"))
     ranges.append(("2001:db8::", "2001:db8:0:ffff:ffff:ffff:ffff:ffff", "V6", v6_lo, v6_lo + 2 ** 80 - 1))
     probes = [str(ipaddress.IPv4Address(rng.choice(starts) + rng.randrange(0, 100_000))) for _ in range(200)]
-    probes += ["10.1.2.3", "127.0.0.1", "192.168.1.1", "garbage", "2001:db8::5", "2001:db9::1", "8.8.8.8"]
+    probes += ["10.1.2.3", "127.0.0.1", "192.168.1.1", "garbage", "2001:db8::5", "2001:db8::192.0.2.1", "2001:db9::1", "8.8.8.8"]
+    probes += [str(ipaddress.IPv4Address(dense + i)) for i in range(0, 512, 7)]
     rdf = spark.createDataFrame([r[:3] for r in ranges], "first_ip string, last_ip string, country_code string")
     pdf = spark.createDataFrame([(p,) for p in probes], "client_ip string")
     got = {r["client_ip"]: r["lookup_country"] for r in lookup_countries(pdf, rdf).collect()}
