@@ -199,40 +199,89 @@ def classify_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
             .withColumn("device_type", agents.device_type(a, F.col("os_family"))))
 
 
-def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, frontend: str) -> DataFrame:
+def classify_by_rules(df: DataFrame, rules: DataFrame, agent_col: str = "user_agent") -> DataFrame:
+    """Add browser and device_type for a user-agent column by a rule table.
+
+    ``rules`` (rule_id, target, agent_text, label) is configuration that people
+    write, so it is read into the column expressions.  For each target the
+    smallest rule_id whose text occurs in the agent gives the label; without
+    one the browser is 'Other' and the device 'Desktop', without an agent both
+    are 'Unknown'.
+    """
+    ordered = rules.orderBy("rule_id").collect()
+    agent = F.col(agent_col)
+    for target, other in (("browser", "Other"), ("device_type", "Desktop")):
+        label = F.when(agent.isNull(), F.lit("Unknown"))
+        for rule in ordered:
+            if rule["target"] == target:
+                label = label.when(agent.contains(rule["agent_text"]), F.lit(rule["label"]))
+        df = df.withColumn(target, label.otherwise(F.lit(other)))
+    return df
+
+
+def enrich(visits: DataFrame, countries: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Add country_code, device_type, browser and referrer to visits.
+
+    ``countries`` is ``address_countries`` of the visits' ``client_ip``.  The
+    country is the edge header when usable, else the address lookup, else ''.
+    Agents are classified by ``rules`` if given, else by the built-in ones.
+    """
+    classified = classify_agents(visits) if rules is None else classify_by_rules(visits, rules)
+    prepared = uri.with_referrer_host(classified.withColumn("client_ip", client_ip()), "referer", "referrer")
+    country = F.when(usable_edge_country(), F.col("edge_country")).otherwise(F.col("lookup_country"))
+    return prepared.join(countries, "client_ip", "left").withColumn("country_code", F.coalesce(country, F.lit("")))
+
+
+def visit_countries(visits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
+    """Country of every distinct client address in a redirect log: client_ip, lookup_country."""
+    return address_countries(visits.select(client_ip().alias("client_ip")), ip_ranges)
+
+
+def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, frontend: str,
+                     rules: DataFrame | None = None) -> DataFrame:
     """One enriched click event per distinct visit that reached a link (REDIRECT or PASSWORD).
 
     event_id is the visit id, so re-running over the same log reproduces the
-    same events.  user_id is the link's owner (0 when it has none); country is
-    the edge header when usable, else the address lookup, else ''.
+    same events.  user_id is the link's owner (0 when it has none).
 
     The per-row text rules (user agent, referrer host, client address) run
     after de-duplication and after unreached visits are dropped, so they run
     once per click, spread over the shuffle partitions.
     Columns: the stored click columns.
     """
-    resolved = resolve_visits(distinct_visits(visits), links, frontend) \
+    reached = resolve_visits(distinct_visits(visits), links, frontend) \
         .filter(F.col("outcome").isin("PASSWORD", "REDIRECT"))
-    prepared = uri.with_referrer_host(classify_agents(resolved.withColumn("client_ip", client_ip())),
-                                      "referer", "referrer")
-    # Distinct addresses come from the log itself, so that the rules above run once.
-    countries = address_countries(visits.select(client_ip().alias("client_ip")), ip_ranges)
-    located = prepared.join(countries, "client_ip", "left")
-    edge = usable_edge_country()
-    return located.select(
+    # Distinct addresses come from the log itself, so that the text rules run once.
+    return enrich(reached, visit_countries(visits, ip_ranges), rules).select(
         F.col("visit_id").alias("event_id"),
         "url_id",
         F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
         "short_url",
         truncate_millis(F.col("timestamp")).alias("timestamp"),
-        F.coalesce(F.when(edge, F.col("edge_country")).otherwise(F.col("lookup_country")), F.lit(""))
-        .alias("country_code"),
+        "country_code",
         "device_type",
         "browser",
         "referrer",
         "response_latency_ms")
 
 
+DERIVED_COLUMNS = ("country_code", "device_type", "browser", "referrer")
+
+
+def rederive_clicks(clicks: DataFrame, visits: DataFrame, ip_ranges: DataFrame, rules: DataFrame) -> DataFrame:
+    """Stored clicks with ``DERIVED_COLUMNS`` derived anew from their visits, and ``changed``.
+
+    A click belongs to the visit whose id is its event_id, whatever that visit
+    led to; clicks without a visit stay as stored.  One row per input row.
+    """
+    fresh = enrich(distinct_visits(visits), visit_countries(visits, ip_ranges), rules).select(
+        F.col("visit_id").alias("event_id"), F.struct(*DERIVED_COLUMNS).alias("_new"))
+    found = F.col("_new").isNotNull()
+    changed = found & ~F.struct(*DERIVED_COLUMNS).eqNullSafe(F.col("_new"))
+    return clicks.join(fresh, "event_id", "left").withColumn("changed", changed).withColumns({
+        c: F.when(found, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in DERIVED_COLUMNS}).drop("_new")
+
+
 def visit_outcome_counts(resolved: DataFrame) -> DataFrame:
     """Visits per (UTC day, outcome, url_id); url_id is null unless the visit reached a link."""
     return (resolved.groupBy(utc_day(F.col("timestamp")).alias("visit_day"), "outcome", "url_id")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from linkpulse.operators import quality as Q
 from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
 from linkpulse.operators.series import owner_timeseries
-from linkpulse.operators.visits import visits_to_clicks
 from linkpulse.plans.params import AS_OF, CLOSED_DAYS, FRONTEND_URL, RETENTION_DAYS
 from linkpulse.sources import schemas, wire
 from linkpulse.sources.schemas import CLICK_COLUMNS, ROLLUP_COLUMNS
@@ -283,39 +282,3 @@ def owner_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_day_list(first: dt.date, last: dt.date):
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
-def backfill_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Re-derive device, browser, country and referrer of kept raw clicks from their visits.
-
-    Stored clicks whose event id is a visit id are re-enriched with the
-    current rules; clicks without a kept visit stay as stored.  The minute
-    rollup of every affected day is rebuilt from the re-enriched clicks and
-    swapped in day by day.  Returns the re-enriched clicks with a ``changed``
-    flag per row.
-    """
-    out = out_dir or new_run_dir(spark, "backfill_enrichment")
-    clicks = read_table(spark, data_dir, "click_events")
-    derived = visits_to_clicks(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "links"),
-                               read_table(spark, data_dir, "ip_ranges"), FRONTEND_URL)
-    fresh = derived.select("event_id", *[F.col(c).alias(f"_new_{c}") for c in
-                                         ("country_code", "device_type", "browser", "referrer")])
-    joined = clicks.join(fresh, "event_id", "left")
-    dims = ("country_code", "device_type", "browser", "referrer")
-    has_visit = F.col("_new_device_type").isNotNull()
-    changed = F.lit(False)
-    for c in dims:
-        changed = changed | (has_visit & ~F.col(c).eqNullSafe(F.col(f"_new_{c}")))
-    rederived = joined.select(
-        *[F.when(has_visit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in dims else F.col(c)
-          for c in CLICK_COLUMNS],
-        changed.alias("changed"))
-    # Materialise once as the new raw click table (with the change flag); later steps read it back.
-    wire.store_clicks(rederived, f"{out}/clicks", mode="overwrite")
-    rederived = read_path(spark, f"{out}/clicks").drop("day")
-    stored = read_path(spark, f"{out}/clicks")
-    days_changed = stored.filter("changed").select("day").distinct()
-    rebuilt = (minute_rollup(stored.join(days_changed, "day", "left_semi"))
-               .withColumn("day", utc_day(F.col("minute"))))
-    replace_batches(spark, rebuilt, f"{out}/rollup", [], sort_cols=("url_id", "minute"))
-    return rederived

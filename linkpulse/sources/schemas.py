@@ -124,14 +124,24 @@ IP_RANGES = _struct(
     ("country_code", _S, True),
 )
 
+# Rules that name browser and device type from a user agent; the smallest rule_id goes first.
+AGENT_RULES = _struct(
+    ("rule_id", _L, False),
+    ("target", _S, False),
+    ("agent_text", _S, False),
+    ("label", _S, False),
+)
+
 TABLES = {
     "users": USERS,
     "links": LINKS,
     "visits": VISITS,
     "click_messages": CLICK_MESSAGES,
     "click_events": CLICKS,
+    "logged_clicks": CLICKS,
     "link_requests": LINK_REQUESTS,
     "link_asks": LINK_ASKS,
     "host_addresses": HOST_ADDRESSES,
     "ip_ranges": IP_RANGES,
+    "agent_rules": AGENT_RULES,
 }

@@ -193,19 +193,31 @@ def read_batches(spark: SparkSession, table: str, batches: dict[tuple[str, str],
     return spark.read.option("basePath", table).parquet(*folders)
 
 
+def new_batch(kind: str = "") -> str:
+    """A fresh name for the rows of one replacement."""
+    return f"{REPLACEMENT}{kind}{uuid.uuid4().hex}"
+
+
+def is_recorded(spark: SparkSession, table: str, batch: str) -> bool:
+    """Whether the replacement that wrote ``batch`` was completed."""
+    return path_exists(spark, f"{table}/{RECORDS}/{batch}.json")
+
+
 def replace_batches(spark: SparkSession, df: DataFrame, table: str, replaced, day_col: str = "day",
-                    batch_col: str = "batch_id", sort_cols=()) -> None:
+                    batch_col: str = "batch_id", sort_cols=(), batch: str | None = None) -> None:
     """Put the rows of ``df`` in place of the ``replaced`` (day, batch) pairs, all at once.
 
     The new rows are written beside the old ones and stay unseen until a
     record names what they replace; that record appears in one rename.  So a
     crash leaves the old state, batches that arrive meanwhile stay, and a day
     for which ``df`` has no rows ends up empty.  Replaced folders remain on
-    disk until the storage's own clean-up removes them.
+    disk until the storage's own clean-up removes them.  ``batch`` names the
+    new rows (``new_batch``), for a caller that must know whether it has
+    written them before (``is_recorded``).
     """
-    batch = f"{REPLACEMENT}{uuid.uuid4().hex}"
+    batch = batch or new_batch()
     write_by_day(df.withColumn(batch_col, F.lit(batch)), table, day_col=day_col, sort_cols=sort_cols,
-                 extra_partitions=(batch_col,))
+                 mode="overwrite", extra_partitions=(batch_col,))
     record = f"{table}/{RECORDS}/{batch}.json"
     write_text_file(spark, f"{record}.part", json.dumps({"batch": batch, "replaced": [list(r) for r in replaced]}))
     fs, unfinished = _hadoop_fs(spark, f"{record}.part")
