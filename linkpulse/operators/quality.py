@@ -20,7 +20,7 @@ from linkpulse.operators.periods import assign_periods
 from linkpulse.operators.catalog import status_at
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.series import live_links
-from linkpulse.operators.visits import distinct_visits, drop_prefetch
+from linkpulse.operators.visits import distinct_visits, drop_prefetch, enrich, resolve_visits, visit_countries
 from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import utc_day
 
@@ -234,6 +234,37 @@ def drill_down(clicks: DataFrame, links: DataFrame, as_of, countries=None, devic
             .agg(F.sum("clicks").cast("long").alias("clicks")))
 
 
+# HTTP status that a visitor gets for each outcome of a visit.
+STATUS_CODES = {"PREFETCH": 204, "REDIRECT": 302, "PASSWORD": 302, "NOT_FOUND": 404, "EXPIRED": 410}
+STATUS_WINDOWS_H = {"1h": 1, "4h": 4, "1d": 24, "3d": 72, "7d": 168, "30d": 720}
+
+
+def drill_down_by_status(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, rules: DataFrame, as_of,
+                         frontend: str) -> DataFrame:
+    """Distinct visits per owner by HTTP status, country, referrer, device and latency band.
+
+    Windows end at ``as_of``, both ends inclusive.  The owner is that of the
+    undeleted link with the asked code, whatever the visit led to, else null.
+    Visits are counted per code before they meet the owners.
+    Columns: user_id, window, status, country_code, referrer, device_type,
+    latency_band, visits.
+    """
+    end = to_epoch(as_of)
+    starts = {name: end - hours * 3600 for name, hours in STATUS_WINDOWS_H.items()}
+    recent = _within(visits, min(starts.values()), end, hi_inclusive=True)
+    enriched = enrich(resolve_visits(distinct_visits(recent), links, frontend), visit_countries(recent, ip_ranges), rules)
+    status = F.create_map(*[F.lit(x) for pair in STATUS_CODES.items() for x in pair])
+    windows = F.array_compact(F.array(*[F.when(F.col("timestamp") >= ts_lit(start), F.lit(name))
+                                        for name, start in starts.items()]))
+    group = ["window", "status", "country_code", "referrer", "device_type", "latency_band"]
+    per_code = (enriched.withColumn("status", status[F.col("outcome")]).withColumn("latency_band", latency_band())
+                .withColumn("window", F.explode(windows))
+                .groupBy("short_url", *group).agg(F.count(F.lit(1)).alias("visits")))
+    owners = links.filter(F.col("deleted_date").isNull()).select("short_url", "user_id")
+    return (per_code.join(owners, "short_url", "left").groupBy("user_id", *group)
+            .agg(F.sum("visits").cast("long").alias("visits")))
+
+
 def owner_latency_percentiles(clicks: DataFrame, links: DataFrame, as_of, periods=None,
                               quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
     """Exact latency percentiles of each owner's in-period clicks, per period.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.operators import breakdowns, ranking, reports, series
+from linkpulse.operators import breakdowns, marketing, ranking, reports, series
 from linkpulse.operators.catalog import authorize_links
 from linkpulse.plans.params import AS_OF, HISTORICAL_AS_OF, SHORT_DOMAIN, TOP_K
 from linkpulse.sources.tables import read_table
@@ -117,3 +117,14 @@ def nest_top_links_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's top links and their series packed as one row per owner and period."""
     users = read_table(spark, data_dir, "users")
     return reports.nest_top_links(top_links_timeseries(spark, data_dir), users)
+
+
+def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and clicks per owner and marketing campaign."""
+    return marketing.campaign_report(read_table(spark, data_dir, "links"), read_table(spark, data_dir, "click_events"))
+
+
+def weekly_owner_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's last week against the week before, for a digest mail."""
+    users, links, clicks = (read_table(spark, data_dir, name) for name in ("users", "links", "click_events"))
+    return marketing.weekly_owner_digest(users, links, clicks, AS_OF.date())

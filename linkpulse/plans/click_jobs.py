@@ -163,11 +163,13 @@ def ingest_click_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return _ingest(spark, data_dir, out).select("msg_id", *CLICK_COLUMNS)
 
 
-def _stream_rollup(spark, data_dir, out):
+def _stream_rollup(spark, data_dir, out, days=None):
+    """Run the rollup stream and return the merged rollup; with ``days``, only their folders are read."""
     query = S.stream_minute_rollup(_messages_stream(spark, data_dir), f"{out}/rollup", f"{out}/checkpoints/rollup",
                                    AVAILABLE_NOW)
     S.run_to_completion(query)
-    return merge_batch_partials(read_batches(spark, f"{out}/rollup"))
+    table = f"{out}/rollup"
+    return merge_batch_partials(read_batches(spark, table, stored_batches(spark, table, days=days)))
 
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,7 +185,8 @@ def stream_owner_timeseries(spark: SparkSession, data_dir: str, out_dir: str | N
     most a trigger interval plus one query behind the topic.
     """
     out = out_dir or new_run_dir(spark, "stream_owner_timeseries")
-    rollup = _stream_rollup(spark, data_dir, out)
+    # Yesterday's last hour can be asked for just after midnight; future-dated clicks lie outside the series.
+    rollup = _stream_rollup(spark, data_dir, out, days=[AS_OF.date() - dt.timedelta(days=1), AS_OF.date()])
     series = owner_timeseries(rollup, read_table(spark, data_dir, "links"), read_table(spark, data_dir, "users"),
                               AS_OF, periods=["1h"])
     return series.select("user_id", "bucket", "clicks")
@@ -224,8 +227,8 @@ def stream_visits_to_clicks(spark: SparkSession, data_dir: str, out_dir: str | N
 def reconcile_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the stream-built rollup with a recount of raw clicks on closed days."""
     out = out_dir or new_run_dir(spark, "reconcile_rollup")
-    rollup = _stream_rollup(spark, data_dir, out)
     first, last = CLOSED_DAYS
+    rollup = _stream_rollup(spark, data_dir, out, days=closed_day_list(first, last))
     clicks = read_table(spark, data_dir, "click_events")
     boundary = Q.retention_cutoff(AS_OF, RETENTION_DAYS)
     return Q.reconcile_rollup(rollup, clicks, first, last, retained_from=boundary)

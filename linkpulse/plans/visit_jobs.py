@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions import uri
 from linkpulse.operators import visits as V
-from linkpulse.plans.params import FRONTEND_URL
+from linkpulse.operators.quality import drill_down_by_status as count_by_status
+from linkpulse.plans.params import AS_OF, FRONTEND_URL
 from linkpulse.sources import wire
 from linkpulse.sources.tables import new_run_dir, read_path, read_table
 
@@ -71,3 +72,10 @@ def visits_to_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stored = read_path(spark, clicks_path).drop("day")
     wire.publish_messages(wire.encode_click_messages(stored), f"{out}/messages")
     return stored
+
+
+def drill_down_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per owner by HTTP status, country, referrer, device and latency band over six windows."""
+    visits, links, ip_ranges, rules = (read_table(spark, data_dir, name)
+                                       for name in ("visits", "links", "ip_ranges", "agent_rules"))
+    return count_by_status(visits, links, ip_ranges, rules, AS_OF, FRONTEND_URL)

@@ -34,6 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+# Table and column names of the operational database, where they differ from the catalog's.
+DATABASE_TABLES = {"links": "urls", "users": "users"}
+DATABASE_COLUMNS = {"password_hash": "password", "subject": "clerk_user_id"}
+
+
+def from_database(raw: DataFrame, name: str) -> DataFrame:
+    """Rows of a database table as the catalog table ``name``, with its declared columns and types."""
+    return raw.select(*[F.col(DATABASE_COLUMNS.get(f.name, f.name)).cast(f.dataType).alias(f.name)
+                        for f in schemas.TABLES[name].fields])
+
+
 def read_catalog_jdbc(spark: SparkSession, url: str, name: str, properties: dict | None = None,
                       partition_column: str = "id", lower: int = 0, upper: int | None = None,
                       partitions: int = 64) -> DataFrame:
@@ -41,18 +52,18 @@ def read_catalog_jdbc(spark: SparkSession, url: str, name: str, properties: dict
 
     The table is split into ``partitions`` range queries on ``partition_column``
     (``lower``..``upper``, the id range; ``upper`` is looked up when not
-    given), and the result is cast to the declared schema.  Needs the
+    given), and the result is mapped by ``from_database``.  Needs the
     database's JDBC driver on the classpath.
     """
     props = dict(properties or {})
+    table = DATABASE_TABLES[name]
     if upper is None:
-        bounds = spark.read.jdbc(url, f"(SELECT max({partition_column}) AS hi FROM {name}) b",
+        bounds = spark.read.jdbc(url, f"(SELECT max({partition_column}) AS hi FROM {table}) b",
                                  properties=props).first()
         upper = int(bounds[0] or 0) + 1
-    raw = spark.read.jdbc(url, name, column=partition_column, lowerBound=int(lower), upperBound=int(upper),
+    raw = spark.read.jdbc(url, table, column=partition_column, lowerBound=int(lower), upperBound=int(upper),
                           numPartitions=int(partitions), properties=props)
-    schema = schemas.TABLES[name]
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return from_database(raw, name)
 
 
 def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:

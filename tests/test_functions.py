@@ -223,3 +223,13 @@ def _check_rank_error(spark, data_dir):
             at_most = sum(1 for x in values if x <= v)
             assert v in values
             assert smaller <= _m.ceil((q + 0.01) * n) and at_most >= _m.floor((q - 0.01) * n)
+
+
+def test_database_rows_become_catalog_rows(spark):
+    from linkpulse.sources import schemas
+    from linkpulse.sources.tables import from_database
+    # A made-up database row.
+    raw = spark.sql("""SELECT 7L AS id, 'ext-7' AS clerk_user_id, 'USER' AS role, current_timestamp() AS created_date,
+                       CAST(NULL AS timestamp) AS updated_date, CAST(NULL AS timestamp) AS deleted_date""")
+    user = from_database(raw, "users")
+    assert user.columns == schemas.USERS.names and user.first()["subject"] == "ext-7"
