@@ -41,8 +41,8 @@ def test_referrer_hosts(spark):
 
 
 def test_uri_scheme_and_host(spark):
-    cases = [("HTTPS://Example.COM/a", True, "Example.COM", "HTTPS"), ("ftp://example.com/f", True, "example.com", "ftp"),
-             ("not-a-url", True, None, None), ("http://localhost/path", True, "localhost", "http"),
+    cases = [("HTTPS://Example.COM/a", True, "Example.COM", "HTTPS"), ("ftp://files.orchard.example/f", True, "files.orchard.example", "ftp"),
+             ("pears", True, None, None), ("http://localhost/pears", True, "localhost", "http"),
              ("javascript:alert(1)", True, None, "javascript"), ("1http://x", False, None, None),
              ("http://", False, None, "http"), ("http://a b/", False, None, "http")]
     df = spark.createDataFrame([(c[0],) for c in cases], "u string")
@@ -101,7 +101,7 @@ def test_user_agents(spark):
 def test_client_ip(spark):
     rows = [("1", "203.0.113.5", None, "10.0.0.1", "203.0.113.5"),
             ("2", " 198.51.100.7 , 10.0.0.2, 10.0.0.3", None, "10.0.0.1", "198.51.100.7"),
-            ("3", None, "1.2.3.4", "10.0.0.1", "1.2.3.4"),
+            ("3", None, "192.0.2.77", "10.0.0.1", "192.0.2.77"),
             ("4", None, None, "127.0.0.1", "127.0.0.1"),
             ("5", "   ", " 5.6.7.8 ", "10.0.0.1", "5.6.7.8"),
             ("6", "unknown, 1.1.1.1", None, "10.0.0.1", "unknown"),
