@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, no Python in the plans, skew-safe top-k, no nested-loop lookups."""
 
+import re
+
 from linkpulse.plans import analytics, catalog_jobs, click_jobs, visit_jobs
 
 
@@ -46,6 +48,31 @@ def test_clicks_are_pre_aggregated_before_the_catalog_join(spark, sf_small):
         assert "partial_sum" in plan or "partial_count" in plan, job.__name__
 
 
+def _first_above_clicks(plan):
+    """For each scan of raw clicks in a plan's text, the nearest join or aggregate above it."""
+    lines = [(re.search("[A-Za-z]", line).start(), line) for line in plan.splitlines() if re.search("[A-Za-z]", line)]
+    for at, (depth, line) in enumerate(lines):
+        if "Relation [event_id#" in line:
+            for above, text in reversed(lines[:at]):
+                if above < depth:
+                    depth = above
+                    if re.match(r"\W*(Join|Aggregate)\b", text):
+                        yield re.search("Join|Aggregate", text)[0]
+                        break
+
+
+def test_raw_clicks_are_counted_before_any_shuffled_join(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (analytics.link_timeseries, analytics.link_breakdowns, analytics.top_links_timeseries,
+                    analytics.campaign_report, analytics.weekly_owner_digest):
+            found = set(_first_above_clicks(job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()))
+            assert found == {"Aggregate"}, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_no_cartesian_products(spark, sf_small):
     for name, plan in _all_plans(spark, sf_small).items():
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
