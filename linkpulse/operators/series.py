@@ -17,11 +17,14 @@ and the counts meet in a single shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import PERIOD_NAMES
+from linkpulse.functions.time import PERIOD_NAMES, floor_to, minute_of
 from linkpulse.operators.periods import assign_periods, bucket_spine
 
+REFRESH_S = 300
+
 
 def live_links(links: DataFrame) -> DataFrame:
     """Links that are not soft-deleted and have an owner: (url_id, user_id).
@@ -114,3 +117,30 @@ def link_timeseries(clicks: DataFrame, granted: DataFrame, as_of, periods=PERIOD
     return (spine.join(per_link, ["url_id", "period", "bucket"], "left")
             .select("request_id", "url_id", "period", "bucket",
                     F.coalesce(F.col("clicks"), F.lit(0)).cast("long").alias("clicks")))
+
+
+def owner_gains(clicks: DataFrame, links: DataFrame) -> DataFrame:
+    """Clicks that each owner minute gained, by the five-minute interval in which they were received.
+
+    ``refresh_at`` is the end of that interval.  Clicks are counted per link
+    before they meet the catalog.  The rows of several batches add up.
+    Columns: user_id, minute, refresh_at, new_clicks.
+    """
+    next_interval = F.timestamp_seconds(F.unix_seconds("received_at") + REFRESH_S)
+    per_link = clicks.groupBy("url_id", minute_of(F.col("timestamp")).alias("minute"),
+                              floor_to(next_interval, REFRESH_S).alias("refresh_at")).agg(F.count(F.lit(1)).alias("n"))
+    return (per_link.join(live_links(links), "url_id").groupBy("user_id", "minute", "refresh_at")
+            .agg(F.sum("n").alias("new_clicks")))
+
+
+def running_owner_totals(gains: DataFrame) -> DataFrame:
+    """Merge stored ``owner_gains`` and add each owner minute's total up to the end of the interval.
+
+    Clicks without a time of receipt come last, under a null ``refresh_at``.
+    Columns: user_id, minute, refresh_at, new_clicks, clicks.
+    """
+    # One shuffle serves both the merge and the running total.
+    merged = (gains.repartition("user_id", "minute").groupBy("user_id", "minute", "refresh_at")
+              .agg(F.sum("new_clicks").alias("new_clicks")))
+    so_far = Window.partitionBy("user_id", "minute").orderBy(F.col("refresh_at").asc_nulls_last())
+    return merged.withColumn("clicks", F.sum("new_clicks").over(so_far))

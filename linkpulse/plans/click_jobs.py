@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from linkpulse.operators import quality as Q
 from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
-from linkpulse.operators.series import owner_timeseries
+from linkpulse.operators.series import owner_timeseries, running_owner_totals
 from linkpulse.plans.params import AS_OF, CLOSED_DAYS, FRONTEND_URL, RETENTION_DAYS
 from linkpulse.sources import schemas, wire
 from linkpulse.sources.schemas import CLICK_COLUMNS, ROLLUP_COLUMNS
 from linkpulse.sources.tables import (
+    is_folder,
     new_run_dir,
     read_batches,
     read_path,
@@ -28,8 +29,8 @@ from linkpulse.sources.tables import (
     read_text_file,
     replace_batches,
     stored_batches,
+    table_path,
     utc_day,
-    write_by_day,
     write_text_file,
 )
 from linkpulse.streaming import jobs as S
@@ -102,6 +103,8 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETENTION_MARKER = "_retention_boundary"
+# Folder name of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def compact_click_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,19 +120,23 @@ def compact_click_days(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("click_day", *CLICK_COLUMNS)
 
 
-def apply_retention(spark: SparkSession, table: str, out_table: str, as_of, days: int = RETENTION_DAYS) -> DataFrame:
-    """Write the next snapshot of a day-partitioned raw click table without expired rows.
+def apply_retention(spark: SparkSession, table: str, as_of, days: int = RETENTION_DAYS) -> None:
+    """Take expired rows out of a raw click table that is stored in day and batch folders.
 
-    Whole expired days are skipped by partition pruning; the boundary day is
-    filtered row by row.  The snapshot records its retention boundary so that
-    rollup repairs refuse days that are no longer complete.
+    Whole expired days, and rows without a time, leave the table without being
+    read.  Only the day that holds the boundary is rewritten; later days are
+    not touched.  The boundary
+    is recorded first, so that repairs refuse days that are no longer complete
+    even if the job stops halfway.
     """
-    current = read_path(spark, table)
-    kept = Q.expire_clicks(current, as_of, days)
-    write_by_day(kept, out_table, day_col="day", sort_cols=("url_id", "timestamp"), mode="overwrite")
     boundary = Q.retention_cutoff(as_of, days)
-    write_text_file(spark, f"{out_table}/{RETENTION_MARKER}", repr(float(boundary)))
-    return read_path(spark, out_table)
+    write_text_file(spark, f"{table}/{RETENTION_MARKER}", repr(float(boundary)))
+    last = str(dt.datetime.fromtimestamp(int(boundary), dt.timezone.utc).date())
+    touched = {key: folder for key, folder in stored_batches(spark, table).items() if key[0] <= last or key[0] == NO_DAY}
+    partly = {key: folder for key, folder in touched.items() if key[0] == last}
+    if touched:
+        kept = Q.expire_clicks(read_batches(spark, table, partly), as_of, days)
+        replace_batches(spark, kept, table, touched, sort_cols=("url_id", "timestamp"))
 
 
 def retained_from(spark: SparkSession, table: str) -> float | None:
@@ -138,13 +145,20 @@ def retained_from(spark: SparkSession, table: str) -> float | None:
     return float(text) if text else None
 
 
+def complete_from(spark: SparkSession, data_dir: str) -> float:
+    """Epoch seconds from which the raw clicks are complete: as recorded, or else by the default retention."""
+    table = table_path(data_dir, "click_events")
+    recorded = retained_from(spark, table) if is_folder(spark, table) else None
+    return Q.retention_cutoff(AS_OF, RETENTION_DAYS) if recorded is None else recorded
+
+
 def expire_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the 30-day retention to raw clicks at the report instant; the rollup is untouched."""
     out = out_dir or new_run_dir(spark, "expire_clicks")
-    clicks = read_table(spark, data_dir, "click_events")
-    wire.store_clicks(clicks, f"{out}/clicks")
-    kept = apply_retention(spark, f"{out}/clicks", f"{out}/clicks_retained", AS_OF)
-    return kept.select(*CLICK_COLUMNS)
+    clicks = read_table(spark, data_dir, "click_events").withColumn("day", utc_day(F.col("timestamp")))
+    replace_batches(spark, clicks, f"{out}/clicks", [], sort_cols=("url_id", "timestamp"))
+    apply_retention(spark, f"{out}/clicks", AS_OF)
+    return read_batches(spark, f"{out}/clicks").select(*CLICK_COLUMNS)
 
 
 # ------------------------------------------------------------------ streaming jobs
@@ -192,6 +206,15 @@ def stream_owner_timeseries(spark: SparkSession, data_dir: str, out_dir: str | N
     return series.select("user_id", "bucket", "clicks")
 
 
+def owner_series_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which owner minutes gained clicks in each five-minute interval, and their totals by then."""
+    out = out_dir or new_run_dir(spark, "owner_series_updates")
+    query = S.stream_owner_gains(_messages_stream(spark, data_dir), lambda: read_table(spark, data_dir, "links"),
+                                 f"{out}/owner_gains", f"{out}/checkpoints/owner_gains", AVAILABLE_NOW)
+    S.run_to_completion(query)
+    return running_owner_totals(read_path(spark, f"{out}/owner_gains"))
+
+
 def stream_click_lateness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lateness of click messages per event day, kept current from the click stream."""
     out = out_dir or new_run_dir(spark, "stream_click_lateness")
@@ -230,8 +253,7 @@ def reconcile_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     first, last = CLOSED_DAYS
     rollup = _stream_rollup(spark, data_dir, out, days=closed_day_list(first, last))
     clicks = read_table(spark, data_dir, "click_events")
-    boundary = Q.retention_cutoff(AS_OF, RETENTION_DAYS)
-    return Q.reconcile_rollup(rollup, clicks, first, last, retained_from=boundary)
+    return Q.reconcile_rollup(rollup, clicks, first, last, retained_from=complete_from(spark, data_dir))
 
 
 def repair_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -242,11 +264,10 @@ def repair_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     refused.
     """
     out = out_dir or new_run_dir(spark, "repair_rollup")
-    _stream_rollup(spark, data_dir, out)
     first, last = CLOSED_DAYS
     clicks = read_table(spark, data_dir, "click_events")
-    boundary = Q.retention_cutoff(AS_OF, RETENTION_DAYS)
-    rebuilt = Q.rebuild_rollup_days(clicks, first, last, AS_OF, retained_from=boundary)
+    rebuilt = Q.rebuild_rollup_days(clicks, first, last, AS_OF, retained_from=complete_from(spark, data_dir))
+    _stream_rollup(spark, data_dir, out)
     outdated = stored_batches(spark, f"{out}/rollup", days=closed_day_list(first, last))
     replace_batches(spark, rebuilt, f"{out}/rollup", outdated, sort_cols=("url_id", "minute"))
     return merge_batch_partials(read_batches(spark, f"{out}/rollup")).select(*ROLLUP_COLUMNS)

@@ -29,9 +29,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema (no inference)."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    """Read one of the known tables with its declared schema (no inference).
+
+    Of a table in which days have been replaced, only the current rows are read.
+    """
+    schema, path = schemas.TABLES[name], table_path(data_dir, name)
+    if is_folder(spark, path) and path_exists(spark, f"{path}/{RECORDS}"):
+        return read_batches(spark, path, day_col="*").select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 # Table and column names of the operational database, where they differ from the catalog's.
@@ -142,6 +147,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small marker or manifest file through the cluster file system."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -180,7 +190,8 @@ def stored_batches(spark: SparkSession, table: str, day_col: str = "day", batch_
 
     A table of this kind has a folder for each day and writer batch.  Batches
     that a recorded replacement covers, and those of a replacement that was
-    never recorded, are left out.  ``days`` limits the listing.
+    never recorded, are left out.  ``days`` limits the listing.  The column
+    name ``*`` stands for any.
     """
     records = [json.loads(read_text_file(spark, path)) for path in _children(spark, f"{table}/{RECORDS}/*.json")]
     gone = {tuple(batch) for record in records for batch in record["replaced"]}

@@ -21,12 +21,14 @@ in its own minute however late it arrives.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.operators.quality import lateness_partials
 from linkpulse.operators.rollup import minute_rollup
+from linkpulse.operators.series import owner_gains
 from linkpulse.operators.visits import visits_to_clicks
 from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import utc_day, write_by_day
@@ -118,6 +120,23 @@ def stream_minute_rollup(messages: DataFrame, rollup_path: str, checkpoint: str,
     return _start(messages, "stream_minute_rollup", checkpoint, handle, trigger)
 
 
+def stream_owner_gains(messages: DataFrame, read_links: Callable[[], DataFrame], out_path: str, checkpoint: str,
+                       trigger: dict | None = None):
+    """Keep a stored series of the clicks that each owner minute gains.
+
+    Every micro-batch adds its own counts to the table in ``out_path``, so the
+    series is current after each batch; readers merge it with
+    ``series.running_owner_totals``.  ``read_links`` is called for each batch,
+    so that links created while the stream runs count as well.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        gains = owner_gains(accepted_clicks(decode_click_messages(batch)), read_links())
+        _overwrite_batch(gains.withColumn("day", utc_day(F.col("minute"))), out_path, batch_label(checkpoint, batch_id),
+                         sort_cols=("user_id", "minute"))
+
+    return _start(messages, "stream_owner_gains", checkpoint, handle, trigger or {"processingTime": "5 minutes"})
+
+
 def stream_click_lateness(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Keep per-event-day lateness counts current from the click stream.
 

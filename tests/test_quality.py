@@ -4,11 +4,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkpulse.operators import quality as Q
-from linkpulse.plans.click_jobs import apply_retention, retained_from
-from linkpulse.sources import schemas, wire
-from linkpulse.sources.tables import read_path
+from linkpulse.plans.click_jobs import apply_retention, repair_rollup, retained_from
+from linkpulse.sources import schemas
+from linkpulse.sources.tables import read_batches, read_table, replace_batches, stored_batches, utc_day
 
 AS_OF = dt.datetime(2025, 3, 30, 23, 59, 30, tzinfo=dt.timezone.utc)
 
@@ -29,16 +30,35 @@ def test_retention_boundary_is_whole_seconds(spark):
     assert kept == {"e1", "e3"}
 
 
-def test_retention_snapshot_records_its_boundary(spark):
+def test_retention_rewrites_only_the_boundary_day(spark):
     utc = dt.timezone.utc
-    work = tempfile.mkdtemp(prefix="retention-")
+    folder = tempfile.mkdtemp(prefix="retention-")
+    table = f"{folder}/click_events.parquet"
     stamps = [dt.datetime(2025, 2, 1, tzinfo=utc), dt.datetime(2025, 3, 2, tzinfo=utc),
-              dt.datetime(2025, 2, 28, 23, 59, 31, tzinfo=utc)]
-    wire.store_clicks(_clicks(spark, stamps), f"{work}/clicks")
-    kept = apply_retention(spark, f"{work}/clicks", f"{work}/next", AS_OF)
-    assert {r["event_id"] for r in kept.collect()} == {"e1", "e2"}
-    assert retained_from(spark, f"{work}/next") == Q.retention_cutoff(AS_OF)
-    assert read_path(spark, f"{work}/clicks").count() == 3      # the old snapshot is untouched
+              dt.datetime(2025, 2, 28, 23, 59, 31, tzinfo=utc), dt.datetime(2025, 2, 28, 12, tzinfo=utc)]
+    clicks = _clicks(spark, stamps).withColumn("day", utc_day(F.col("timestamp")))
+    replace_batches(spark, clicks, table, [])
+    before = stored_batches(spark, table)
+    apply_retention(spark, table, AS_OF)
+    after = stored_batches(spark, table)
+    assert {r["event_id"] for r in read_batches(spark, table).collect()} == {"e1", "e2"}
+    assert read_table(spark, folder, "click_events").count() == 2
+    assert {day for day, _ in set(after) - set(before)} == {"2025-02-28"}
+    assert {day for day, _ in set(after) & set(before)} == {"2025-03-02"}
+    assert retained_from(spark, table) == Q.retention_cutoff(AS_OF)
+    apply_retention(spark, table, AS_OF)
+    assert read_batches(spark, table).count() == 2
+
+
+def test_repair_uses_the_recorded_boundary(spark):
+    folder = tempfile.mkdtemp(prefix="recorded-")
+    table = f"{folder}/click_events.parquet"
+    clicks = _clicks(spark, [dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc)])
+    replace_batches(spark, clicks.withColumn("day", utc_day(F.col("timestamp"))), table, [])
+    apply_retention(spark, table, AS_OF, days=14)
+    assert read_table(spark, folder, "click_events").count() == 1
+    with pytest.raises(ValueError, match="retention"):
+        repair_rollup(spark, folder)
 
 
 def test_repairs_refuse_live_and_expired_days(spark):

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
+from linkpulse.operators.series import running_owner_totals
 from linkpulse.operators.visits import visits_to_clicks
 from linkpulse.plans.click_jobs import compact_rollup_days
 from linkpulse.sources import schemas, wire
@@ -207,3 +208,30 @@ def test_message_acceptance(spark):
     far = rows.limit(1).withColumn("value", F.lit("{%s1741000000123}" % fields))
     decoded = wire.decode_click_messages(far).select("reject_reason", F.unix_millis("timestamp").alias("ms")).first()
     assert decoded["reject_reason"] is None and decoded["ms"] == 1741000000123000
+
+
+def test_owner_series_is_current_after_each_batch(spark):
+    """Late clicks change their own minute, and links created meanwhile count (messages made up for the test)."""
+    work = tempfile.mkdtemp(prefix="gains-")
+    minute = dt.datetime(2025, 3, 5, 10, 0, tzinfo=dt.timezone.utc)
+    links = {1: 7}
+
+    def read_links():
+        return spark.createDataFrame([(link, owner, None) for link, owner in links.items()],
+                                     "id long, user_id long, deleted_date timestamp")
+
+    def arrive(name, *clicks):
+        rows = [(i, 0, i, minute + dt.timedelta(seconds=after), _message(f"{name}{i}", link, minute.timestamp() + 5))
+                for i, (link, after) in enumerate(clicks)]
+        spark.createDataFrame(rows, schemas.CLICK_MESSAGES).write.mode("append").parquet(f"{work}/in")
+        _run(S.stream_owner_gains(S.file_stream(spark, f"{work}/in", schemas.CLICK_MESSAGES), read_links,
+                                  f"{work}/gains", f"{work}/ck", ONCE))
+        found = running_owner_totals(read_path(spark, f"{work}/gains")).withColumn(
+            "after", F.unix_seconds("refresh_at") - int(minute.timestamp()))
+        assert found.filter(F.unix_seconds("minute") != int(minute.timestamp())).isEmpty()
+        return {(r.user_id, r.after, r.new_clicks, r.clicks) for r in found.collect()}
+
+    assert arrive("a", (1, 6), (1, 299), (1, 300)) == {(7, 300, 2, 2), (7, 600, 1, 3)}
+    links[2] = 8
+    assert arrive("b", (1, 10), (1, 7200), (2, 7200)) == {
+        (7, 300, 3, 3), (7, 600, 1, 4), (7, 7500, 1, 5), (8, 7500, 1, 1)}
