@@ -80,6 +80,21 @@ def test_decontamination_tolerates_replaced_words(spark, odd, empty):
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 5
 
 
+def test_decontamination_counts_equal_words_around_a_hit(spark):
+    # Made-up passages: only the first nine words of the item hold a seed, later ones are replaced in between.
+    item = words(random.Random(4), 30).split()
+    changed = [w if i < 9 or i % 3 else "zzz" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([
+        (1, f"before {' '.join(changed)} after"), (2, " ".join(item[:9])), (3, "So: two plus two is FOUR, yes"),
+        (4, "two plus two"), (5, " ".join(changed[4:] + item[:2])), (6, " ".join(item[:15] + ["new"] + item[15:])),
+        (7, " ".join(item[12:]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "two plus two is four"), (3, "yes")],
+                                  "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): tuple(r)[2:] for r in decontaminate.benchmark_overlaps(docs, bench).collect()}
+    assert found == {(1, 1): (23, 30, 1, 30), (3, 2): (5, 5, 1, 5), (3, 3): (1, 1, 6, 6), (6, 1): (30, 30, 0, 30),
+                     (7, 1): (18, 30, 0, 17)}
+
+
 def test_near_duplicates_equal_brute_force(spark, odd, empty):
     rng = random.Random(5)
     texts = []
