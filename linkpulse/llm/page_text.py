@@ -35,6 +35,9 @@ BESIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
                          "cookies consent disqus footer menu nav navbar navigation newsletter notice popup promo "
                          "related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar "
                          "widget complementary contentinfo search".split())
+# Class and id names of blocks that hold readers' comments.
+COMMENTS = re.compile(r"(?:comments?|repl(?:y|ies)|disqus)"
+                      r"(?:[_-](?:\d+|list|area|section|thread|block|box|body|wrap|wrapper|container))*")
 # Pages of one host that are put in order together; a larger host is dealt
 # over several such groups, in which neighbours still have close paths.
 GROUP_PAGES = 256
@@ -56,13 +59,13 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.words: list[str] = []
         self.open: list[tuple[str, str]] = []  # (tag, role) of open blocks
-        self.depth = {"unseen": 0, "beside": 0, "article": 0, "paragraph": 0}
+        self.depth = {"unseen": 0, "beside": 0, "comments": 0, "article": 0, "paragraph": 0}
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            self.lines.append(Line(text, self.depth["beside"] > 0, self.depth["article"] > 0,
+            self.lines.append(Line(text, self.depth["beside"] + self.depth["comments"] > 0, self.depth["article"] > 0,
                                    self.depth["paragraph"] > 0))
 
     def role(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -71,11 +74,14 @@ class PageLines(HTMLParser):
         if tag in ("html", "body"):
             return ""
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        if tag in BESIDE or tag == "header" and not self.depth["article"] \
-                or not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)):
-            return "beside"
+        if any(COMMENTS.fullmatch(name) for name in names.split()):
+            return "comments"
+        named = not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
         if tag in ("article", "main"):
-            return "article"
+            # Names such as "has-sidebar" tell of the layout, unless the article stands in such a block.
+            return "comments" if self.depth["comments"] else "beside" if named and self.depth["beside"] else "article"
+        if tag in BESIDE or tag == "header" and not self.depth["article"] or named:
+            return "beside"
         return "paragraph" if tag in PARAGRAPHS else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,12 +90,12 @@ class PageLines(HTMLParser):
         if tag in VOID or tag in INLINE:
             return
         self.end_line()
-        if tag in ("article", "main"):  # an article ends whatever was left open before it
+        role = self.role(tag, attrs)
+        if role == "article":  # an article ends whatever was left open before it
             while self.open and self.depth["beside"] + self.depth["unseen"]:
                 self.close_last()
         elif tag in PARAGRAPHS and self.open and self.open[-1][0] == tag:
             self.close_last()
-        role = self.role(tag, attrs)
         self.open.append((tag, role))
         if role:
             self.depth[role] += 1

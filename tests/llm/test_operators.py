@@ -197,6 +197,17 @@ def test_secrets_link_parts_only_together(spark, odd):
     assert secrets.find_secrets(odd).count() == len(ODD)
 
 
+@pytest.mark.parametrize("html, text", [
+    # Made-up pages.
+    ("<main class='site-main has-sidebar'><p>One</p></main>", "One"),
+    ("<div class='ad'>Buy</div><article class='post category-social'><p>One</p></article>", "One"),
+    ("<main><p>One</p><ol class='comment-list'><li><article class='comment-body'><p>me too</p></article></ol></main>", "One"),
+    ("<article><p>One</p></article><div id='comments'><article><p>me too</p></article></div>", "One"),
+    ("<article><p>One</p></article><aside><article class='related-post'><p>Two</p></article></aside>", "One")])
+def test_names_of_an_article_do_not_hide_it(html, text):
+    assert page_text.main_text(page_text.page_lines(html), None) == text
+
+
 @pytest.mark.parametrize("text, plain, hidden", [
     # Made-up identifiers.
     ("é a@b.co, @x.y 1.2.3.256 1.2.3.4", ["a@b.co", "1.2.3.4"], []),
