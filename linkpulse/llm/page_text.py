@@ -4,7 +4,8 @@ Pages of one host share a template: menus, notices and footers repeat from
 page to page while the article changes.  Pages are ordered by URL path within
 their host, each is aligned with the neighbour whose path is most alike
 (longest common subsequence of text lines), and lines that both have are
-template.  The markup settles the rest: what stands in menus, forms, adverts
+template.  Copies of a page say nothing about its template, so neighbours are
+the nearest pages with another text.  The markup settles the rest: what stands in menus, forms, adverts
 or comments goes even on a host with one page, and paragraphs of a declared
 article stay even when another article quotes them.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 
 import os.path
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import chain, islice
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -38,6 +40,9 @@ BESIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
 # Class and id names of blocks that hold readers' comments.
 COMMENTS = re.compile(r"(?:comments?|repl(?:y|ies)|disqus)"
                       r"(?:[_-](?:\d+|list|area|section|thread|block|box|body|wrap|wrapper|container))*")
+# Pages that share this much of their unmarked text are copies of each other.
+COPY_SHARE = 0.75
+ROWS_PER_BATCH = 500
 # Pages of one host that are put in order together; a larger host is dealt
 # over several such groups, in which neighbours still have close paths.
 GROUP_PAGES = 256
@@ -162,11 +167,47 @@ def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
         x.article and (x.paragraph or i not in shared) if declared else i not in shared))
 
 
-def _nearest(path: str, before: tuple | None, after: tuple | None) -> list[Line] | None:
-    """Lines of the neighbour whose path shares the longer beginning; each neighbour is (path, lines)."""
-    likeness = [len(os.path.commonprefix([path, page[0]])) if page else -1 for page in (before, after)]
+class Page(NamedTuple):
+    host: str
+    page_id: object
+    url: str | None
+    path: str
+    lines: list[Line]
+
+
+def are_copies(first: list[Line], second: list[Line]) -> bool:
+    """Whether two pages have nearly the same text outside of menus, adverts and the like."""
+    texts = [[x.text for x in lines if not x.beside] for lines in (first, second)]
+    other = set(texts[1])
+    shared = sum(len(text) for text in texts[0] if text in other)
+    return shared >= COPY_SHARE * max(sum(map(len, t)) for t in texts)
+
+
+def _nearest(path: str, before: Page | None, after: Page | None) -> list[Line] | None:
+    """Lines of the neighbour whose path shares the longer beginning."""
+    likeness = [len(os.path.commonprefix([path, page.path])) if page else -1 for page in (before, after)]
     nearest = before if likeness[0] >= likeness[1] else after
-    return nearest[1] if nearest else None
+    return nearest.lines if nearest else None
+
+
+def main_texts(pages: Iterable[Page]) -> Iterator[tuple[object, str | None, str]]:
+    """``page_id``, ``url`` and main text of pages that come in order of host and URL."""
+    before: Page | None = None
+    copies: list[Page] = []  # they wait for the next page with another text
+    known: dict[Line, Line] = {}  # copies share their lines in memory
+    for page in chain(pages, [None]):
+        if page and not page.lines:
+            yield page.page_id, page.url, ""
+            continue
+        if copies:
+            near = page is not None and page.host == copies[0].host
+            if not near or not are_copies(copies[0].lines, page.lines):
+                for copy in copies:
+                    yield copy.page_id, copy.url, main_text(copy.lines, _nearest(copy.path, before, page if near else None))
+                before = copies[-1] if near else None
+                copies, known = [], {}
+        if page:
+            copies.append(page._replace(lines=[known.setdefault(x, x) for x in page.lines]))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -186,36 +227,19 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_groups", F.lit(1)))
     grouped = (rows.join(F.broadcast(large) if few else large, "_host", "left").withColumn("_group", group)
                .drop("_groups").repartition("_host", "_group").sortWithinPartitions("_host", "_group", "url", "page_id"))
+    ordered = grouped.select(F.concat_ws(" ", "_host", "_group").alias("_host"), "page_id", "url", "html")
     schema = T.StructType([T.StructField("page_id", pages.schema[id_col].dataType), T.StructField("url", T.StringType()),
                            T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = page = None  # each: (host and group, id, url, (path, lines))
-
-        def text_of_page(after: tuple | None) -> tuple:
-            near = [x[3] if x and x[0] == page[0] else None for x in (before, after)]
-            text = main_text(page[3][1], _nearest(page[3][0], *near))
-            return page[1], page[2], text, len(text)
-
-        def written(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
-
-        for batch in batches:
-            rows = []
-            for number, url, html, *group_key in zip(*batch.columns):
-                url = url.as_py()
-                after = (tuple(x.as_py() for x in group_key), number.as_py(), url,
-                         (_path(url), page_lines(html.as_py() or "")))
-                if page:
-                    rows.append(text_of_page(after))
-                before, page = page, after
-            if rows:
-                yield written(rows)
-        if page:
-            yield written([text_of_page(None)])
+        pages = (Page(host.as_py(), page_id.as_py(), url.as_py(), _path(url.as_py()), page_lines(html.as_py() or ""))
+                 for batch in batches for host, page_id, url, html in zip(*batch.columns))
+        texts = main_texts(pages)
+        while rows := [(*row, len(row[2])) for row in islice(texts, ROWS_PER_BATCH)]:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 
-    return grouped.select("page_id", "url", "html", "_host", "_group").mapInArrow(run, schema)
+    return ordered.mapInArrow(run, schema)
 
 
 def _path(url: str | None) -> str:

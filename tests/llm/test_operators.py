@@ -197,6 +197,21 @@ def test_secrets_link_parts_only_together(spark, odd):
     assert secrets.find_secrets(odd).count() == len(ODD)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages without a declared article; the first host has only copies of one page.
+    def page(text, views):
+        return f"<div>Try our app</div><div>{text}</div><div>{views} views</div>"
+
+    one, two = "The first of two long stories on this host", "Another story, which is about as long"
+    pages = spark.createDataFrame([
+        (1, "http://a.example/1", page(one, 7)), (2, "http://a.example/1?print", page(one, 7)),
+        (3, "http://b.example/1", page(one, 7)), (4, "http://b.example/1?print", page(one, 8)),
+        (5, "http://b.example/2", page(two, 9)), (6, "http://b.example/3", "")], "page_id long, url string, html string")
+    text = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
+    assert text == {1: f"Try our app\n\n{one}\n\n7 views", 2: f"Try our app\n\n{one}\n\n7 views",
+                    3: f"{one}\n\n7 views", 4: f"{one}\n\n8 views", 5: f"{two}\n\n9 views", 6: ""}
+
+
 @pytest.mark.parametrize("html, text", [
     # Made-up pages.
     ("<main class='site-main has-sidebar'><p>One</p></main>", "One"),
