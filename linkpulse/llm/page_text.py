@@ -43,10 +43,6 @@ COMMENTS = re.compile(r"(?:comments?|repl(?:y|ies)|disqus)"
 # Pages that share this much of their unmarked text are copies of each other.
 COPY_SHARE = 0.75
 ROWS_PER_BATCH = 500
-# Pages of one host that are put in order together; a larger host is dealt
-# over several such groups, in which neighbours still have close paths.
-GROUP_PAGES = 256
-BROADCAST_HOSTS = 200_000
 
 
 class Line(NamedTuple):
@@ -217,17 +213,15 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Character references are decoded and white space inside a block becomes
     one space.  Null and empty pages, and pages without an article, give the
     empty text.  Pages without a URL count as one host.
+
+    Pages are split over tasks in order of host and URL, so a large host takes
+    many tasks and only pages at a border between two tasks miss a neighbour.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    large = (pages.groupBy(host.alias("_host")).count().filter(F.col("count") > GROUP_PAGES)
-             .select("_host", F.ceil(F.col("count") / GROUP_PAGES).cast("int").alias("_groups")))
-    few = large.count() <= BROADCAST_HOSTS
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                        host.alias("_host"))
-    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("_groups", F.lit(1)))
-    grouped = (rows.join(F.broadcast(large) if few else large, "_host", "left").withColumn("_group", group)
-               .drop("_groups").repartition("_host", "_group").sortWithinPartitions("_host", "_group", "url", "page_id"))
-    ordered = grouped.select(F.concat_ws(" ", "_host", "_group").alias("_host"), "page_id", "url", "html")
+    rows = pages.select(host.alias("_host"), F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
+                        F.col(html_col).alias("html"))
+    order = ["_host", "url", "page_id"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType([T.StructField("page_id", pages.schema[id_col].dataType), T.StructField("url", T.StringType()),
                            T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
     arrow = to_arrow_schema(schema)

@@ -212,6 +212,16 @@ def test_copies_of_a_page_keep_their_text(spark):
                     3: f"{one}\n\n7 views", 4: f"{one}\n\n8 views", 5: f"{two}\n\n9 views", 6: ""}
 
 
+def test_sections_of_a_large_host_meet_their_own_pages(spark):
+    # Made-up pages: each section of three pages has a notice of its own.
+    rng = random.Random(6)
+    stories = [words(rng, 20) for _ in range(900)]
+    pages = spark.createDataFrame([
+        (i, f"http://h.example/{i // 3:03}/{i}", f"<div>Notice of section {i // 3}</div><div>{story}</div>")
+        for i, story in enumerate(stories)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()} == dict(enumerate(stories))
+
+
 @pytest.mark.parametrize("html, text", [
     # Made-up pages.
     ("<main class='site-main has-sidebar'><p>One</p></main>", "One"),
