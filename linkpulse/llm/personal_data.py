@@ -39,11 +39,11 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|[0-9]{1,4})"
 SPELLED = re.compile(rf"(?<![A-Za-z0-9]){_DIGIT}(?:[\s,-]{{1,3}}{_DIGIT}){{6,}}(?![A-Za-z0-9])", re.IGNORECASE)
 SPELLED_HINT = re.compile(r"\b(?:zero|one|two|three|four|five|six|seven|eight|nine)[\s,-]", re.IGNORECASE)
-BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot)\s{0,3}[\])}>]\s{0,3}", re.IGNORECASE)
-SPOKEN = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(\s+at\s+)[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*"
-                    r"\s+dot\s+[A-Za-z0-9-]+", re.IGNORECASE)
-SPOKEN_HINT = re.compile(r"\sdot\s", re.IGNORECASE)
-SPOKEN_SIGN = re.compile(r"\s+(at|dot)\s+", re.IGNORECASE)
+BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot|@|\.)\s{0,3}[\])}>]\s{0,3}", re.IGNORECASE)
+SPOKEN_DOT = re.compile(r"(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.IGNORECASE)
+# "Look at example.com" names no address, so a spoken "at" needs a disguised dot in the domain after it.
+SPOKEN_AT = re.compile(r"(?<=[A-Za-z0-9._%+-])\s+at\s+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*"
+                       r"(?:\s+dot\s+|\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3})[A-Za-z0-9])", re.IGNORECASE)
 SIGNS = {"at": "@", "dot": "."}
 
 Span = tuple[str, int, int]
@@ -93,10 +93,12 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
         for m in SPELLED.finditer(text):
             parts = re.findall(r"[A-Za-z]+|[0-9]+", m[0])
             edits.append((*m.span(), "".join(DIGIT_WORDS.get(p.lower(), p) for p in parts)))
-    edits += [(*m.span(), SIGNS[m[1].lower()]) for m in BRACKETED.finditer(text)]
-    if SPOKEN_HINT.search(text):
-        edits += [(*s.span(), SIGNS[s[1].lower()]) for m in SPOKEN.finditer(text)
-                  for s in SPOKEN_SIGN.finditer(text, m.start(1), m.end())]
+    signs = [(*m.span(), SIGNS.get(m[1].lower(), m[1])) for m in BRACKETED.finditer(text)]
+    if "dot" in text.lower():
+        signs += [(*m.span(), ".") for m in SPOKEN_DOT.finditer(text)]
+    if any(new == "." for _, _, new in signs):
+        signs += [(*m.span(), "@") for m in SPOKEN_AT.finditer(text)]
+    edits += signs
     kept: list[tuple[int, int, str]] = []
     for edit in sorted(edits):
         if not kept or edit[0] >= kept[-1][1]:

@@ -239,6 +239,10 @@ def test_names_of_an_article_do_not_hide_it(html, text):
     ("4111 1111 1111 1111 and 4111 1111 1111 1112; +1 (555) 010-9999", ["4111 1111 1111 1111", "+1 (555) 010-9999"], []),
     ("write to bob.x at mail dot example dot com now", [], ["bob.x at mail dot example dot com"]),
     ("é ｂob [at] ex (dot) com", [], ["ｂob [at] ex (dot) com"]),
+    ("jane [at] example dot com, joe@example dot com", [], ["jane [at] example dot com", "joe@example dot com"]),
+    ("jane at example [dot] com; joe[@]example[.]com", [], ["jane at example [dot] com", "joe[@]example[.]com"]),
+    ("from 192 dot 168 dot 1 dot 20 or 10[.]0[.]0[.]7", [], ["192 dot 168 dot 1 dot 20", "10[.]0[.]0[.]7"]),
+    ("Look at example.com (at) noon", [], []),
     ("plus one five five five oh one oh nine nine nine nine!", [], ["plus one five five five oh one oh nine nine nine nine"]),
     ("We met at noon. The dot at last", [], []), ("@" * 5000 + "a" * 5000, [], [])])
 def test_personal_data_spans(text, plain, hidden):
