@@ -24,9 +24,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak parts: an account name, a random-looking string, a service address.
-NAME = re.compile(r"""\b(?:user(?:_?name)?|login|account|client_?id|key_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?"""
+NAME = re.compile(r"""\b(?:user(?:_?name)?|login|account(?:_?name)?|client_?id|key_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?"""
                   r"([A-Za-z0-9_.@+-]{3,})", re.IGNORECASE | re.ASCII)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 ADDRESS = re.compile(r"""\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+""")
 SCOPE_BREAK = re.compile(r"\n[\x20\t\r]*\n")
 

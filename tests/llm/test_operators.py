@@ -233,6 +233,16 @@ def test_names_of_an_article_do_not_hide_it(html, text):
     assert page_text.main_text(page_text.page_lines(html), None) == text
 
 
+@pytest.mark.parametrize("text, secret", [
+    # Made-up credentials.
+    (f"aws_access_key_id=AKIA{'B' * 16}\naws_secret_access_key=wJ4l{'rX/t' * 9}", f"wJ4l{'rX/t' * 9}"),
+    (f"Protocol=https;AccountName=shop;AccountKey=q7{'Rk+d' * 21}==;Suffix=x", f"q7{'Rk+d' * 21}==")])
+def test_secrets_after_an_equals_sign_are_linked(text, secret):
+    certain = secrets.certain_secrets(text)
+    linked = secrets.link_parts(text, certain, secrets.weak_parts(text, certain), 300)
+    assert secret in [text[start:end] for kind, start, end in linked if kind == "random"]
+
+
 @pytest.mark.parametrize("text, plain, hidden", [
     # Made-up identifiers.
     ("é a@b.co, @x.y 1.2.3.256 1.2.3.4", ["a@b.co", "1.2.3.4"], []),
