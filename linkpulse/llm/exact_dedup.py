@@ -35,19 +35,18 @@ def append_new_digests(spark: SparkSession, groups: DataFrame, index: str, path:
     """Append to table ``index`` the rows of ``groups`` whose digest it does not hold yet.
 
     ``groups`` has one row per digest: ``text_sha256`` and ``keep_id``.  The
-    table is created on first use, at ``path`` if given.  Choose ``buckets``
+    table is created empty on first use, at ``path`` if given.  Choose ``buckets``
     when the index is created so that one bucket stays near a gigabyte.
     """
     fresh = groups.select("text_sha256", "keep_id")
-    if spark.catalog.tableExists(index):
-        fresh = fresh.join(spark.table(index).hint("merge"), "text_sha256", "left_anti")
-        fresh.repartition("text_sha256").write.insertInto(index)
-        return
-    writer = (fresh.repartition(buckets, "text_sha256").write.format("parquet")
-              .bucketBy(buckets, "text_sha256").sortBy("text_sha256"))
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(index)
+    if not spark.catalog.tableExists(index):
+        writer = (spark.createDataFrame([], fresh.schema).write.format("parquet")
+                  .bucketBy(buckets, "text_sha256").sortBy("text_sha256"))
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(index)
+    fresh = fresh.join(spark.table(index).hint("merge"), "text_sha256", "left_anti")
+    fresh.repartition(buckets, "text_sha256").write.insertInto(index)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, index: str, path: str | None = None, buckets: int = 64,

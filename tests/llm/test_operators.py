@@ -52,6 +52,18 @@ def test_exact_dedup_picks_longest_then_smallest_id(spark, odd, empty):
     assert exact_dedup.deduplicate(spark, empty, f"{index}_none", path + "n", buckets=2).count() == 0
 
 
+def test_first_batch_is_matched_with_the_index_too(spark, monkeypatch):
+    frame, joins = type(spark.range(0)), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda self, other, on=None, how=None: joins.append(how) or join(self, other, on, how))
+    index = f"t_{uuid.uuid4().hex}"
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), index)
+    for batch in ([("a", 1), ("b", 2)], [("b", 3), ("c", 4)]):
+        exact_dedup.append_new_digests(spark, spark.createDataFrame(batch, "text_sha256 string, keep_id long"), index, path, 2)
+    assert joins == ["left_anti"] * 2
+    assert sorted(map(tuple, spark.table(index).collect())) == [("a", 1), ("b", 2), ("c", 4)]
+
+
 def test_shards_are_stable_even_and_gapless(spark, odd):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     rows = sharding.assign_shards(docs, 8).collect()
