@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.llm import (decontaminate, exact_dedup, mixing, near_dedup, packing, page_text, personal_data, secrets,
-                           sharding, toxicity)
-from linkpulse.llm.tables import read_corpus
+                           sharding, token_alignment, toxicity)
+from linkpulse.llm.tables import read_corpus, stored
+from linkpulse.llm.tokenizers import PieceTokenizer, RankTokenizer
 from linkpulse.sources.tables import new_run_dir
 
 # The largest source is a domain of its own, so that it cannot crowd out the others.
@@ -23,9 +24,9 @@ MIXTURE_WEIGHTS = {"hub": 0.3, "web": 0.7, "web/en": 3.0, "hub/en": 3.0}
 TOXIC_FROM = 0.7
 
 
-def tokenizer_file() -> str:
-    """Rank file of the byte-level tokenizer, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names; by default the byte-level rank file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def find_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +101,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity_scores(spark, read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def token_aligner() -> token_alignment.Aligner:
+    """Aligner of the byte-level and the piece tokenizer."""
+    return token_alignment.Aligner(RankTokenizer(tokenizer_file()), PieceTokenizer(tokenizer_file("piece_bpe_32k.model")))
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a hash of the groups."""
+    aligned = token_alignment.align_documents(read_corpus(spark, data_dir, "documents"), token_aligner)
+    hashed = stored(spark, aligned.select(
+        "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links"), "token-links")
+    counted = token_alignment.count_links(spark, hashed, token_aligner().pairs)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
