@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm import (decontaminate, exact_dedup, mixing, near_dedup, packing, page_text, personal_data, secrets,
-                           sharding, token_alignment, toxicity)
+from linkpulse.llm import (decontaminate, exact_dedup, mixing, near_dedup, packing, page_text, personal_data,
+                           repeated_passages, secrets, sharding, token_alignment, toxicity)
 from linkpulse.llm.tables import read_corpus, stored
 from linkpulse.llm.tokenizers import PieceTokenizer, RankTokenizer
 from linkpulse.sources.tables import new_run_dir
@@ -116,3 +116,10 @@ def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links"), "token-links")
     counted = token_alignment.count_links(spark, hashed, token_aligner().pairs)
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes or more that occur elsewhere, as sizes and a hash."""
+    kept = repeated_passages.remove_repeats(spark, read_corpus(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
