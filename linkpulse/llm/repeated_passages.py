@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkpulse.llm.tables import stored, text_of
+from linkpulse.llm.tables import release_shuffles, stored, text_of
 
 # Positions among which a trigger is chosen, as a power of two; the hash covers 8 bytes.
 SPAN = 128
@@ -107,28 +107,32 @@ def repeated_starts(spark: SparkSession, texts: DataFrame, length: int) -> DataF
     cores = (phrases(texts, length).groupBy("core")
              .agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("n > 1").drop("n"))
     found = stored(spark, phrases(texts, length).join(cores, "core"), "repeated-phrases")
+    release_shuffles(spark)
     mixed = found.filter("mixed")
     kinds = stored(spark, mixed.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(
-        F.struct(*TEXT_KEY, "first", "last")).alias("at")).select("whole", "core", "n", "at.*"), "phrase-kinds")
+        F.struct(*TEXT_KEY, "first", "last")).alias("at")).select("whole", "core", "n", "at.*")
+                   .withColumn("kind", F.monotonically_increasing_id()), "phrase-kinds")
+    release_shuffles(spark)
 
     def suffixes(text: str, parts: list[dict]) -> tuple:
-        data, columns = text.encode(), [[], [], [], [], []]
+        data, columns = text.encode(), [[], [], []]
         for part in parts:
             for at in range(part["first"], part["last"] + 1):
                 digest = xxhash.xxh3_128_intdigest(data[at:at + length])
-                for column, value in zip(columns, (signed(digest >> 64), signed(digest & ((1 << 64) - 1)), part["whole"],
-                                                   part["core"], at - part["first"])):
+                for column, value in zip(columns, (signed(digest >> 64), signed(digest & ((1 << 64) - 1)),
+                                                   part["kind"] * SPAN + at - part["first"])):
                     column.append(value)
         return tuple(columns)
 
-    wanted = kinds.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last", "whole", "core")).alias("parts"))
+    wanted = kinds.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last", "kind")).alias("parts"))
     ranks = map_texts(texts.join(wanted, TEXT_KEY).select("text", "parts"),
-                      "rank_a long, rank_b long, whole long, core long, offset int", suffixes)
-    place, same = F.xxhash64("whole", "offset"), Window.partitionBy("rank_a", "rank_b")
-    ends = (ranks.withColumn("place", place).withColumn("low", F.min("place").over(same))
-            .withColumn("high", F.max("place").over(same)).filter("low != high")
-            .groupBy("core", "whole").agg(F.min("offset").alias("from"), F.max("offset").alias("to")))
-    partly = kinds.filter("n = 1").join(ends, ["core", "whole"]).select(
+                      "rank_a long, rank_b long, place long", suffixes)
+    same = Window.partitionBy("rank_a", "rank_b")
+    ends = (ranks.withColumn("low", F.min("place").over(same)).withColumn("high", F.max("place").over(same))
+            .filter("low != high").withColumn("offset", F.col("place") % SPAN)
+            .groupBy(F.shiftright("place", SPAN.bit_length() - 1).alias("kind"))
+            .agg(F.min("offset").cast("int").alias("from"), F.max("offset").cast("int").alias("to")))
+    partly = kinds.filter("n = 1").join(ends, "kind").select(
         *TEXT_KEY, (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
     entirely = (mixed.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
                 .unionByName(found.filter("not mixed")).select(*TEXT_KEY, "first", "last"))
@@ -158,6 +162,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_c
     """
     texts = with_key(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "text")
     starts = stored(spark, repeated_starts(spark, texts, length), "repeated-starts")
+    release_shuffles(spark)
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType),
                            *T.StructType.fromDDL("n_bytes long, removed array<struct<first: int, end: int>>, kept binary").fields])
     arrow = to_arrow_schema(schema)

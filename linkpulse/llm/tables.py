@@ -27,3 +27,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def text_of(column: str) -> F.Column:
     """The text column, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    It deletes them once the driver's JVM has collected the plans that made
+    them, which may take longer than the steps that still need the disk.
+    """
+    spark.sparkContext._jvm.System.gc()
