@@ -55,13 +55,22 @@ def retention_cutoff(as_of, days: int = 30) -> float:
     return to_epoch(as_of) - days * 86400
 
 
+def outlives(as_of, days: int = 30):
+    """Whether a click survives a ``days`` retention at ``as_of``; one without a time does not.
+
+    A click goes when its timestamp truncated to the second, plus the
+    retention, is at or before ``as_of``; future-dated ones stay.
+    """
+    # trunc_sec(ts) > cutoff  <=>  trunc_sec(ts) >= floor(cutoff) + 1  <=>  ts >= floor(cutoff) + 1 second
+    keep_from = ts_lit(float(math.floor(retention_cutoff(as_of, days))) + 1.0)
+    return F.coalesce(F.col("timestamp") >= keep_from, F.lit(False))
+
+
 def expire_clicks(clicks: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Raw clicks that survive a ``days`` retention at ``as_of``.
 
-    A row is removed when its timestamp truncated to the second, plus the
-    retention, is at or before ``as_of``; future-dated rows are kept.  The
-    condition is stated on the bare timestamp so it prunes Parquet row groups
-    and, with a ``day`` partition column, whole expired days.
+    The rule of ``outlives`` is stated on the bare timestamp, so it prunes
+    Parquet row groups and, with a ``day`` partition column, whole expired days.
     """
     cutoff = retention_cutoff(as_of, days)
     # trunc_sec(ts) > cutoff  <=>  trunc_sec(ts) >= floor(cutoff) + 1  <=>  ts >= floor(cutoff) + 1 second
@@ -154,17 +163,22 @@ def service_level_report(visits: DataFrame, bucket_s: int | None = None) -> Data
                       (F.col("_p")[2] <= P99_TARGET_MS).alias("meets_target"))
 
 
-def link_dashboard(links: DataFrame, clicks: DataFrame, as_of) -> DataFrame:
+def link_dashboard(links: DataFrame, clicks: DataFrame, as_of, expired: DataFrame | None = None) -> DataFrame:
     """Every live link with its status, all-time clicks and last-seven-day clicks.
 
     Clicks are aggregated per url_id before the join, so a hot link meets the
-    catalog as a single row.
+    catalog as a single row.  ``expired`` holds the lasting daily totals
+    (``url_id``, ``clicks``) of clicks that retention has removed.
     Columns: url_id, user_id, short_url, status, total_clicks, clicks_7d.
     """
     start = ts_lit(to_epoch(as_of) - 7 * 86400)
     per_link = clicks.groupBy("url_id").agg(
         F.count(F.lit(1)).alias("total_clicks"),
         F.count_if(minute_of(F.col("timestamp")) >= start).alias("clicks_7d"))
+    if expired is not None:
+        earlier = expired.select("url_id", F.col("clicks").alias("total_clicks"), F.lit(0).cast("long").alias("clicks_7d"))
+        per_link = per_link.unionByName(earlier).groupBy("url_id").agg(
+            F.sum("total_clicks").alias("total_clicks"), F.sum("clicks_7d").alias("clicks_7d"))
     live = links.filter(F.col("deleted_date").isNull())
     return (live.withColumn("status", status_at(ts_lit(to_epoch(as_of))))
             .select(F.col("id").alias("url_id"), "user_id", "short_url", "status")
@@ -174,6 +188,19 @@ def link_dashboard(links: DataFrame, clicks: DataFrame, as_of) -> DataFrame:
                     F.coalesce("clicks_7d", F.lit(0)).cast("long").alias("clicks_7d")))
 
 
+def lifetime_totals(stored: DataFrame, expired: DataFrame) -> DataFrame:
+    """All-time clicks of every link, from the clicks still stored and the lasting totals of expired ones.
+
+    Both have ``url_id`` and ``day``, ``expired`` also ``clicks``.  Columns:
+    url_id, total_clicks, first_day, last_day, stored_clicks.
+    """
+    live = stored.groupBy("url_id", "day").agg(F.count(F.lit(1)).alias("clicks")).withColumn("stored", F.col("clicks"))
+    gone = expired.select("url_id", "day", "clicks", F.lit(0).cast("long").alias("stored"))
+    return live.unionByName(gone).groupBy("url_id").agg(
+        F.sum("clicks").alias("total_clicks"), F.min("day").cast("date").alias("first_day"),
+        F.max("day").cast("date").alias("last_day"), F.sum("stored").alias("stored_clicks"))
+
+
 # Latency bands: (label, lower bound inclusive, upper bound exclusive or None).
 LATENCY_BANDS = (("<10", None, 10), ("10-25", 10, 25), ("25-50", 25, 50), ("50-100", 50, 100),
                  ("100-200", 100, 200), (">=200", 200, None))

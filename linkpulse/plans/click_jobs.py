@@ -10,6 +10,7 @@ return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,23 @@ from linkpulse.operators.rollup import merge_batch_partials, minute_rollup
 from linkpulse.operators.series import owner_timeseries, running_owner_totals
 from linkpulse.plans.params import AS_OF, CLOSED_DAYS, FRONTEND_URL, RETENTION_DAYS
 from linkpulse.sources import schemas, wire
+from linkpulse.sources.commits import read_text_file, write_text_file
 from linkpulse.sources.schemas import CLICK_COLUMNS, ROLLUP_COLUMNS
 from linkpulse.sources.tables import (
+    add_batch,
+    commit_staged,
+    from_current,
     is_folder,
     new_run_dir,
     read_batches,
     read_path,
     read_table,
-    read_text_file,
+    remove_replaced,
     replace_batches,
+    stage_batch,
     stored_batches,
     table_path,
     utc_day,
-    write_text_file,
 )
 from linkpulse.streaming import jobs as S
 
@@ -120,23 +125,60 @@ def compact_click_days(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("click_day", *CLICK_COLUMNS)
 
 
-def apply_retention(spark: SparkSession, table: str, as_of, days: int = RETENTION_DAYS) -> None:
+def expired_totals_table(table: str) -> str:
+    """The table beside a raw click table that keeps its expired clicks as totals per link and day."""
+    return f"{posixpath.dirname(table.rstrip('/'))}/expired_totals"
+
+
+def apply_retention(spark: SparkSession, table: str, as_of, days: int = RETENTION_DAYS,
+                    grace_seconds: float = 0.0) -> None:
     """Take expired rows out of a raw click table that is stored in day and batch folders.
 
-    Whole expired days, and rows without a time, leave the table without being
-    read.  Only the day that holds the boundary is rewritten; later days are
-    not touched.  The boundary
-    is recorded first, so that repairs refuse days that are no longer complete
-    even if the job stops halfway.
+    Expired clicks, and those without a time, are counted per link and day into
+    the lasting totals and leave the table in the same change, so a run that
+    fails and is repeated neither loses nor doubles a click.  Whole expired
+    days leave without being rewritten; of the day that holds the boundary the
+    other clicks stay, and later days are not touched.  The boundary is
+    recorded first, so that repairs refuse days that are no longer complete.
+
+    Then the replaced files are deleted (see ``remove_replaced``).  A nightly
+    run beside running queries sets ``grace_seconds`` above their longest time.
     """
     boundary = Q.retention_cutoff(as_of, days)
     write_text_file(spark, f"{table}/{RETENTION_MARKER}", repr(float(boundary)))
     last = str(dt.datetime.fromtimestamp(int(boundary), dt.timezone.utc).date())
-    touched = {key: folder for key, folder in stored_batches(spark, table).items() if key[0] <= last or key[0] == NO_DAY}
-    partly = {key: folder for key, folder in touched.items() if key[0] == last}
-    if touched:
-        kept = Q.expire_clicks(read_batches(spark, table, partly), as_of, days)
-        replace_batches(spark, kept, table, touched, sort_cols=("url_id", "timestamp"))
+    stays = Q.outlives(as_of, days)
+
+    def expire() -> None:
+        touched = {key: folder for key, folder in stored_batches(spark, table).items() if key[0] <= last or key[0] == NO_DAY}
+        partly = {key: folder for key, folder in touched.items() if key[0] == last}
+        if partly and read_batches(spark, table, partly).filter(~stays).isEmpty():
+            touched, partly = {key: folder for key, folder in touched.items() if key not in partly}, {}
+        if not touched:
+            return
+        totals = (read_batches(spark, table, touched).filter(~stays).groupBy("url_id", "day")
+                  .agg(F.count(F.lit(1)).alias("clicks")))
+        kept = read_batches(spark, table, partly or touched).filter(stays)
+        commit_staged(spark, posixpath.dirname(table.rstrip("/")), [
+            stage_batch(totals, expired_totals_table(table), sort_cols=("url_id",)),
+            stage_batch(kept, table, touched, sort_cols=("url_id", "timestamp"))])
+
+    from_current(expire)
+    remove_replaced(spark, table, grace_seconds)
+
+
+def lifetime_link_totals(spark: SparkSession, table: str) -> DataFrame:
+    """All-time clicks per link of a raw click table under retention."""
+    totals = expired_totals_table(table)
+    batches = stored_batches(spark, totals)
+    expired = (read_batches(spark, totals, batches) if batches
+               else spark.createDataFrame([], "url_id long, day date, clicks long"))
+    return Q.lifetime_totals(read_batches(spark, table), expired)
+
+
+def append_clicks(spark: SparkSession, table: str, clicks: DataFrame, name: str) -> None:
+    """Append clicks to a raw click table as the batch ``name``; one that is there already is not added again."""
+    add_batch(spark, clicks.withColumn("day", utc_day(F.col("timestamp"))), table, name, sort_cols=("url_id", "timestamp"))
 
 
 def retained_from(spark: SparkSession, table: str) -> float | None:
@@ -268,8 +310,9 @@ def repair_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     clicks = read_table(spark, data_dir, "click_events")
     rebuilt = Q.rebuild_rollup_days(clicks, first, last, AS_OF, retained_from=complete_from(spark, data_dir))
     _stream_rollup(spark, data_dir, out)
-    outdated = stored_batches(spark, f"{out}/rollup", days=closed_day_list(first, last))
-    replace_batches(spark, rebuilt, f"{out}/rollup", outdated, sort_cols=("url_id", "minute"))
+    from_current(lambda: replace_batches(
+        spark, rebuilt, f"{out}/rollup", stored_batches(spark, f"{out}/rollup", days=closed_day_list(first, last)),
+        sort_cols=("url_id", "minute")))
     return merge_batch_partials(read_batches(spark, f"{out}/rollup")).select(*ROLLUP_COLUMNS)
 
 
@@ -278,11 +321,15 @@ def compact_rollup_days(spark: SparkSession, rollup_table: str, days) -> None:
 
     Only the batches listed at the start are read and replaced: one that
     arrives meanwhile stays as it is, and one that the stream replays rewrites
-    its replaced folder, which readers no longer see.
+    its replaced folder, which readers no longer see.  If another job has
+    replaced one of them first, the merge starts again.
     """
-    batches = stored_batches(spark, rollup_table, days=days)
-    merged = merge_batch_partials(read_batches(spark, rollup_table, batches)).withColumn("day", utc_day(F.col("minute")))
-    replace_batches(spark, merged, rollup_table, batches, sort_cols=("url_id", "minute"))
+    def merge() -> None:
+        batches = stored_batches(spark, rollup_table, days=days)
+        merged = merge_batch_partials(read_batches(spark, rollup_table, batches)).withColumn("day", utc_day(F.col("minute")))
+        replace_batches(spark, merged, rollup_table, batches, sort_cols=("url_id", "minute"))
+
+    from_current(merge)
 
 
 def compact_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

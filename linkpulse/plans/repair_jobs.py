@@ -1,9 +1,9 @@
 """Repairs of stored clicks from the redirect log: new enrichment rules and lost clicks.
 
 Both work on a click store: a folder with the tables ``clicks`` and ``rollup``,
-each partitioned by UTC day and batch.  Every change is one recorded
-replacement, so a run that fails leaves the old state or the new one, and
-running it again completes it.
+each partitioned by UTC day and batch.  Clicks and rollup change in one
+recorded step, so a run that fails leaves the old state of both or the new one,
+and running it again completes it.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from linkpulse.functions.time import ts_lit
 from linkpulse.operators import visits as V
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.plans.params import FRONTEND_URL
+from linkpulse.sources.commits import read_state
 from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import (
-    is_recorded,
-    new_batch,
+    commit_staged,
+    from_current,
     new_run_dir,
     read_batches,
-    read_path,
     read_table,
     replace_batches,
+    stage_batch,
     stored_batches,
     utc_day,
     write_by_day,
@@ -33,7 +34,6 @@ from linkpulse.sources.tables import (
 
 CLICK_ORDER = ("url_id", "timestamp")
 ROLLUP_ORDER = ("url_id", "minute")
-RESTORED = "restored-"
 
 
 def _daily_rollup(clicks: DataFrame) -> DataFrame:
@@ -64,34 +64,33 @@ def backfill_clicks(spark: SparkSession, store: str, visits: DataFrame, ip_range
         start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc).timestamp()
                       for d in (first, last + dt.timedelta(days=1)))
         visits = visits.filter((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
-    clicks, rollup = f"{store}/clicks", f"{store}/rollup"
-    batches = stored_batches(spark, clicks, days=wanted)
-    derived = V.rederive_clicks(read_batches(spark, clicks, batches).drop("batch_id"), visits, ip_ranges, rules)
-    staged = f"{new_run_dir(spark, 'backfill_clicks')}/clicks"
-    write_by_day(derived, staged, sort_cols=CLICK_ORDER)
-    derived = read_path(spark, staged)
+    return from_current(lambda: _backfill(spark, store, visits, ip_ranges, rules, wanted))
+
+
+def _staged(spark: SparkSession, clicks: DataFrame, job: str) -> DataFrame:
+    """Clicks written to a folder of their own, so that two tables can be made from the same rows."""
+    path = f"{new_run_dir(spark, job)}/clicks"
+    write_by_day(clicks, path, sort_cols=CLICK_ORDER)
+    return spark.read.schema(clicks.schema).parquet(path)
+
+
+def _backfill(spark: SparkSession, store: str, visits: DataFrame, ip_ranges: DataFrame, rules: DataFrame,
+              days: list[dt.date] | None) -> DataFrame:
+    clicks, rollup, state = f"{store}/clicks", f"{store}/rollup", read_state(spark, store)
+    batches, totals = (stored_batches(spark, table, days=days, state=state) for table in (clicks, rollup))
+    derived = _staged(spark, V.rederive_clicks(read_batches(spark, clicks, batches).drop("batch_id"), visits, ip_ranges,
+                                               rules), "backfill_clicks")
     # One row per day at most.
     changed = [row["day"] for row in derived.filter("changed").select("day").distinct().collect()]
     if changed:
+        names = {str(day) for day in changed}
         rebuilt = derived.filter(F.col("day").isin(changed)).drop("changed")
-        # The clicks go last: while they are old, a repeated run still finds what changed.
-        replace_batches(spark, _daily_rollup(rebuilt), rollup, stored_batches(spark, rollup, days=changed),
-                        sort_cols=ROLLUP_ORDER)
-        replace_batches(spark, rebuilt, clicks, stored_batches(spark, clicks, days=changed).keys() & batches.keys(),
-                        sort_cols=CLICK_ORDER)
+        commit_staged(spark, store, [
+            stage_batch(rebuilt, clicks, [key for key in batches if key[0] in names], sort_cols=CLICK_ORDER),
+            stage_batch(_daily_rollup(rebuilt), rollup, [key for key in totals if key[0] in names], sort_cols=ROLLUP_ORDER)])
     return derived.select(*CLICK_COLUMNS, "changed")
 
 
-def count_restored_clicks(spark: SparkSession, store: str) -> None:
-    """Add restored clicks to the rollup, each batch of them once however often this runs."""
-    clicks, rollup = f"{store}/clicks", f"{store}/rollup"
-    stored = stored_batches(spark, clicks)
-    for batch in {batch for _, batch in stored if RESTORED in batch}:
-        if not is_recorded(spark, rollup, batch):
-            restored = read_batches(spark, clicks, {key: path for key, path in stored.items() if key[1] == batch})
-            replace_batches(spark, _daily_rollup(restored), rollup, [], sort_cols=ROLLUP_ORDER, batch=batch)
-
-
 def restore_lost_clicks(spark: SparkSession, store: str, visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
                         rules: DataFrame, frontend: str) -> DataFrame:
     """Append a click for every visit that reached a link but has none, and count it in the rollup.
@@ -101,11 +100,10 @@ def restore_lost_clicks(spark: SparkSession, store: str, visits: DataFrame, link
     clicks = f"{store}/clicks"
     stored = read_batches(spark, clicks).select(F.col("event_id").alias("visit_id"))
     lost = V.visits_to_clicks(visits.join(stored, "visit_id", "left_anti"), links, ip_ranges, frontend, rules)
-    batch = new_batch(RESTORED)
-    replace_batches(spark, lost.withColumn("day", utc_day(F.col("timestamp"))), clicks, [], sort_cols=CLICK_ORDER,
-                    batch=batch)
-    count_restored_clicks(spark, store)
-    return read_batches(spark, clicks).filter(F.col("batch_id") == batch).select(*CLICK_COLUMNS)
+    lost = _staged(spark, lost.withColumn("day", utc_day(F.col("timestamp"))), "restore_lost_clicks")
+    commit_staged(spark, store, [stage_batch(lost, clicks, sort_cols=CLICK_ORDER),
+                                 stage_batch(_daily_rollup(lost), f"{store}/rollup", sort_cols=ROLLUP_ORDER)])
+    return lost.select(*CLICK_COLUMNS)
 
 
 def lost_clicks_by_hour(visits: DataFrame, links: DataFrame, clicks: DataFrame, frontend: str) -> DataFrame:

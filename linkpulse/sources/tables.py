@@ -11,16 +11,20 @@ that setting gets a private temporary folder, a cluster session is refused.
 
 from __future__ import annotations
 
-import json
 import posixpath
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.sources import schemas
+from linkpulse.sources.commits import Change, ReplacedMeanwhile, State, children, commit, hadoop_fs, read_state
+
+T = TypeVar("T")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,11 +38,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Of a table in which days have been replaced, only the current rows are read.
     """
     schema, path = schemas.TABLES[name], table_path(data_dir, name)
-    if is_folder(spark, path) and path_exists(spark, f"{path}/{RECORDS}"):
+    if name_is_logged(spark, path):
         return read_batches(spark, path, day_col="*").select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 
+def name_is_logged(spark: SparkSession, path: str) -> bool:
+    """Whether the log beside a table says anything about it."""
+    root, name = posixpath.split(path.rstrip("/"))
+    return name in read_state(spark, root).added
+
+
 # Table and column names of the operational database, where they differ from the catalog's.
 DATABASE_TABLES = {"links": "urls", "users": "users"}
 DATABASE_COLUMNS = {"password_hash": "password", "subject": "clerk_user_id"}
@@ -135,73 +145,45 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "day", sort_cols=(), m
     writer.parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
-    """Write a small marker or manifest file through the cluster file system."""
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, overwrite)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Contents of a small marker file, or None if it does not exist (no Spark job is run)."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 # Batches written by a replacement; readers see them once the replacement is recorded.
 REPLACEMENT = "replacement-"
-RECORDS = "_replacements"
+# Batches that this process has written, by table path: all it may remove again.
+_made: set[tuple[str, str]] = set()
 
 
-def _children(spark: SparkSession, pattern: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, pattern)
-    return [status.getPath().toString() for status in fs.globStatus(jpath) or []]
+def _place(table: str) -> tuple[str, str]:
+    """The folder whose log covers a table, and the table's name there."""
+    return posixpath.split(table.rstrip("/"))
 
 
 def stored_batches(spark: SparkSession, table: str, day_col: str = "day", batch_col: str = "batch_id",
-                   days=None) -> dict[tuple[str, str], str]:
+                   days=None, state: State | None = None) -> dict[tuple[str, str], str]:
     """Folders of the batches that readers see, by (day, batch), from a listing.
 
     A table of this kind has a folder for each day and writer batch.  Batches
     that a recorded replacement covers, and those of a replacement that was
-    never recorded, are left out.  ``days`` limits the listing.  The column
-    name ``*`` stands for any.
+    never recorded, are left out.  With ``days``, only their folders are listed.
+    ``state`` is the log to go by, for a job that reads several tables as they
+    were at one moment.  The column name ``*`` stands for any.
     """
-    records = [json.loads(read_text_file(spark, path)) for path in _children(spark, f"{table}/{RECORDS}/*.json")]
-    gone = {tuple(batch) for record in records for batch in record["replaced"]}
-    recorded = {record["batch"] for record in records}
-    wanted = None if days is None else {str(day) for day in days}
+    root, name = _place(table)
+    state = state or read_state(spark, root)
+    gone, recorded = state.replaced.get(name, {}), state.added.get(name, set())
+    wanted = "*" if days is None else "{%s}" % ",".join(sorted(str(day) for day in days))
     found = {}
-    for folder in _children(spark, f"{table}/{day_col}=*/{batch_col}=*"):
+    for folder in [] if wanted == "{}" else children(spark, f"{table}/{day_col}={wanted}/{batch_col}=*"):
         day, batch = (part.partition("=")[2] for part in folder.rsplit("/", 2)[1:])
-        if (day, batch) not in gone and (not batch.startswith(REPLACEMENT) or batch in recorded) \
-                and (wanted is None or day in wanted):
+        if (day, batch) not in gone and (not batch.startswith(REPLACEMENT) or batch in recorded):
             found[day, batch] = folder
     return found
 
@@ -215,33 +197,80 @@ def read_batches(spark: SparkSession, table: str, batches: dict[tuple[str, str],
     return spark.read.option("basePath", table).parquet(*folders)
 
 
-def new_batch(kind: str = "") -> str:
-    """A fresh name for the rows of one replacement."""
-    return f"{REPLACEMENT}{kind}{uuid.uuid4().hex}"
+def stage_batch(df: DataFrame, table: str, replaced=(), day_col: str = "day", batch_col: str = "batch_id",
+                sort_cols=(), batch: str | None = None) -> Change:
+    """Write the rows of ``df`` beside a table's current ones, unseen until the returned change is committed.
+
+    ``replaced`` are the (day, batch) pairs whose place they take.  ``batch``
+    names the new rows, for a job that must not add them twice.
+    """
+    batch = f"{REPLACEMENT}{batch or uuid.uuid4().hex}"
+    write_by_day(df.withColumn(batch_col, F.lit(batch)), table, day_col=day_col, sort_cols=sort_cols,
+                 mode="overwrite", extra_partitions=(batch_col,))
+    _made.add((table.rstrip("/"), batch))
+    return Change(_place(table)[1], batch, list(replaced))
 
 
-def is_recorded(spark: SparkSession, table: str, batch: str) -> bool:
-    """Whether the replacement that wrote ``batch`` was completed."""
-    return path_exists(spark, f"{table}/{RECORDS}/{batch}.json")
+def commit_staged(spark: SparkSession, root: str, changes: list[Change]) -> None:
+    """Record staged changes to the tables in ``root`` at once; if they are out of date, delete what was staged."""
+    try:
+        commit(spark, root, changes)
+    except ReplacedMeanwhile:
+        for change in changes:
+            for folder in children(spark, f"{root}/{change.table}/*=*/*={change.added}"):
+                fs, path = hadoop_fs(spark, folder)
+                fs.delete(path, True)
+        raise
 
 
-def replace_batches(spark: SparkSession, df: DataFrame, table: str, replaced, day_col: str = "day",
-                    batch_col: str = "batch_id", sort_cols=(), batch: str | None = None) -> None:
+def replace_batches(spark: SparkSession, df: DataFrame, table: str, replaced, **options) -> None:
     """Put the rows of ``df`` in place of the ``replaced`` (day, batch) pairs, all at once.
 
-    The new rows are written beside the old ones and stay unseen until a
-    record names what they replace; that record appears in one rename.  So a
-    crash leaves the old state, batches that arrive meanwhile stay, and a day
-    for which ``df`` has no rows ends up empty.  Replaced folders remain on
-    disk until the storage's own clean-up removes them.  ``batch`` names the
-    new rows (``new_batch``), for a caller that must know whether it has
-    written them before (``is_recorded``).
+    A crash leaves the old state, batches that arrive meanwhile stay, and a day
+    for which ``df`` has no rows ends up empty.  Raises ``ReplacedMeanwhile``
+    if another job was faster.  See ``stage_batch`` for the options.
     """
-    batch = batch or new_batch()
-    write_by_day(df.withColumn(batch_col, F.lit(batch)), table, day_col=day_col, sort_cols=sort_cols,
-                 mode="overwrite", extra_partitions=(batch_col,))
-    record = f"{table}/{RECORDS}/{batch}.json"
-    write_text_file(spark, f"{record}.part", json.dumps({"batch": batch, "replaced": [list(r) for r in replaced]}))
-    fs, unfinished = _hadoop_fs(spark, f"{record}.part")
-    if not fs.rename(unfinished, _hadoop_fs(spark, record)[1]):
-        raise OSError(f"could not record the replacement in {table}")
+    commit_staged(spark, _place(table)[0], [stage_batch(df, table, replaced, **options)])
+
+
+def is_added(spark: SparkSession, table: str, batch: str) -> bool:
+    """Whether the batch that ``add_batch`` names so is part of the table, or was before it was replaced."""
+    root, name = _place(table)
+    return f"{REPLACEMENT}{batch}" in read_state(spark, root).added.get(name, ())
+
+
+def add_batch(spark: SparkSession, df: DataFrame, table: str, batch: str, **options) -> None:
+    """Add rows under a name of their own, once: repeating a finished call changes nothing."""
+    if not is_added(spark, table, batch):
+        replace_batches(spark, df, table, [], batch=batch, **options)
+
+
+def from_current(job: Callable[[], T], attempts: int = 5) -> T:
+    """Run a job that reads and replaces batches, again from the start if others have replaced them meanwhile."""
+    for _ in range(attempts - 1):
+        try:
+            return job()
+        except ReplacedMeanwhile:
+            continue
+    return job()
+
+
+def remove_replaced(spark: SparkSession, table: str, grace_seconds: float, day_col: str = "day",
+                    batch_col: str = "batch_id") -> list[str]:
+    """Delete folders of replaced batches from disk, and return those that are left for others to delete.
+
+    Only batches that this process wrote are deleted.  A reader keeps the
+    folders that it has listed, so ``grace_seconds`` must be longer than the
+    longest query: younger replacements are neither deleted nor returned.
+    """
+    root, name = _place(table)
+    left = []
+    for (day, batch), at in read_state(spark, root).replaced.get(name, {}).items():
+        fs, folder = hadoop_fs(spark, f"{table}/{day_col}={day}/{batch_col}={batch}")
+        if at + grace_seconds > time.time() or not fs.exists(folder):
+            continue
+        if (table.rstrip("/"), batch) in _made:
+            fs.delete(folder, True)
+        else:
+            left.append(folder.toString())
+    return left

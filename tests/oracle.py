@@ -13,7 +13,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("users", "links", "visits", "click_messages", "click_events", "link_requests", "link_asks",
+TABLES = ("users", "links", "visits", "click_messages", "click_events", "logged_clicks", "link_requests", "link_asks",
           "host_addresses", "ip_ranges")
 
 
