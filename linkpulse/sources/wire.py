@@ -38,6 +38,11 @@ def _get(field: str, dtype: str) -> Column:
     return F.expr(f"try_variant_get(_v, '$.{field}', '{dtype}')")
 
 
+def _once(value: Column) -> Column:
+    """``value``, evaluated once for each row: a generator, below which Spark moves no filter."""
+    return F.explode(F.array(value))
+
+
 def decode_click_messages(messages: DataFrame) -> DataFrame:
     """Decode raw messages into typed click rows plus a ``reject_reason``.
 
@@ -46,9 +51,10 @@ def decode_click_messages(messages: DataFrame) -> DataFrame:
     url_id, user_id, short_url, timestamp, country_code, device_type, browser,
     referrer, response_latency_ms).  Unknown fields are ignored.
     """
-    parsed = messages.withColumn(
-        "_all", F.expr(f"""try_parse_json(concat('[', value, ',"{_END}"]'))""")).withColumn(
-        "_v", F.expr(f"if(try_variant_get(_all, '$[1]', 'string') = '{_END}', variant_get(_all, '$[0]', 'variant'), null)"))
+    whole = F.expr(f"""try_parse_json(concat('[', value, ',"{_END}"]'))""")
+    value = F.expr(f"if(try_variant_get(_all, '$[1]', 'string') = '{_END}', variant_get(_all, '$[0]', 'variant'), null)")
+    parsed = (messages.select("msg_id", "received_at", _once(whole).alias("_all"))
+              .select("msg_id", "received_at", _once(value).alias("_v")))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     event_id = _get("eventId", "string")
     event_ok = (_field_type("eventId") == "STRING") & (event_id != "")
@@ -61,9 +67,9 @@ def decode_click_messages(messages: DataFrame) -> DataFrame:
               .when(~F.coalesce(event_ok, F.lit(False)), F.lit("missing_event_id"))
               .when(~F.coalesce(url_ok, F.lit(False)), F.lit("missing_url_id"))
               .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp")))
-    accepted = reason.isNull()
-    return parsed.select(
-        "msg_id", "received_at", reason.alias("reject_reason"),
+    accepted = F.col("reject_reason").isNull()
+    return parsed.select("*", _once(reason).alias("reject_reason")).select(
+        "msg_id", "received_at", "reject_reason",
         F.when(accepted, event_id).alias("event_id"),
         F.when(accepted, _get("urlId", "bigint")).alias("url_id"),
         F.when(accepted, F.coalesce(_get("userId", "bigint"), F.lit(0))).cast("long").alias("user_id"),

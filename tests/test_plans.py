@@ -3,6 +3,8 @@
 import re
 
 from linkpulse.plans import analytics, catalog_jobs, click_jobs, visit_jobs
+from linkpulse.sources import wire
+from linkpulse.sources.tables import read_table
 
 
 def _plan(df):
@@ -91,3 +93,10 @@ def test_stored_day_partitions_are_pruned(spark, sf_small):
                                  read_table(spark, sf_small, "users"), AS_OF, periods=["1d"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and ">= 2025-03-29" in plan
+
+
+def test_messages_are_parsed_once(spark, sf_small):
+    decoded = wire.decode_click_messages(read_table(spark, sf_small, "click_messages"))
+    for part in (wire.accepted_clicks(decoded), wire.quarantined(decoded)):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1, plan
