@@ -19,8 +19,6 @@ from linkpulse.llm.tables import stored, text_of
 # Each leaf's documents are summed in this many slices of the seeded order;
 # only the slice where the budget runs out is ordered document by document.
 SLICES = 4096
-# Leaves whose limits are broadcast; with more, documents are shuffled by leaf.
-BROADCAST_LEAVES = 200_000
 
 
 def count_words(text_col: str = "text") -> F.Column:
@@ -53,16 +51,21 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, float]
     """Budget of every leaf; ``leaves`` has the level columns and ``tokens``.
 
     ``weights`` maps a node, written as its path with slashes, to its weight
-    among its siblings (1 if not given, above 0).
+    among its siblings (1 if not given).  Nodes without a weight above 0 get
+    nothing, and their siblings share their part.
     """
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
+
+    def weight(path: list[str]) -> F.Column:
+        return F.coalesce(F.get(F.array(table[F.concat_ws("/", *path)]), F.lit(0)), F.lit(1.0)) if weights else F.lit(1.0)
+
+    for depth in range(1, len(levels) + 1):
+        leaves = leaves.filter(weight(levels[:depth]) > 0)
     node_budgets = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
         nodes = leaves.groupBy(*path).agg((F.sum("tokens") * F.lit(epochs)).alias("supply"))
-        node = F.concat_ws("/", *path)
-        nodes = nodes.withColumn("node", node).withColumn(
-            "weight", F.coalesce(F.get(F.array(table[node]), F.lit(0)), F.lit(1.0)) if weights else F.lit(1.0))
+        nodes = nodes.withColumn("node", F.concat_ws("/", *path)).withColumn("weight", weight(path))
         if node_budgets is None:
             nodes = nodes.withColumn("parent_budget", F.lit(float(budget))).withColumn("root", F.lit(0))
             node_budgets = split_budget(nodes, ["root"])
@@ -96,10 +99,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: dict[str, F.Column
     plan = stored(spark, leaves.join(budgets, names).select(
         *names, F.floor(F.col("budget") / F.col("tokens")).cast("int").alias("passes"),
         (F.col("budget") % F.col("tokens")).alias("rest")), "mixture-plan")
-    few = plan.count() <= BROADCAST_LEAVES
-
-    def with_leaf(rows: DataFrame, leaf_table: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(leaf_table) if few else leaf_table, names)
 
     def place(key: str) -> F.Column:
         """Place of a document in the order of its leaf's last pass."""
@@ -108,21 +107,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: dict[str, F.Column
     slice_of = F.shiftrightunsigned("place", 64 - (SLICES - 1).bit_length())
     # An unsigned slice number orders negative places last, so places are compared in that order too.
     order = [slice_of, F.col("place")]
-    placed = with_leaf(sizes, plan).withColumn("place", place("doc_id"))
+    # The tables of leaves are stored, so Spark knows their size and broadcasts them only if they are small.
+    placed = sizes.join(plan, names).withColumn("place", place("doc_id"))
     so_far = Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    last_slice = (placed.groupBy(*names, "rest", slice_of.alias("slice")).agg(F.sum("tokens").alias("sum"))
-                  .withColumn("before", F.coalesce(F.sum("sum").over(so_far), F.lit(0)))
-                  .filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("sum") >= F.col("rest")))
-                  .select(*names, "slice", "before"))
+    last_slice = stored(spark, placed.groupBy(*names, "rest", slice_of.alias("slice")).agg(F.sum("tokens").alias("sum"))
+                        .withColumn("before", F.coalesce(F.sum("sum").over(so_far), F.lit(0)))
+                        .filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("sum") >= F.col("rest")))
+                        .select(*names, "slice", "before"), "mixture-slices")
     in_slice = Window.partitionBy(*names).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (with_leaf(placed, last_slice).filter(slice_of == F.col("slice"))
+    ends = (placed.join(last_slice, names).filter(slice_of == F.col("slice"))
             .withColumn("start", F.col("before") + F.coalesce(F.sum("tokens").over(in_slice), F.lit(0)))
             .filter(F.col("start") < F.col("rest"))
             .groupBy(*names).agg(F.max(F.struct(*[c.alias(f"p{i}") for i, c in enumerate(order)])).alias("end")))
     limits = stored(spark, plan.join(ends, names, "left").select(*names, "passes", "end"), "mixture-limits")
     packed = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "copies"]).alias("row"),
                          F.col(id_col).alias("_id"), *keys).filter(text_of(f"row.{text_col}").rlike(r"\S"))
-    drawn = with_leaf(packed, limits).withColumn("place", place("_id"))
+    drawn = packed.join(limits, names).withColumn("place", place("_id"))
     in_last_pass = F.coalesce(F.struct(*[c.alias(f"p{i}") for i, c in enumerate(order)]) <= F.col("end"), F.lit(False))
     return (drawn.select("row.*", (F.col("passes") + in_last_pass.cast("int")).alias("copies"))
             .filter("copies > 0"))

@@ -9,8 +9,6 @@ segment, as attention kernels for packed rows expect.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from linkpulse.llm.tokenizers import RankTokenizer
+
 END_OF_TEXT = 50256
 # Tokens that are packed together.  More fill rows better and need more memory.
 POOL_TOKENS = 4_000_000
@@ -76,15 +75,6 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def read_tokenizer(path: str):
-    """The tokenizer whose base-64 rank file is at ``path``."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id",
                    text_col: str = "text", end_id: int = END_OF_TEXT) -> DataFrame:
     """Packed rows of token ids.
@@ -124,14 +114,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, i
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = read_tokenizer(tokenizer_path)
+        encoder = RankTokenizer(tokenizer_path)
         next_row = TaskContext.get().partitionId() << 33
         pool, tokens = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if not (text := text.as_py()):
                     continue
-                ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()), end_id).astype(np.int32)
+                ids = np.append(encoder.encode(text), end_id).astype(np.int32)
                 pool += [(doc, n, ids[at:at + capacity]) for n, at in enumerate(range(0, len(ids), capacity))]
                 tokens += len(ids)
                 if tokens >= POOL_TOKENS:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os.path
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import chain, islice
@@ -60,6 +61,7 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.words: list[str] = []
         self.open: list[tuple[str, str]] = []  # (tag, role) of open blocks
+        self.open_tags: Counter[str] = Counter()
         self.depth = {"unseen": 0, "beside": 0, "comments": 0, "article": 0, "paragraph": 0}
 
     def end_line(self) -> None:
@@ -98,6 +100,7 @@ class PageLines(HTMLParser):
         elif tag in PARAGRAPHS and self.open and self.open[-1][0] == tag:
             self.close_last()
         self.open.append((tag, role))
+        self.open_tags[tag] += 1
         if role:
             self.depth[role] += 1
 
@@ -105,12 +108,13 @@ class PageLines(HTMLParser):
         if tag in VOID or tag in INLINE:
             return
         self.end_line()
-        if any(name == tag for name, _ in self.open[-100:]):
+        if self.open_tags[tag]:
             while self.close_last() != tag:
                 pass
 
     def close_last(self) -> str:
         tag, role = self.open.pop()
+        self.open_tags[tag] -= 1
         if role:
             self.depth[role] -= 1
         return tag

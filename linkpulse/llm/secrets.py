@@ -64,8 +64,8 @@ def weak_parts(text: str, certain: list[Span]) -> list[Span]:
     return [span for span, i in zip(found, before) if i == 0 or ends[i - 1] <= span[1]]
 
 
-def link_parts(text: str, certain: list[Span], weak: list[Span], reach: int) -> list[Span]:
-    """The weak parts whose complements start within ``reach`` characters in the same scope."""
+def link_parts(text: str, certain: list[Span], weak: list[Span]) -> list[Span]:
+    """The weak parts whose complements start in the same scope, the text between two blank lines."""
     if not weak:
         return []
     starts: dict[str, list[int]] = {"id": [], "secret": [], "endpoint": []}
@@ -77,8 +77,7 @@ def link_parts(text: str, certain: list[Span], weak: list[Span], reach: int) ->
     linked = []
     for kind, start, end in weak:
         scope = bisect_right(breaks, start)
-        low = max(start - reach, breaks[scope - 1] if scope else 0)
-        high = min(end + reach, breaks[scope] if scope < len(breaks) else len(text))
+        low, high = breaks[scope - 1] if scope else 0, breaks[scope] if scope < len(breaks) else len(text)
         if all(bisect_left(starts[role], low) < bisect_right(starts[role], high) for role in NEEDS[kind]):
             linked.append((kind, start, end))
     return linked
@@ -89,7 +88,7 @@ def _joined(spans: list[Span]) -> str:
                     sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Secrets of every document, one row per input row.
 
     Returns ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex`` of
@@ -101,7 +100,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def find(text: str) -> tuple:
         certain = certain_secrets(text)
-        linked = link_parts(text, certain, weak_parts(text, certain), reach)
+        linked = link_parts(text, certain, weak_parts(text, certain))
         count = [sum(kind == k for kind, _, _ in certain) for k in ("assign", "access", "hex")]
         return (*count, hashlib.sha256(_joined(certain).encode()).hexdigest(), _joined(certain + linked), len(linked))
 

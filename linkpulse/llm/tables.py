@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,4 +37,5 @@ def release_shuffles(spark: SparkSession) -> None:
     It deletes them once the driver's JVM has collected the plans that made
     them, which may take longer than the steps that still need the disk.
     """
+    gc.collect()  # else Python may still hold some of these plans
     spark.sparkContext._jvm.System.gc()

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Characters of group text that one Arrow batch may hold before it is passed on.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 4_000_000
 
 
 def inner_tokens(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:

@@ -21,8 +21,6 @@ from linkpulse.llm.words import find_words, text_pieces, word_counts, word_prefi
 
 FEATURES = 1 << 18
 PREFIX_BYTES = 5
-# Features that may enter the classifier.
-MOST_TELLING = 1000
 LEAST_Z = 5.0
 
 
@@ -47,8 +45,8 @@ def _feature_lists(docs: DataFrame) -> DataFrame:
     return docs.select("toxic", "text").mapInArrow(run, "toxic boolean, features array<int>")
 
 
-def telling_features(features: list[np.ndarray], positive: np.ndarray) -> np.ndarray:
-    """Features that confirmed examples use clearly more often than other texts, most telling first.
+def telling_features(features: list[np.ndarray], positive: np.ndarray, most: int) -> np.ndarray:
+    """At most ``most`` features that confirmed examples use clearly more often than other texts, most telling first.
 
     The measure is the z-score of the difference between the two shares; words
     that merely occur by chance stay below ``LEAST_Z``.
@@ -59,17 +57,17 @@ def telling_features(features: list[np.ndarray], positive: np.ndarray) -> np.nda
     share = (count[0] + count[1]) / sum(sizes)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / sizes[0] + 1 / sizes[1]))
     z = (count[0] / sizes[0] - count[1] / sizes[1]) / spread
-    order = np.argsort(-z, kind="stable")[:MOST_TELLING]
+    order = np.argsort(-z, kind="stable")[:most]
     return order[z[order] >= LEAST_Z]
 
 
-def fit_non_negative_pu(features: list[np.ndarray], positive: np.ndarray, prior: float, rounds: int = 400,
-                        rate: float = 0.05, decay: float = 3e-4) -> tuple[np.ndarray, float]:
+def fit_non_negative_pu(features: list[np.ndarray], positive: np.ndarray, prior: float, most_features: int = 1000,
+                        rounds: int = 400, rate: float = 0.05, decay: float = 3e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier with the non-negative PU risk.
 
     ``positive`` marks confirmed examples; all others are unlabelled.
     """
-    chosen = telling_features(features, positive)
+    chosen = telling_features(features, positive, most_features)
     column = np.full(FEATURES, -1)
     column[chosen] = np.arange(len(chosen))
     inputs = np.zeros((len(features), len(chosen)), dtype=np.float32)
@@ -100,14 +98,15 @@ def fit_non_negative_pu(features: list[np.ndarray], positive: np.ndarray, prior:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           most_positives: int = 3000, most_unlabelled: int = 9000,
-          prior: float | None = None) -> tuple[np.ndarray, float]:
+          prior: float | None = None, most_features: int = 1000) -> tuple[np.ndarray, float]:
     """Fit the classifier on bounded samples of confirmed toxic and of other texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 for confirmed examples; 0 and
     null rows are treated as unlabelled).  ``prior`` is the expected share of
     toxic texts; by default the share among the labelled rows.  At most
     ``most_positives`` and ``most_unlabelled`` texts are used, picked by a hash
-    of their id, which keeps the fit the same size for any corpus.  Without any
+    of their id, and at most ``most_features`` words and word beginnings, those
+    that tell toxic texts best; so the fit has the same size for any corpus.  Without any
     confirmed example every text scores 0.
     """
     known = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(F.max("toxic").alias("_toxic"))
@@ -125,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not positive.any():
         return np.zeros(FEATURES, np.float32), -np.inf
     lists = [part.values.to_numpy() for part in rows.column("features")]
-    return fit_non_negative_pu(lists, positive, prior)
+    return fit_non_negative_pu(lists, positive, prior, most_features)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.llm import (decontaminate, exact_dedup, jobs, mixing, near_dedup, packing, page_text, personal_data,
                            secrets, sharding, toxicity)
+from linkpulse.llm.tokenizers import RankTokenizer
 
 DOCS = "doc_id long, text string, lang string, source string, node string"
 ODD = [(1, None, None, None, "x"), (2, "", "en", "a", None), (3, " \t\n", "en", "a", ""), (4, "word", None, "b", "x"),
@@ -163,7 +164,7 @@ def test_packing_is_lossless(spark, odd):
         for doc, piece, a, b in zip(r["doc_ids"], r["pieces"], ends, ends[1:]):
             assert r["positions"][a:b] == list(range(b - a))
             pieces[doc, piece] = r["ids"][a:b]
-    encoder = packing.read_tokenizer(jobs.tokenizer_file())
+    encoder = RankTokenizer(jobs.tokenizer_file()).encoding
     for doc, text, *_ in ODD:
         if text and doc != 6 and doc is not None:
             ids = [i for key in sorted(k for k in pieces if k[0] == doc) for i in pieces[key]]
@@ -251,7 +252,7 @@ def test_names_of_an_article_do_not_hide_it(html, text):
     (f"Protocol=https;AccountName=shop;AccountKey=q7{'Rk+d' * 21}==;Suffix=x", f"q7{'Rk+d' * 21}==")])
 def test_secrets_after_an_equals_sign_are_linked(text, secret):
     certain = secrets.certain_secrets(text)
-    linked = secrets.link_parts(text, certain, secrets.weak_parts(text, certain), 300)
+    linked = secrets.link_parts(text, certain, secrets.weak_parts(text, certain))
     assert secret in [text[start:end] for kind, start, end in linked if kind == "random"]
 
 
