@@ -199,24 +199,59 @@ def classify_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
             .withColumn("device_type", agents.device_type(a, F.col("os_family"))))
 
 
+# Length of the text pieces by which rules find the agents that may contain them.
+RULE_PIECE = 3
+
+
+def _pieces(text: F.Column, length: int) -> F.Column:
+    """The distinct substrings of a given length."""
+    if length == 0:
+        return F.array(F.lit(""))
+    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - (length - 1)))
+    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.substr(text, at, F.lit(length))))
+
+
+def agent_labels(agents: DataFrame, rules: DataFrame) -> DataFrame:
+    """The first fitting rule's label per agent and target: agent, browser, device_type (null if no rule fits).
+
+    A rule is looked up by the piece of its text that the fewest rules contain,
+    so an agent meets only rules that share a rare piece with it, however many
+    rules there are.  ``agents`` has distinct values in ``agent``.
+    """
+    rules = rules.filter(F.col("agent_text").isNotNull()).withColumn(
+        "_length", F.least(F.length("agent_text"), F.lit(RULE_PIECE)))
+    # At most RULE_PIECE + 1 lengths.
+    lengths = sorted(row[0] for row in rules.select("_length").distinct().collect())
+    if not lengths:
+        return agents.withColumns({target: F.lit(None).cast("string") for target in ("browser", "device_type")})
+
+    def by_piece(df: DataFrame, text: str, wanted=None) -> DataFrame:
+        pieces = [F.when(F.lit(True) if wanted is None else wanted == n, _pieces(F.col(text), n)) for n in lengths]
+        return df.withColumn("_piece", F.explode(F.concat(*[F.coalesce(p, F.array().cast("array<string>")) for p in pieces])))
+
+    pieces = by_piece(rules, "agent_text", F.col("_length"))
+    common = pieces.groupBy("_piece").agg(F.count(F.lit(1)).alias("_rules"))
+    keyed = (pieces.join(common, "_piece").groupBy("rule_id", "target", "agent_text", "label")
+             .agg(F.min(F.struct("_rules", "_piece"))["_piece"].alias("_piece")))
+    first = {target: F.min(F.when(F.col("target") == target, F.struct("rule_id", "label")))["label"].alias(target)
+             for target in ("browser", "device_type")}
+    return (by_piece(agents, "agent").join(keyed, "_piece").filter(F.col("agent").contains(F.col("agent_text")))
+            .groupBy("agent").agg(*first.values()))
+
+
 def classify_by_rules(df: DataFrame, rules: DataFrame, agent_col: str = "user_agent") -> DataFrame:
-    """Add browser and device_type for a user-agent column by a rule table.
+    """Add browser and device_type for a user-agent column by a rule table of any length.
 
-    ``rules`` (rule_id, target, agent_text, label) is configuration that people
-    write, so it is read into the column expressions.  For each target the
-    smallest rule_id whose text occurs in the agent gives the label; without
-    one the browser is 'Other' and the device 'Desktop', without an agent both
-    are 'Unknown'.
+    For each target the smallest rule_id whose text occurs in the agent gives
+    the label; without one the browser is 'Other' and the device 'Desktop',
+    without an agent both are 'Unknown'.  Every distinct agent is judged once.
     """
-    ordered = rules.orderBy("rule_id").collect()
-    agent = F.col(agent_col)
-    for target, other in (("browser", "Other"), ("device_type", "Desktop")):
-        label = F.when(agent.isNull(), F.lit("Unknown"))
-        for rule in ordered:
-            if rule["target"] == target:
-                label = label.when(agent.contains(rule["agent_text"]), F.lit(rule["label"]))
-        df = df.withColumn(target, label.otherwise(F.lit(other)))
-    return df
+    agents = df.select(F.col(agent_col).alias("agent")).filter(F.col("agent").isNotNull()).distinct()
+    labels = agent_labels(agents, rules).select("agent", F.struct("browser", "device_type").alias("_labels"))
+    unknown = F.col(agent_col).isNull()
+    return df.join(labels, F.col(agent_col) == F.col("agent"), "left").withColumns({
+        target: F.when(unknown, "Unknown").otherwise(F.coalesce(F.col(f"_labels.{target}"), F.lit(other)))
+        for target, other in (("browser", "Other"), ("device_type", "Desktop"))}).drop("agent", "_labels")
 
 
 def enrich(visits: DataFrame, countries: DataFrame, rules: DataFrame | None = None) -> DataFrame:
