@@ -188,6 +188,41 @@ def link_dashboard(links: DataFrame, clicks: DataFrame, as_of, expired: DataFram
                     F.coalesce("clicks_7d", F.lit(0)).cast("long").alias("clicks_7d")))
 
 
+# Size of the latency sketches: a rank is off by less than 1%, also after merging.
+SKETCH_SIZE = 600
+
+
+def latency_sketches(visits: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Redirect latency of distinct, non-prefetch visits per interval, as quantile sketches that can be merged.
+
+    Columns: interval (its start), visits, sketch.
+    """
+    base = drop_prefetch(distinct_visits(visits)).filter(F.col("response_latency_ms").isNotNull())
+    return (base.groupBy(floor_to(F.col("timestamp"), int(bucket_s)).alias("interval"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.kll_sketch_agg_bigint(F.col("response_latency_ms").cast("long"), SKETCH_SIZE).alias("sketch")))
+
+
+def latency_by_window(sketches: DataFrame, as_of, hours: dict[str, int] | None = None) -> DataFrame:
+    """Latency percentiles of any windows up to ``as_of``, from stored sketches instead of visits.
+
+    A window holds the intervals that start in it.  ``hours`` maps window names
+    to lengths, by default the dashboard's.  Columns: window, visits, p50, p95,
+    p99, meets_target (p99 within the target); a window without visits has no row.
+    """
+    end = to_epoch(as_of)
+    windows = {name: end - length * 3600 for name, length in (hours or STATUS_WINDOWS_H).items()}
+    recent = _within(sketches, min(windows.values()), end, hi_inclusive=True, column="interval")
+    names = F.array_compact(F.array(*[F.when(F.col("interval") >= ts_lit(start), F.lit(name))
+                                      for name, start in windows.items()]))
+    merged = (recent.withColumn("window", F.explode(names)).groupBy("window")
+              .agg(F.sum("visits").alias("visits"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")))
+    return merged.select("window", "visits", *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
+        for name, rank in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))]).withColumn(
+            "meets_target", F.col("p99") <= P99_TARGET_MS)
+
+
 def lifetime_totals(stored: DataFrame, expired: DataFrame) -> DataFrame:
     """All-time clicks of every link, from the clicks still stored and the lasting totals of expired ones.
 
@@ -317,10 +352,11 @@ def owner_latency_percentiles(clicks: DataFrame, links: DataFrame, as_of, period
                       *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def _within(clicks: DataFrame, lo_s: float, hi_s: float, hi_inclusive: bool = False) -> DataFrame:
+def _within(clicks: DataFrame, lo_s: float, hi_s: float, hi_inclusive: bool = False,
+            column: str = "timestamp") -> DataFrame:
     """Clicks with lo <= timestamp < hi (or <= hi), pruning day partitions of stored tables too."""
-    upper = (F.col("timestamp") <= ts_lit(hi_s)) if hi_inclusive else (F.col("timestamp") < ts_lit(hi_s))
-    out = clicks.filter((F.col("timestamp") >= ts_lit(lo_s)) & upper)
+    upper = (F.col(column) <= ts_lit(hi_s)) if hi_inclusive else (F.col(column) < ts_lit(hi_s))
+    out = clicks.filter((F.col(column) >= ts_lit(lo_s)) & upper)
     if "day" in clicks.columns:
         first = dt.datetime.fromtimestamp(math.floor(lo_s), dt.timezone.utc).date()
         last = dt.datetime.fromtimestamp(math.floor(hi_s), dt.timezone.utc).date()

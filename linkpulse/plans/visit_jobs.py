@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions import uri
 from linkpulse.operators import visits as V
+from linkpulse.operators import quality as Q
 from linkpulse.operators.quality import drill_down_by_status as count_by_status
 from linkpulse.plans.params import AS_OF, FRONTEND_URL
 from linkpulse.sources import wire
-from linkpulse.sources.tables import new_run_dir, read_path, read_table
+from linkpulse.sources.tables import add_batch, new_run_dir, read_batches, read_path, read_table, utc_day
 
 
 def resolve_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,11 @@ def drill_down_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, links, ip_ranges, rules = (read_table(spark, data_dir, name)
                                        for name in ("visits", "links", "ip_ranges", "agent_rules"))
     return count_by_status(visits, links, ip_ranges, rules, AS_OF, FRONTEND_URL)
+
+
+def latency_by_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the log's redirect latency as one sketch per minute, and read the dashboard windows from the sketches."""
+    table = f"{out_dir or new_run_dir(spark, 'latency_by_window')}/latency_sketches"
+    sketches = Q.latency_sketches(read_table(spark, data_dir, "visits"))
+    add_batch(spark, sketches.withColumn("day", utc_day(F.col("interval"))), table, "visits", sort_cols=("interval",))
+    return Q.latency_by_window(read_batches(spark, table), AS_OF)

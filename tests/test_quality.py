@@ -2,13 +2,16 @@
 
 import datetime as dt
 import tempfile
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkpulse.operators import quality as Q
+from linkpulse.operators.visits import distinct_visits, drop_prefetch
 from linkpulse.plans.click_jobs import apply_retention, repair_rollup, retained_from
 from linkpulse.sources import schemas
+from linkpulse.plans.visit_jobs import latency_by_window
 from linkpulse.sources.tables import read_batches, read_table, replace_batches, stored_batches, utc_day
 
 AS_OF = dt.datetime(2025, 3, 30, 23, 59, 30, tzinfo=dt.timezone.utc)
@@ -72,3 +75,21 @@ def test_repairs_refuse_live_and_expired_days(spark):
         Q.reconcile_rollup(clicks, clicks, dt.date(2025, 2, 20), dt.date(2025, 3, 2), retained_from=boundary)
     rebuilt = Q.rebuild_rollup_days(clicks, dt.date(2025, 3, 1), dt.date(2025, 3, 29), AS_OF, retained_from=boundary)
     assert rebuilt.count() == 1
+
+
+def test_window_percentiles_from_sketches_are_within_one_percent_rank(spark, sf_mid):
+    found = {row["window"]: row for row in latency_by_window(spark, sf_mid).collect()}
+    visits = drop_prefetch(distinct_visits(read_table(spark, sf_mid, "visits")))
+    rows = [(int(row[0].timestamp()) // 60 * 60, row[1]) for row in
+            visits.select(F.col("timestamp").alias("t"), "response_latency_ms").collect()]
+    end = AS_OF.timestamp()
+    assert set(found) <= set(Q.STATUS_WINDOWS_H) and "30d" in found
+    for window, hours in Q.STATUS_WINDOWS_H.items():
+        values = sorted(latency for minute, latency in rows if end - hours * 3600 <= minute <= end)
+        if not values:
+            assert window not in found
+            continue
+        assert found[window]["visits"] == len(values)
+        for name, rank in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            low, high = (side(values, found[window][name]) / len(values) for side in (bisect_left, bisect_right))
+            assert low - 0.01 - 1 / len(values) <= rank <= high + 0.01 + 1 / len(values)
