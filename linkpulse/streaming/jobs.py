@@ -7,8 +7,8 @@ Every job is a Structured Streaming query whose micro-batches are written by
   are written to partitions ``(day, batch)`` with dynamic partition
   overwrite.  A batch that is replayed after a failure rewrites exactly its
   own partitions, so nothing is lost or written twice.
-* Deduplication across batches is keyed streaming state without a
-  watermark, restored from the checkpoint on restart.
+* Deduplication across batches looks ids up in the stored table, under the
+  event days of the batch, so no stream keeps state that grows.
 * The minute rollup appends one partial row per key and batch, tagged with
   ``batch_id``; readers merge partials by summing and count each batch once
   (``merge_batch_partials``), so a replayed append cannot double count.
@@ -31,7 +31,7 @@ from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.series import owner_gains
 from linkpulse.operators.visits import visits_to_clicks
 from linkpulse.sources.schemas import CLICK_COLUMNS
-from linkpulse.sources.tables import utc_day, write_by_day
+from linkpulse.sources.tables import read_batches, stored_batches, utc_day, write_by_day
 from linkpulse.sources.wire import accepted_clicks, decode_click_messages, quarantined
 
 
@@ -152,52 +152,70 @@ def stream_click_lateness(messages: DataFrame, out_path: str, checkpoint: str, t
     return _start(messages, "stream_click_lateness", checkpoint, handle, trigger)
 
 
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def first_copies(batch: DataFrame, id_col: str, table: str, label: str) -> DataFrame:
+    """Rows of a micro-batch whose id is new to it and to the click ``table``, one for each id.
+
+    The table is the memory: copies are equal rows, so a copy of any age has its
+    first one under the same event day, and only the ids of the batch's days are
+    read.  What an earlier attempt at this batch (``label``) wrote does not count.
+    """
+    spark, day = batch.sparkSession, utc_day(F.col("timestamp"))
+    days = [row["day"] or NO_DAY for row in batch.select(day.alias("day")).distinct().collect()]
+    stored = {key: folder for key, folder in stored_batches(spark, table, batch_col="batch", days=days).items()
+              if key[1] != label}
+    firsts = batch.dropDuplicates([id_col])
+    if not stored:
+        return firsts
+    return firsts.join(read_batches(spark, table, stored).select(F.col("event_id").alias(id_col)), id_col, "left_anti")
+
+
 def stream_dedupe_clicks(clicks: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Append only first copies of each event_id to a deduplicated click table.
 
-    Deduplication is keyed streaming state (``dropDuplicates`` on event_id,
-    no watermark), so a copy arriving days later or after a restart is still
-    recognised: each batch costs per-key state lookups, not a rescan of the
-    stored table.  The state lives in the checkpoint and grows with the
-    number of distinct event ids; use the RocksDB state store provider for
-    large id sets.  Batches are written to ``(day, batch)`` partitions, so a
-    replayed batch rewrites its own output.
+    A copy is recognised however late it arrives, also after a restart, and
+    the stream keeps no state of its own (see ``first_copies``).  Batches are
+    written to ``(day, batch)`` partitions, so a replayed batch rewrites its
+    own output.
     """
-    firsts = clicks.dropDuplicates(["event_id"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
-        out = batch.select(*CLICK_COLUMNS).withColumn("day", utc_day(F.col("timestamp")))
-        _overwrite_batch(out, out_path, label, sort_cols=("url_id", "timestamp"))
+        batch = batch.persist()
+        try:
+            out = first_copies(batch, "event_id", out_path, label).select(*CLICK_COLUMNS)
+            _overwrite_batch(out.withColumn("day", utc_day(F.col("timestamp"))), out_path, label,
+                             sort_cols=("url_id", "timestamp"))
+        finally:
+            batch.unpersist()
 
-    return _start(firsts, "stream_dedupe_clicks", checkpoint, handle, trigger)
+    return _start(clicks, "stream_dedupe_clicks", checkpoint, handle, trigger)
 
 
 def stream_visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, frontend: str,
                             out_path: str, checkpoint: str, trigger: dict | None = None):
     """Enrich arriving visits into click events, one per visit id across batches and restarts.
 
-    Repeated log lines are removed by keyed streaming state on visit_id (no
-    watermark, so late copies are still recognised); each batch of first
-    copies is then resolved and enriched against the static link catalog and
+    Repeated log lines are recognised by the clicks that are stored already
+    (see ``first_copies``); a line that led to no click leads to none again.
+    Visits are resolved and enriched against the static link catalog and
     address ranges, judging link status at each visit's own timestamp.  The
     catalog is the snapshot given at start; restart the query (same
     checkpoint) to move to a newer snapshot.
     """
-    firsts = visits.dropDuplicates(["visit_id"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
-        # The batch is read twice, for its addresses and for its clicks; the keyed state must run once.
         batch = batch.persist()
+        firsts = first_copies(batch, "visit_id", out_path, label).persist()
         try:
-            clicks = visits_to_clicks(batch, links, ip_ranges, frontend) \
-                .withColumn("day", utc_day(F.col("timestamp")))
+            clicks = visits_to_clicks(firsts, links, ip_ranges, frontend).withColumn("day", utc_day(F.col("timestamp")))
             _overwrite_batch(clicks.select(*CLICK_COLUMNS, "day"), out_path, label, sort_cols=("url_id", "timestamp"))
         finally:
+            firsts.unpersist()
             batch.unpersist()
 
-    return _start(firsts, "stream_visits_to_clicks", checkpoint, handle, trigger)
+    return _start(visits, "stream_visits_to_clicks", checkpoint, handle, trigger)
 
 
 def run_to_completion(query) -> None:
