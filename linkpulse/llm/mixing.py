@@ -19,6 +19,8 @@ from linkpulse.llm.tables import stored, text_of
 # Each leaf's documents are summed in this many slices of the seeded order;
 # only the slice where the budget runs out is ordered document by document.
 SLICES = 4096
+# Files of a table with a row per leaf: few, so that its size on disk tells how small it is.
+LEAF_FILES = 8
 
 
 def count_words(text_col: str = "text") -> F.Column:
@@ -98,7 +100,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: dict[str, F.Column
     budgets = leaf_budgets(leaves, names, weights, budget_share * total, epochs)
     plan = stored(spark, leaves.join(budgets, names).select(
         *names, F.floor(F.col("budget") / F.col("tokens")).cast("int").alias("passes"),
-        (F.col("budget") % F.col("tokens")).alias("rest")), "mixture-plan")
+        (F.col("budget") % F.col("tokens")).alias("rest")).coalesce(LEAF_FILES), "mixture-plan")
 
     def place(key: str) -> F.Column:
         """Place of a document in the order of its leaf's last pass."""
@@ -113,13 +115,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: dict[str, F.Column
     last_slice = stored(spark, placed.groupBy(*names, "rest", slice_of.alias("slice")).agg(F.sum("tokens").alias("sum"))
                         .withColumn("before", F.coalesce(F.sum("sum").over(so_far), F.lit(0)))
                         .filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("sum") >= F.col("rest")))
-                        .select(*names, "slice", "before"), "mixture-slices")
+                        .select(*names, "slice", "before").coalesce(LEAF_FILES), "mixture-slices")
     in_slice = Window.partitionBy(*names).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     ends = (placed.join(last_slice, names).filter(slice_of == F.col("slice"))
             .withColumn("start", F.col("before") + F.coalesce(F.sum("tokens").over(in_slice), F.lit(0)))
             .filter(F.col("start") < F.col("rest"))
             .groupBy(*names).agg(F.max(F.struct(*[c.alias(f"p{i}") for i, c in enumerate(order)])).alias("end")))
-    limits = stored(spark, plan.join(ends, names, "left").select(*names, "passes", "end"), "mixture-limits")
+    limits = stored(spark, plan.join(ends, names, "left").select(*names, "passes", "end").coalesce(LEAF_FILES), "mixture-limits")
     packed = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "copies"]).alias("row"),
                          F.col(id_col).alias("_id"), *keys).filter(text_of(f"row.{text_col}").rlike(r"\S"))
     drawn = packed.join(limits, names).withColumn("place", place("_id"))
