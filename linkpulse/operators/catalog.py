@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions import net, text, uri
-from linkpulse.functions.time import to_epoch, ts_lit
+from linkpulse.functions.time import minute_lower_bound, to_epoch, ts_lit
 
 ERR_DESTINATION_BLANK = "ERR-400002"
 ERR_INVALID_URL = "ERR-400003"
@@ -93,16 +93,20 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 # ---------------------------------------------------------------- destinations
 
 
-def screen_destinations(destinations: DataFrame, host_addresses: DataFrame | None = None) -> DataFrame:
-    """Accept only public http(s) URLs whose host resolves to public addresses only.
+BAD_URL, UNRESOLVED, NOT_PUBLIC = "bad_url", "unresolved", "not_public"
+
+
+def judge_destinations(destinations: DataFrame, host_addresses: DataFrame | None = None) -> DataFrame:
+    """Why a URL may not be a link's destination (``reason``, null if it may), and its host in lower case.
 
     ``destinations`` has a ``destination_url`` column (one row per distinct
     text is expected).  The URL must parse as an RFC 2396 URI with an http or
     https scheme (any case) and a host that is neither an IP literal nor
-    ``localhost``; the host must appear in ``host_addresses`` and none of its
-    addresses may be loopback, private, link-local, wildcard or multicast.
-    Without a host table the resolution check is skipped.
-    Columns: destination_url, host, accepted.
+    ``localhost``, else it is a 'bad_url'; the host must appear in
+    ``host_addresses`` ('unresolved'), and none of its addresses may be loopback,
+    private, link-local, wildcard or multicast ('not_public').
+    Without a host table the last two checks are skipped.
+    Columns: destination_url, host, reason.
     """
     parsed = uri.with_uri_host(destinations.select("destination_url"), "destination_url", "_parses", "_host",
                                "_scheme")
@@ -118,11 +122,45 @@ def screen_destinations(destinations: DataFrame, host_addresses: DataFrame | Non
         joined = parsed.join(resolved, "host", "left")
     literal = (F.col("host").rlike(net.IPV4_PATTERN) | F.col("host").startswith("[")
                | (F.col("host") == "localhost"))
-    accepted = (F.col("_parses") & F.col("_scheme").isin("http", "https")
-                & F.col("host").isNotNull() & ~text.is_blank(F.col("host")) & ~literal
-                & F.col("_bad_address").isNotNull() & ~F.col("_bad_address"))
-    return joined.select("destination_url", "host",
-                         F.coalesce(accepted, F.lit(False)).alias("accepted"))
+    sound = (F.col("_parses") & F.col("_scheme").isin("http", "https")
+             & F.col("host").isNotNull() & ~text.is_blank(F.col("host")) & ~literal)
+    reason = (F.when(~F.coalesce(sound, F.lit(False)), BAD_URL)
+              .when(F.col("_bad_address").isNull(), UNRESOLVED)
+              .when(F.col("_bad_address"), NOT_PUBLIC))
+    return joined.select("destination_url", "host", reason.alias("reason"))
+
+
+def screen_destinations(destinations: DataFrame, host_addresses: DataFrame | None = None) -> DataFrame:
+    """Accept only public http(s) URLs whose host resolves to public addresses only (see ``judge_destinations``).
+
+    Columns: destination_url, host, accepted.
+    """
+    return judge_destinations(destinations, host_addresses).select(
+        "destination_url", "host", F.col("reason").isNull().alias("accepted"))
+
+
+def rescreen_links(links: DataFrame, host_addresses: DataFrame, clicks: DataFrame, as_of) -> DataFrame:
+    """Active links whose destination no longer passes, with the reason and their clicks of the last seven days.
+
+    Each distinct destination is judged once; a missing one is a 'bad_url'.
+    Columns: url_id, user_id, short_url, host, reason, clicks_7d.
+    """
+    end = to_epoch(as_of)
+    active = links.filter(status_at(ts_lit(end)) == "ACTIVE").select(
+        F.col("id").alias("url_id"), "user_id", "short_url",
+        F.coalesce("destination_url", F.lit("")).alias("destination_url"))
+    failed = judge_destinations(active.select("destination_url").distinct(), host_addresses).filter("reason IS NOT NULL")
+    recent = (clicks.filter(F.col("timestamp") >= ts_lit(minute_lower_bound(end - 7 * 86400)))
+              .groupBy("url_id").agg(F.count(F.lit(1)).alias("clicks_7d")))
+    return active.join(failed, "destination_url").join(recent, "url_id", "left").select(
+        "url_id", "user_id", "short_url", "host", "reason", F.coalesce("clicks_7d", F.lit(0)).cast("long").alias("clicks_7d"))
+
+
+def disable_links(links: DataFrame, disabled: DataFrame) -> DataFrame:
+    """The next ``links`` snapshot, with the links of ``disabled`` (``url_id``) disabled and all others unchanged."""
+    named = disabled.select(F.col("url_id").alias("id"), F.lit(True).alias("_named")).distinct()
+    return links.join(named, "id", "left").withColumn(
+        "disabled", F.when(F.col("_named"), True).otherwise(F.col("disabled"))).select(*links.columns)
 
 
 # ---------------------------------------------------------------- link requests

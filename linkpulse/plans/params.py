@@ -25,3 +25,6 @@ PAGE_SIZE = 10
 CLOSED_DAYS = (dt.date(2025, 3, 1), dt.date(2025, 3, 29))
 # Raw click retention.
 RETENTION_DAYS = 30
+# Entries of the redirect service's cache, and the longest time that one is kept.
+CACHE_SIZE = 50_000
+CACHE_TTL_MS = 3_600_000

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.functions import uri
+from linkpulse.operators import audience
 from linkpulse.operators import visits as V
 from linkpulse.operators import quality as Q
 from linkpulse.operators.quality import drill_down_by_status as count_by_status
-from linkpulse.plans.params import AS_OF, FRONTEND_URL
+from linkpulse.plans.params import AS_OF, CACHE_SIZE, CACHE_TTL_MS, FRONTEND_URL
 from linkpulse.sources import wire
 from linkpulse.sources.tables import add_batch, new_run_dir, read_batches, read_path, read_table, utc_day
 
@@ -88,3 +89,27 @@ def latency_by_window(spark: SparkSession, data_dir: str, out_dir: str | None =
     sketches = Q.latency_sketches(read_table(spark, data_dir, "visits"))
     add_batch(spark, sketches.withColumn("day", utc_day(F.col("interval"))), table, "visits", sort_cols=("interval",))
     return Q.latency_by_window(read_batches(spark, table), AS_OF)
+
+
+def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different visitors behind the visits of each link and each owner, over the six dashboard windows."""
+    return audience.unique_visitors(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "links"), AS_OF,
+                                    FRONTEND_URL)
+
+
+def warm_link_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the links that a restarted redirect service should have in its cache, and write their entries.
+
+    ``<out>/entries`` holds one JSON object per link: the cache key, the time to
+    live and the value to store.
+    """
+    out = out_dir or new_run_dir(spark, "warm_link_cache")
+    audience.cache_entries(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "links"), AS_OF, CACHE_SIZE,
+                           CACHE_TTL_MS).write.parquet(f"{out}/ranked")
+    ranked = read_path(spark, f"{out}/ranked")
+    value = F.struct(F.col("url_id").alias("urlId"), F.col("user_id").alias("userId"), F.col("short_url").alias("shortUrl"),
+                     F.lit("ACTIVE").alias("status"), F.col("destination_url").alias("destinationUrl"),
+                     F.unix_millis("expiry_date").alias("expiryDate"), F.col("is_protected").alias("protected"))
+    ranked.select(F.concat(F.lit("urls:"), "short_url").alias("key"), F.col("ttl_ms").alias("ttlMs"),
+                  value.alias("value")).write.json(f"{out}/entries", ignoreNullFields=False)
+    return ranked
