@@ -22,6 +22,9 @@ from linkpulse.llm.words import find_words, text_pieces, word_counts, word_prefi
 FEATURES = 1 << 18
 PREFIX_BYTES = 5
 LEAST_Z = 5.0
+# Weight decays to choose from, strongest first, and the parts of the training texts that they are compared on.
+DECAYS = (3e-3, 1e-3, 3e-4, 1e-4)
+FOLDS = 3
 
 
 def _features(column: pa.Array) -> Iterator[np.ndarray]:
@@ -61,8 +64,8 @@ def telling_features(features: list[np.ndarray], positive: np.ndarray, most: int
     return order[z[order] >= LEAST_Z]
 
 
-def fit_non_negative_pu(features: list[np.ndarray], positive: np.ndarray, prior: float, most_features: int = 1000,
-                        rounds: int = 400, rate: float = 0.05, decay: float = 3e-4) -> tuple[np.ndarray, float]:
+def fit_non_negative_pu(features: list[np.ndarray], positive: np.ndarray, prior: float, decay: float,
+                        most_features: int = 1000, rounds: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier with the non-negative PU risk.
 
     ``positive`` marks confirmed examples; all others are unlabelled.
@@ -96,6 +99,34 @@ def fit_non_negative_pu(features: list[np.ndarray], positive: np.ndarray, prior:
     return everywhere, float(bias)
 
 
+def non_negative_risk(raw: np.ndarray, positive: np.ndarray, prior: float) -> float:
+    """Logistic risk of raw scores, estimated from confirmed examples and unlabelled texts."""
+    def mean(losses: np.ndarray) -> float:
+        return float(losses.mean()) if len(losses) else 0.0
+
+    rest = mean(np.logaddexp(0, raw[~positive])) - prior * mean(np.logaddexp(0, raw[positive]))
+    return prior * mean(np.logaddexp(0, -raw[positive])) + max(0.0, rest)
+
+
+def choose_decay(features: list[np.ndarray], positive: np.ndarray, prior: float, most_features: int = 1000) -> float:
+    """The weight decay with the lowest risk on texts that were left out of the fit, the strongest one on a tie.
+
+    Texts are dealt into parts by their features, so equal texts share a part
+    and the choice does not depend on the order of the rows.
+    """
+    part = np.array([int(f.sum(dtype=np.int64)) % FOLDS for f in features])
+    risks = dict.fromkeys(DECAYS, 0.0)
+    for left_out in range(FOLDS):
+        inside, tested = np.flatnonzero(part != left_out), np.flatnonzero(part == left_out)
+        if not len(tested) or not positive[inside].any():
+            continue
+        for decay in DECAYS:
+            weights, bias = fit_non_negative_pu([features[i] for i in inside], positive[inside], prior, decay, most_features)
+            raw = np.array([weights[features[i]].sum(dtype=np.float64) for i in tested]) + bias
+            risks[decay] += non_negative_risk(raw, positive[tested], prior) * len(tested)
+    return min(DECAYS, key=risks.get)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           most_positives: int = 3000, most_unlabelled: int = 9000,
           prior: float | None = None, most_features: int = 1000) -> tuple[np.ndarray, float]:
@@ -106,7 +137,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     toxic texts; by default the share among the labelled rows.  At most
     ``most_positives`` and ``most_unlabelled`` texts are used, picked by a hash
     of their id, and at most ``most_features`` words and word beginnings, those
-    that tell toxic texts best; so the fit has the same size for any corpus.  Without any
+    that tell toxic texts best; so the fit has the same size for any corpus.  The weight
+    decay is chosen by cross-validation among the same texts.  Without any
     confirmed example every text scores 0.
     """
     known = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(F.max("toxic").alias("_toxic"))
@@ -124,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not positive.any():
         return np.zeros(FEATURES, np.float32), -np.inf
     lists = [part.values.to_numpy() for part in rows.column("features")]
-    return fit_non_negative_pu(lists, positive, prior, most_features)
+    return fit_non_negative_pu(lists, positive, prior, choose_decay(lists, positive, prior, most_features), most_features)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id",

@@ -296,3 +296,18 @@ def test_scores_of_held_out_documents_are_accurate(spark, sf_mid):
     rows = jobs.score_toxicity(spark, sf_mid).join(labels, "doc_id").filter("held_out and toxic is not null").collect()
     score, toxic = np.array([r["score"] for r in rows]), np.array([r["toxic"] == 1 for r in rows])
     assert (score[toxic][:, None] > score[~toxic]).mean() > 0.8
+
+
+def test_weight_decay_is_chosen_on_left_out_texts():
+    # Features 1 to 5 mark toxic texts in this made-up sample; all others are chance.
+    rng = np.random.default_rng(3)
+    positive = np.arange(600) % 6 == 0
+    texts = [np.unique(np.append(rng.integers(10, 5000, 60), rng.integers(1, 6, 2 * p))).astype(np.int32) for p in positive]
+    chosen = toxicity.choose_decay(texts, positive, 0.17)
+    order = rng.permutation(600)
+    assert chosen in toxicity.DECAYS
+    assert chosen == toxicity.choose_decay([texts[i] for i in order], positive[order], 0.17)
+    assert toxicity.non_negative_risk(np.where(positive, 5.0, -5.0), positive, 0.17) < toxicity.non_negative_risk(
+        np.zeros(600), positive, 0.17)
+    # Nothing to compare: a single text lies in one part only.
+    assert toxicity.choose_decay(texts[:1], positive[:1], 0.17) == toxicity.DECAYS[0]
