@@ -47,3 +47,35 @@ def test_very_long_runs_are_packed_whole(spark):
     for doc, text in enumerate(texts):
         ids = [i for key in sorted(parts) if key[0] == doc for i in parts[key]]
         assert ids.pop() == packing.END_OF_TEXT and encoding.decode(ids) == text
+
+
+def test_page_text_does_not_depend_on_the_number_of_tasks(spark):
+    # Made-up pages without a declared article; every section has a notice of its own.
+    pages = spark.createDataFrame([
+        (i, f"http://h{i % 3}.example/s{i // 30}/{i:04d}",
+         f"<div>Notice of {i // 30}</div><div>Story {i} about {i * 7919 % 1009} things</div><div>Footer {i % 3}</div>")
+        for i in range(300)], "page_id long, url string, html string")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = []
+        for number in (1, 7, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", number)
+            found.append({row["page_id"]: row["text"] for row in page_text.extract_main_text(pages).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    assert found[0] == found[1] == found[2]
+    assert page_text.extract_main_text(pages.limit(0)).isEmpty()
+    assert found[0] == {i: f"Story {i} about {i * 7919 % 1009} things" for i in range(300)}
+
+
+def test_forms_adverts_and_search_results():
+    # Made-up pages: a frame that is a form, a real form, search results, an advert inside a sentence.
+    def text(html):
+        return page_text.main_text(page_text.page_lines(html), None)
+
+    assert text("<form><nav>Menu</nav><h1>Title</h1><p>Story.</p><button>Go</button></form>") == "Title\n\nStory."
+    assert text("<h1>Title</h1><p>Story.</p><form><p>Your mail</p></form>") == "Title\n\nStory."
+    assert text("<div id='search-results'><p>Found.</p></div><div class='search'>Find</div>") == "Found."
+    assert text("<p>One <span class='ad'>buy <span>now</span> here</span><span>two</span>.</p><p>Three</p>") == \
+        "One two.\n\nThree"
+    assert text("<p>One <span class='ad'>buy</p><p>Two</p>") == "One\n\nTwo"
