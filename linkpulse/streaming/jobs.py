@@ -21,6 +21,7 @@ in its own minute however late it arrives.
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,14 @@ from linkpulse.sources.wire import accepted_clicks, decode_click_messages, quara
 
 def file_stream(spark: SparkSession, folder: str, schema, name_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over Parquet files arriving in ``folder`` (declared schema, no inference)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """A streaming DataFrame over Parquet data arriving in ``folder`` (declared schema, no inference).
+
+    What matches ``name_glob`` may be a file or a folder of files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, name_glob))
 
 
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str = "url.click.event") -> DataFrame:
