@@ -18,6 +18,7 @@ TIMES = [dt.datetime(2025, 3, 28, 10, tzinfo=UTC), dt.datetime(2025, 3, 29, 10,
 # What each job returns for these clicks: the sum of an expression over its rows.
 JOBS = [
     ("compact_rollup", "clicks", 3),
+    ("ingest_click_stream", "1", 3),
 ]
 
 
