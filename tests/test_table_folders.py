@@ -19,6 +19,7 @@ TIMES = [dt.datetime(2025, 3, 28, 10, tzinfo=UTC), dt.datetime(2025, 3, 29, 10,
 JOBS = [
     ("compact_rollup", "clicks", 3),
     ("ingest_click_stream", "1", 3),
+    ("owner_series_updates", "new_clicks", 3),
 ]
 
 
