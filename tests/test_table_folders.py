@@ -20,6 +20,8 @@ JOBS = [
     ("compact_rollup", "clicks", 3),
     ("ingest_click_stream", "1", 3),
     ("owner_series_updates", "new_clicks", 3),
+    # No differences, so nothing to sum.
+    ("reconcile_rollup", "1", None),
 ]
 
 
