@@ -22,6 +22,7 @@ JOBS = [
     ("owner_series_updates", "new_clicks", 3),
     # No differences, so nothing to sum.
     ("reconcile_rollup", "1", None),
+    ("repair_rollup", "clicks", 3),
 ]
 
 
