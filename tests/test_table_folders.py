@@ -23,6 +23,7 @@ JOBS = [
     # No differences, so nothing to sum.
     ("reconcile_rollup", "1", None),
     ("repair_rollup", "clicks", 3),
+    ("stream_click_lateness", "messages", 3),
 ]
 
 
