@@ -24,6 +24,7 @@ JOBS = [
     ("reconcile_rollup", "1", None),
     ("repair_rollup", "clicks", 3),
     ("stream_click_lateness", "messages", 3),
+    ("stream_dedupe_clicks", "1", 3),
 ]
 
 
