@@ -25,6 +25,7 @@ JOBS = [
     ("repair_rollup", "clicks", 3),
     ("stream_click_lateness", "messages", 3),
     ("stream_dedupe_clicks", "1", 3),
+    ("stream_minute_rollup", "clicks", 3),
 ]
 
 
