@@ -26,6 +26,7 @@ JOBS = [
     ("stream_click_lateness", "messages", 3),
     ("stream_dedupe_clicks", "1", 3),
     ("stream_minute_rollup", "clicks", 3),
+    ("stream_owner_timeseries", "clicks", 1),
 ]
 
 
