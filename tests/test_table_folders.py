@@ -27,6 +27,7 @@ JOBS = [
     ("stream_dedupe_clicks", "1", 3),
     ("stream_minute_rollup", "clicks", 3),
     ("stream_owner_timeseries", "clicks", 1),
+    ("stream_visits_to_clicks", "1", 3),
 ]
 
 
