@@ -38,16 +38,19 @@ def number_links(spark: SparkSession, accepted: DataFrame, sequence: str, above:
 
     ``codes`` (``short_url``) must not be made again.  A request whose id would
     give such a code, a reserved one or none gets an id of the next reservation.
+    The codes are looked through for the made ones, of which few are taken, so
+    that the whole list is never sent to every import.
     """
     done, waiting = [], accepted.select("request_id", "custom_short_url")
-    taken = codes.withColumn("_taken", F.lit(True))
     while count := waiting.count():
         first = reserve_ids(spark, sequence, count, above)
-        made = (C.number_rows(waiting, ["request_id"], first - 1, column="url_id")
-                .withColumn("_mixed", F.col("url_id").bitwiseXOR(F.lit(int(secret))))
-                .withColumn("short_url", text.base62("_mixed")).join(taken, "short_url", "left"))
+        made = stored_copy(C.number_rows(waiting, ["request_id"], first - 1, column="url_id")
+                           .withColumn("_mixed", F.col("url_id").bitwiseXOR(F.lit(int(secret))))
+                           .withColumn("short_url", text.base62("_mixed")), "numbered_links")
+        taken = stored_copy(codes.join(made.select("short_url"), "short_url", "left_semi"), "taken_codes")
         unusable = F.col("_taken").isNotNull() | (F.col("short_url") == "") | text.is_reserved_code(F.col("short_url"))
-        made = stored_copy(made.withColumn("_again", unusable), "numbered_links")
+        made = (made.join(taken.withColumn("_taken", F.lit(True)), "short_url", "left")
+                .withColumn("_again", unusable))
         done.append(made.filter(~F.col("_again")))
         waiting = made.filter("_again").select("request_id", "custom_short_url")
     custom = F.col("custom_short_url")

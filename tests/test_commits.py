@@ -1,6 +1,7 @@
 """Changes to stored tables: overlapping jobs, crashes, clean-up and the id sequence."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
@@ -124,3 +125,11 @@ def test_reserved_ids_never_overlap_or_return(spark, store):
     assert sorted(firsts) == [101 + 10 * i for i in range(24)]
     assert commits.reserve_ids(spark, f"{store}/ids", 1, above=5) == 341
     assert commits.reserve_ids(spark, f"{store}/ids", 1, above=9000) == 9001
+
+
+def test_of_writers_at_the_same_moment_one_succeeds(spark, store):
+    with ThreadPoolExecutor(8) as threads:
+        for number in range(60):
+            path = f"{store}/numbers/{number}.json"
+            won = list(threads.map(lambda writer: commits.publish(spark, path, {"writer": writer}), range(8)))
+            assert won.count(True) == 1 and json.loads(commits.read_text_file(spark, path)) == {"writer": won.index(True)}

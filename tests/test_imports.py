@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from linkpulse.operators import catalog as C
+from linkpulse.plans import import_jobs
 from linkpulse.plans.import_jobs import import_link_batches, number_links
 from linkpulse.plans.params import CODE_SECRET
 from linkpulse.sources.tables import read_table
@@ -54,3 +55,25 @@ def test_ids_with_taken_codes_are_passed_over(spark):
     rows = number_links(spark, requests, f"{tempfile.mkdtemp(prefix='ids-')}/ids", 100, codes, 0).collect()
     assert len({row["url_id"] for row in rows}) == 20 and min(row["url_id"] for row in rows) == 115
     assert all(row["short_url"] == base62(row["url_id"]) for row in rows)
+
+
+def test_known_codes_are_not_sent_to_every_import(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='known-')}/codes"
+    spark.range(5000).selectExpr("concat('c-', id) AS short_url").write.parquet(path)
+    plans, store_copy = [], import_jobs.stored_copy
+    monkeypatch.setattr(import_jobs, "stored_copy", lambda df, job: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), store_copy(df, job))[1])
+    requests = spark.createDataFrame([(i, None) for i in range(20)], "request_id long, custom_short_url string")
+    assert number_links(spark, requests, f"{tempfile.mkdtemp(prefix='ids-')}/ids", 100, spark.read.parquet(path), 0).count() == 20
+    reads = 0
+    for plan in plans:
+        sent = None  # depth of the broadcast that a line belongs to
+        for line in plan.splitlines():
+            depth = len(line) - len(line.lstrip(" :+-"))
+            sent = None if sent is not None and depth <= sent else sent
+            if sent is None and "BroadcastExchange" in line:
+                sent = depth
+            if "FileScan" in line and "/known-" in line:
+                reads += 1
+                assert sent is None
+    assert reads
