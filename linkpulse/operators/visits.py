@@ -239,14 +239,16 @@ def agent_labels(agents: DataFrame, rules: DataFrame) -> DataFrame:
             .groupBy("agent").agg(*first.values()))
 
 
-def classify_by_rules(df: DataFrame, rules: DataFrame, agent_col: str = "user_agent") -> DataFrame:
+def classify_by_rules(df: DataFrame, rules: DataFrame, agent_col: str = "user_agent",
+                      log: DataFrame | None = None) -> DataFrame:
     """Add browser and device_type for a user-agent column by a rule table of any length.
 
     For each target the smallest rule_id whose text occurs in the agent gives
     the label; without one the browser is 'Other' and the device 'Desktop',
     without an agent both are 'Unknown'.  Every distinct agent is judged once.
+    ``log`` is a table that holds all agents of ``df`` and is cheaper to read.
     """
-    agents = df.select(F.col(agent_col).alias("agent")).filter(F.col("agent").isNotNull()).distinct()
+    agents = (df if log is None else log).select(F.col(agent_col).alias("agent")).filter(F.col("agent").isNotNull()).distinct()
     labels = agent_labels(agents, rules).select("agent", F.struct("browser", "device_type").alias("_labels"))
     unknown = F.col(agent_col).isNull()
     return df.join(labels, F.col(agent_col) == F.col("agent"), "left").withColumns({
@@ -254,14 +256,16 @@ def classify_by_rules(df: DataFrame, rules: DataFrame, agent_col: str = "user_ag
         for target, other in (("browser", "Other"), ("device_type", "Desktop"))}).drop("agent", "_labels")
 
 
-def enrich(visits: DataFrame, countries: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+def enrich(visits: DataFrame, countries: DataFrame, rules: DataFrame | None = None,
+           log: DataFrame | None = None) -> DataFrame:
     """Add country_code, device_type, browser and referrer to visits.
 
     ``countries`` is ``address_countries`` of the visits' ``client_ip``.  The
     country is the edge header when usable, else the address lookup, else ''.
-    Agents are classified by ``rules`` if given, else by the built-in ones.
+    Agents are classified by ``rules`` if given, else by the built-in ones;
+    ``log`` is the redirect log that the visits come from.
     """
-    classified = classify_agents(visits) if rules is None else classify_by_rules(visits, rules)
+    classified = classify_agents(visits) if rules is None else classify_by_rules(visits, rules, log=log)
     prepared = uri.with_referrer_host(classified.withColumn("client_ip", client_ip()), "referer", "referrer")
     country = F.when(usable_edge_country(), F.col("edge_country")).otherwise(F.col("lookup_country"))
     return prepared.join(countries, "client_ip", "left").withColumn("country_code", F.coalesce(country, F.lit("")))
@@ -286,8 +290,8 @@ def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
     """
     reached = resolve_visits(distinct_visits(visits), links, frontend) \
         .filter(F.col("outcome").isin("PASSWORD", "REDIRECT"))
-    # Distinct addresses come from the log itself, so that the text rules run once.
-    return enrich(reached, visit_countries(visits, ip_ranges), rules).select(
+    # Distinct addresses and agents come from the log itself, so that the text rules run once.
+    return enrich(reached, visit_countries(visits, ip_ranges), rules, visits).select(
         F.col("visit_id").alias("event_id"),
         "url_id",
         F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
@@ -309,7 +313,7 @@ def rederive_clicks(clicks: DataFrame, visits: DataFrame, ip_ranges: DataFrame,
     A click belongs to the visit whose id is its event_id, whatever that visit
     led to; clicks without a visit stay as stored.  One row per input row.
     """
-    fresh = enrich(distinct_visits(visits), visit_countries(visits, ip_ranges), rules).select(
+    fresh = enrich(distinct_visits(visits), visit_countries(visits, ip_ranges), rules, visits).select(
         F.col("visit_id").alias("event_id"), F.struct(*DERIVED_COLUMNS).alias("_new"))
     found = F.col("_new").isNotNull()
     changed = found & ~F.struct(*DERIVED_COLUMNS).eqNullSafe(F.col("_new"))

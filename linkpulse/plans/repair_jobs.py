@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import ts_lit
+from linkpulse.functions.time import minute_of, ts_lit
 from linkpulse.operators import visits as V
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.plans.params import FRONTEND_URL
@@ -36,8 +36,15 @@ CLICK_ORDER = ("url_id", "timestamp")
 ROLLUP_ORDER = ("url_id", "minute")
 
 
+# Tasks that share the rollup of one day.
+DAY_PARTS = 8
+
+
 def _daily_rollup(clicks: DataFrame) -> DataFrame:
-    return minute_rollup(clicks).withColumn("day", utc_day(F.col("minute")))
+    """Minute rollup that lies by day: one shuffle serves the counting and the writing."""
+    part = F.pmod(F.xxhash64("url_id", minute_of(F.col("timestamp"))), F.lit(DAY_PARTS))
+    placed = clicks.withColumns({"day": utc_day(F.col("timestamp")), "_part": part}).repartition("day", "_part")
+    return minute_rollup(placed, extra_keys=("day", "_part")).drop("_part")
 
 
 def store_all_clicks(spark: SparkSession, data_dir: str, store: str) -> None:
@@ -46,7 +53,7 @@ def store_all_clicks(spark: SparkSession, data_dir: str, store: str) -> None:
     clicks = clicks.withColumn("day", utc_day(F.col("timestamp")))
     replace_batches(spark, clicks, f"{store}/clicks", [], sort_cols=CLICK_ORDER)
     replace_batches(spark, _daily_rollup(read_batches(spark, f"{store}/clicks")), f"{store}/rollup", [],
-                    sort_cols=ROLLUP_ORDER)
+                    sort_cols=ROLLUP_ORDER, rebalance=False)
 
 
 def backfill_clicks(spark: SparkSession, store: str, visits: DataFrame, ip_ranges: DataFrame, rules: DataFrame,
@@ -86,8 +93,10 @@ def _backfill(spark: SparkSession, store: str, visits: DataFrame, ip_ranges: Dat
         names = {str(day) for day in changed}
         rebuilt = derived.filter(F.col("day").isin(changed)).drop("changed")
         commit_staged(spark, store, [
-            stage_batch(rebuilt, clicks, [key for key in batches if key[0] in names], sort_cols=CLICK_ORDER),
-            stage_batch(_daily_rollup(rebuilt), rollup, [key for key in totals if key[0] in names], sort_cols=ROLLUP_ORDER)])
+            stage_batch(rebuilt, clicks, [key for key in batches if key[0] in names], sort_cols=CLICK_ORDER,
+                        rebalance=False),
+            stage_batch(_daily_rollup(rebuilt), rollup, [key for key in totals if key[0] in names], sort_cols=ROLLUP_ORDER,
+                        rebalance=False)])
     return derived.select(*CLICK_COLUMNS, "changed")
 
 
@@ -101,8 +110,9 @@ def restore_lost_clicks(spark: SparkSession, store: str, visits: DataFrame, link
     stored = read_batches(spark, clicks).select(F.col("event_id").alias("visit_id"))
     lost = V.visits_to_clicks(visits.join(stored, "visit_id", "left_anti"), links, ip_ranges, frontend, rules)
     lost = _staged(spark, lost.withColumn("day", utc_day(F.col("timestamp"))), "restore_lost_clicks")
-    commit_staged(spark, store, [stage_batch(lost, clicks, sort_cols=CLICK_ORDER),
-                                 stage_batch(_daily_rollup(lost), f"{store}/rollup", sort_cols=ROLLUP_ORDER)])
+    commit_staged(spark, store, [stage_batch(lost, clicks, sort_cols=CLICK_ORDER, rebalance=False),
+                                 stage_batch(_daily_rollup(lost), f"{store}/rollup", sort_cols=ROLLUP_ORDER,
+                                             rebalance=False)])
     return lost.select(*CLICK_COLUMNS)
 
 
