@@ -123,6 +123,16 @@ def bucket_spine(keys: DataFrame, as_of, periods=PERIOD_NAMES) -> DataFrame:
             .drop("_p", "_b"))
 
 
+def period_spans(keys: DataFrame, as_of, periods=PERIOD_NAMES) -> DataFrame:
+    """Every (key row, period) with ``_span``: first and last bucket and step of the period, in seconds."""
+    return (keys.withColumn("_p", F.explode(F.array(*[
+        F.struct(F.lit(p.name).alias("period"), F.struct(*[
+            F.lit(int(value)).cast("long").alias(name)
+            for name, value in (("first", first), ("last", last), ("step", p.step_s))]).alias("span"))
+        for p, _, first, last in _period_specs(periods, to_epoch(as_of))])))
+        .select(*keys.columns, F.col("_p.period").alias("period"), F.col("_p.span").alias("_span")))
+
+
 def bucket_labels(periods=PERIOD_NAMES) -> Column:
     """A column expression mapping ``period`` to its bucket label."""
     expr = None

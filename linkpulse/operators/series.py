@@ -6,12 +6,11 @@ Plan shape (per owner):
    aggregate by (url_id, period, bucket).  A hot link collapses map-side to at
    most a few hundred rows before any shuffle.
 2. join those small per-link aggregates to the owner's live links.
-3. union with a zero spine (every owner x period x bucket, generated per owner
-   row, no join) and aggregate once by (user_id, period, bucket); that one
-   aggregation both sums an owner's links and fills the gaps.
+3. sum an owner's links by (user_id, period, bucket), gather the counted buckets
+   of each series, and generate the missing ones beside them.
 
-The zero-fill is a union + aggregate rather than a left join, so the spine
-and the counts meet in a single shuffle.
+The gaps, which are most of the result, are neither shuffled nor aggregated, so
+memory and shuffle follow the clicks and owners, not the buckets.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.time import PERIOD_NAMES, floor_to, minute_of
-from linkpulse.operators.periods import assign_periods, bucket_spine
+from linkpulse.operators.periods import assign_periods, bucket_spine, period_spans
 
 REFRESH_S = 300
 
@@ -51,24 +50,22 @@ def zero_fill(counts: DataFrame, keys: DataFrame, key_cols, as_of, periods=PERIO
     """Give every key row a full bucket series, 0 where ``counts`` has none.
 
     Buckets outside the period's spine (clicks dated after ``as_of``) are
-    dropped; duplicate buckets are summed.
+    dropped; duplicate buckets are summed.  Only counted buckets are shuffled
+    and held in memory; the gaps of one series at a time are made at the end.
     """
     key_cols = list(key_cols)
-    spine = bucket_spine(keys.select(*key_cols), as_of, periods).withColumn("clicks", F.lit(0).cast("long"))
-    count_cols = [*key_cols, "period", "bucket", "clicks"]
-    if with_latency:
-        spine = spine.withColumn("latency_sum_ms", F.lit(None).cast("long"))
-        count_cols.append("latency_sum_ms")
-    spine = spine.withColumn("_spine", F.lit(True))
-    marked = counts.select(*count_cols).withColumn("_spine", F.lit(False))
-    aggs = [F.sum("clicks").cast("long").alias("clicks"), F.max("_spine").alias("_in_spine")]
-    if with_latency:
-        aggs.append(F.sum("latency_sum_ms").cast("long").alias("latency_sum_ms"))
-    merged = (spine.unionByName(marked)
-              .groupBy(*key_cols, "period", "bucket").agg(*aggs)
-              .filter(F.col("_in_spine"))
-              .drop("_in_spine"))
-    return merged
+    values = ["clicks", "latency_sum_ms"] if with_latency else ["clicks"]
+    counted = counts.groupBy(*key_cols, "period", "bucket").agg(*[F.sum(c).cast("long").alias(c) for c in values])
+    counted = counted.select(*key_cols, "period", F.struct(F.unix_seconds("bucket").alias("at"), *values).alias("_counted"))
+    series = (period_spans(keys.select(*key_cols), as_of, periods).unionByName(counted, allowMissingColumns=True)
+              .groupBy(*key_cols, "period").agg(F.max("_span").alias("_span"), F.collect_list("_counted").alias("_counted"))
+              .filter(F.col("_span").isNotNull()))
+    first, last, step = (F.col(f"_span.{name}") for name in ("first", "last", "step"))
+    inside = F.filter("_counted", lambda c: c["at"].between(first, last) & ((c["at"] - first) % step == 0))
+    gaps = F.transform(F.array_except(F.sequence(first, last, step), F.col("_counted.at")), lambda at: F.struct(
+        at.alias("at"), F.lit(0).cast("long").alias("clicks"), *[F.lit(None).cast("long").alias(c) for c in values[1:]]))
+    return (series.select(*key_cols, "period", F.explode(F.concat(inside, gaps)).alias("_b"))
+            .select(*key_cols, "period", F.timestamp_seconds("_b.at").alias("bucket"), *[f"_b.{c}" for c in values]))
 
 
 def owner_timeseries(clicks: DataFrame, links: DataFrame, users: DataFrame, as_of,

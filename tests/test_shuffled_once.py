@@ -3,6 +3,7 @@
 import datetime as dt
 
 from linkpulse.operators import visits as V
+from linkpulse.operators.series import zero_fill
 from linkpulse.sources import schemas
 
 AT = dt.datetime(2025, 3, 30, 23, 30, tzinfo=dt.timezone.utc)
@@ -16,6 +17,19 @@ def table(spark, name, *rows):
     return spark.createDataFrame(list(rows), schemas.TABLES[name])
 
 
+def test_gaps_are_made_after_the_last_shuffle(spark):
+    late = AT + dt.timedelta(days=1)
+    counts = spark.createDataFrame([(1, "1h", AT, 2, 10), (1, "1h", AT, 3, 20), (1, "1h", late, 7, 70)],
+                                   "user_id long, period string, bucket timestamp, clicks long, latency_sum_ms long")
+    users = spark.createDataFrame([(1,), (2,), (2,)], "user_id long")
+    filled = zero_fill(counts, users, ["user_id"], AT + dt.timedelta(minutes=10), ["1h"], with_latency=True)
+    rows = [tuple(row) for row in filled.collect()]
+    assert [(row[0], *row[3:]) for row in rows if row[3]] == [(1, 5, 30)]
+    assert len(rows) == len(set(rows)) == 2 * len([row for row in rows if row[0] == 1]) > 100
+    steps = plan(filled)
+    assert steps.index("Generate") < steps.index("Exchange")
+
+
 def visit(name):
     return name, AT, "c", "Firefox", None, "DE", None, None, None, None, None, "192.0.2.1", 5
 
