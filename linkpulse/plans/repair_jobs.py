@@ -108,7 +108,10 @@ def restore_lost_clicks(spark: SparkSession, store: str, visits: DataFrame, link
     """
     clicks = f"{store}/clicks"
     stored = read_batches(spark, clicks).select(F.col("event_id").alias("visit_id"))
-    lost = V.visits_to_clicks(visits.join(stored, "visit_id", "left_anti"), links, ip_ranges, frontend, rules)
+    # Few visits have no click; they are written once, as several steps read them.
+    path = f"{new_run_dir(spark, 'restore_lost_clicks')}/visits"
+    visits.join(stored, "visit_id", "left_anti").write.parquet(path)
+    lost = V.visits_to_clicks(spark.read.schema(visits.schema).parquet(path), links, ip_ranges, frontend, rules)
     lost = _staged(spark, lost.withColumn("day", utc_day(F.col("timestamp"))), "restore_lost_clicks")
     commit_staged(spark, store, [stage_batch(lost, clicks, sort_cols=CLICK_ORDER, rebalance=False),
                                  stage_batch(_daily_rollup(lost), f"{store}/rollup", sort_cols=ROLLUP_ORDER,

@@ -1,10 +1,15 @@
 """Large tables are shuffled once for each purpose, and made-up rows not at all."""
 
 import datetime as dt
+import tempfile
+
+from pyspark.sql import functions as F
 
 from linkpulse.operators import visits as V
 from linkpulse.operators.series import zero_fill
+from linkpulse.plans import repair_jobs
 from linkpulse.sources import schemas
+from linkpulse.sources.tables import replace_batches, utc_day
 
 AT = dt.datetime(2025, 3, 30, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -51,3 +56,13 @@ def test_visits_are_deduplicated_once(spark):
     derived = V.rederive_clicks(click(spark), visits, ranges, rules)
     assert [(row["browser"], row["changed"]) for row in derived.collect()] == [("Firefox", True)]
     assert plan(derived).count("Exchange hashpartitioning(visit_id") == 1
+
+
+def test_lost_visits_are_searched_once(spark, monkeypatch):
+    store, plans, derive = tempfile.mkdtemp(prefix="lost-"), [], V.visits_to_clicks
+    clicks = click(spark).withColumn("day", utc_day(F.col("timestamp")))
+    replace_batches(spark, clicks, f"{store}/clicks", [])
+    monkeypatch.setattr(V, "visits_to_clicks", lambda visits, *rest: (plans.append(plan(visits)), derive(visits, *rest))[1])
+    lost = repair_jobs.restore_lost_clicks(spark, store, *inputs(spark), "https://app.example")
+    assert [row["event_id"] for row in lost.collect()] == ["e2"]
+    assert len(plans) == 1 and "Join" not in plans[0]
