@@ -207,8 +207,8 @@ def _pieces(text: F.Column, length: int) -> F.Column:
     """The distinct substrings of a given length."""
     if length == 0:
         return F.array(F.lit(""))
-    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - (length - 1)))
-    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.substr(text, at, F.lit(length))))
+    # One pass over the text; cutting out each piece by its position would count characters from the start every time.
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1)))
 
 
 def agent_labels(agents: DataFrame, rules: DataFrame) -> DataFrame:
@@ -260,20 +260,21 @@ def enrich(visits: DataFrame, countries: DataFrame, rules: DataFrame | None = No
            log: DataFrame | None = None) -> DataFrame:
     """Add country_code, device_type, browser and referrer to visits.
 
-    ``countries`` is ``address_countries`` of the visits' ``client_ip``.  The
-    country is the edge header when usable, else the address lookup, else ''.
+    ``countries`` is ``visit_countries`` of the visits.  The country is the
+    edge header when usable, else the address lookup, else ''.  Headers are
+    reduced to what is kept of them before the joins shuffle the visits.
     Agents are classified by ``rules`` if given, else by the built-in ones;
     ``log`` is the redirect log that the visits come from.
     """
-    classified = classify_agents(visits) if rules is None else classify_by_rules(visits, rules, log=log)
-    prepared = uri.with_referrer_host(classified.withColumn("client_ip", client_ip()), "referer", "referrer")
+    prepared = uri.with_referrer_host(visits.withColumn("client_ip", client_ip()), "referer", "referrer")
+    classified = classify_agents(prepared) if rules is None else classify_by_rules(prepared, rules, log=log)
     country = F.when(usable_edge_country(), F.col("edge_country")).otherwise(F.col("lookup_country"))
-    return prepared.join(countries, "client_ip", "left").withColumn("country_code", F.coalesce(country, F.lit("")))
+    return classified.join(countries, "client_ip", "left").withColumn("country_code", F.coalesce(country, F.lit("")))
 
 
 def visit_countries(visits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """Country of every distinct client address in a redirect log: client_ip, lookup_country."""
-    return address_countries(visits.select(client_ip().alias("client_ip")), ip_ranges)
+    """Country of every distinct client address that came without a usable edge country: client_ip, lookup_country."""
+    return address_countries(visits.filter(~usable_edge_country()).select(client_ip().alias("client_ip")), ip_ranges)
 
 
 def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame, frontend: str,
@@ -313,8 +314,10 @@ def rederive_clicks(clicks: DataFrame, visits: DataFrame, ip_ranges: DataFrame,
     A click belongs to the visit whose id is its event_id, whatever that visit
     led to; clicks without a visit stay as stored.  One row per input row.
     """
-    fresh = enrich(distinct_visits(visits), visit_countries(visits, ip_ranges), rules, visits).select(
-        F.col("visit_id").alias("event_id"), F.struct(*DERIVED_COLUMNS).alias("_new"))
+    enriched = enrich(visits, visit_countries(visits, ip_ranges), rules, visits).select(
+        "visit_id", F.struct(*DERIVED_COLUMNS).alias("_new"))
+    # Repeated log lines go last: the shuffle that finds them also serves the join with the clicks.
+    fresh = distinct_visits(enriched).withColumnRenamed("visit_id", "event_id")
     found = F.col("_new").isNotNull()
     changed = found & ~F.struct(*DERIVED_COLUMNS).eqNullSafe(F.col("_new"))
     return clicks.join(fresh, "event_id", "left").withColumn("changed", changed).withColumns({

@@ -17,16 +17,18 @@ from linkpulse.functions.time import minute_of, ts_lit
 from linkpulse.operators import visits as V
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.plans.params import FRONTEND_URL
-from linkpulse.sources.commits import read_state
+from linkpulse.sources.commits import Change, read_state
 from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import (
     commit_staged,
+    discard_staged,
     from_current,
     new_run_dir,
     read_batches,
     read_table,
     replace_batches,
     stage_batch,
+    stage_split,
     stored_batches,
     utc_day,
     write_by_day,
@@ -85,19 +87,20 @@ def _backfill(spark: SparkSession, store: str, visits: DataFrame, ip_ranges: Dat
               days: list[dt.date] | None) -> DataFrame:
     clicks, rollup, state = f"{store}/clicks", f"{store}/rollup", read_state(spark, store)
     batches, totals = (stored_batches(spark, table, days=days, state=state) for table in (clicks, rollup))
-    derived = _staged(spark, V.rederive_clicks(read_batches(spark, clicks, batches).drop("batch_id"), visits, ip_ranges,
-                                               rules), "backfill_clicks")
-    # One row per day at most.
-    changed = [row["day"] for row in derived.filter("changed").select("day").distinct().collect()]
-    if changed:
-        names = {str(day) for day in changed}
-        rebuilt = derived.filter(F.col("day").isin(changed)).drop("changed")
+    derived = V.rederive_clicks(read_batches(spark, clicks, batches).drop("batch_id"), visits, ip_ranges, rules)
+    # Written once, into the store: changed clicks are a batch of their own, so their folders name the days to replace.
+    fresh, kept, folders = stage_split(spark, derived, clicks, "changed", sort_cols=CLICK_ORDER)
+    days = {day for day, batch in folders if batch == fresh}
+    discard_staged(spark, [folder for (day, _), folder in folders.items() if day not in days])
+    current = {key: folder for key, folder in batches.items() if key[0] not in days}
+    if days:
+        rebuilt = {key: folder for key, folder in folders.items() if key[0] in days}
         commit_staged(spark, store, [
-            stage_batch(rebuilt, clicks, [key for key in batches if key[0] in names], sort_cols=CLICK_ORDER,
-                        rebalance=False),
-            stage_batch(_daily_rollup(rebuilt), rollup, [key for key in totals if key[0] in names], sort_cols=ROLLUP_ORDER,
-                        rebalance=False)])
-    return derived.select(*CLICK_COLUMNS, "changed")
+            Change("clicks", fresh, [key for key in batches if key[0] in days]), Change("clicks", kept),
+            stage_batch(_daily_rollup(read_batches(spark, clicks, rebuilt)), rollup,
+                        [key for key in totals if key[0] in days], sort_cols=ROLLUP_ORDER, rebalance=False)])
+        current |= rebuilt
+    return read_batches(spark, clicks, current).select(*CLICK_COLUMNS, (F.col("batch_id") == fresh).alias("changed"))
 
 
 def restore_lost_clicks(spark: SparkSession, store: str, visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
