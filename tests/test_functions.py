@@ -40,6 +40,21 @@ def test_referrer_hosts(spark):
     assert not bad, bad
 
 
+def test_referrers_that_have_a_host_are_parsed_once(spark, monkeypatch):
+    parse, parsed = uri.with_uri_host, []
+
+    def recorded(df, text_col, *columns):
+        parsed.append({row["n"]: row[text_col] for row in df.collect()})
+        return parse(df, text_col, *columns)
+
+    monkeypatch.setattr(uri, "with_uri_host", recorded)
+    texts = ["https://www.a.example/x?y=1", "b.example/x", None, "a b", "android-app:c.example"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, referer string")
+    hosts = {row["n"]: row["host"] for row in uri.with_referrer_host(df, "referer", "host").collect()}
+    assert parsed[1] == {0: None, 1: "http://b.example/x", 2: None, 3: None, 4: "http://android-app:c.example"}
+    assert hosts == {0: "a.example", 1: "b.example", 2: None, 3: None, 4: None}
+
+
 def test_uri_scheme_and_host(spark):
     cases = [("HTTPS://Example.COM/a", True, "Example.COM", "HTTPS"), ("ftp://files.orchard.example/f", True, "files.orchard.example", "ftp"),
              ("pears", True, None, None), ("http://localhost/pears", True, "localhost", "http"),
