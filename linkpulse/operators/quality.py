@@ -20,7 +20,7 @@ from linkpulse.operators.periods import assign_periods
 from linkpulse.operators.catalog import status_at
 from linkpulse.operators.rollup import minute_rollup
 from linkpulse.operators.series import live_links
-from linkpulse.operators.visits import distinct_visits, drop_prefetch, enrich, resolve_visits, visit_countries
+from linkpulse.operators.visits import distinct_visits, drop_prefetch, enrich, reduce_headers, resolve_visits, visit_countries
 from linkpulse.sources.schemas import CLICK_COLUMNS
 from linkpulse.sources.tables import utc_day
 
@@ -314,17 +314,20 @@ def drill_down_by_status(visits: DataFrame, links: DataFrame, ip_ranges: DataFra
     end = to_epoch(as_of)
     starts = {name: end - hours * 3600 for name, hours in STATUS_WINDOWS_H.items()}
     recent = _within(visits, min(starts.values()), end, hi_inclusive=True)
-    enriched = enrich(resolve_visits(distinct_visits(recent), links, frontend), visit_countries(recent, ip_ranges), rules)
+    # Every visit counts, so headers are reduced before the first shuffle, and agents come from the log itself.
+    resolved = resolve_visits(distinct_visits(reduce_headers(recent)), links, frontend)
+    enriched = enrich(resolved, visit_countries(recent, ip_ranges), rules, recent)
     status = F.create_map(*[F.lit(x) for pair in STATUS_CODES.items() for x in pair])
-    windows = F.array_compact(F.array(*[F.when(F.col("timestamp") >= ts_lit(start), F.lit(name))
-                                        for name, start in starts.items()]))
-    group = ["window", "status", "country_code", "referrer", "device_type", "latency_band"]
+    # One count per window, made into rows after the last shuffle.
+    counts = [F.count_if(F.col("timestamp") >= ts_lit(start)).alias(name) for name, start in starts.items()]
+    group = ["status", "country_code", "referrer", "device_type", "latency_band"]
     per_code = (enriched.withColumn("status", status[F.col("outcome")]).withColumn("latency_band", latency_band())
-                .withColumn("window", F.explode(windows))
-                .groupBy("short_url", *group).agg(F.count(F.lit(1)).alias("visits")))
+                .groupBy("short_url", *group).agg(*counts))
     owners = links.filter(F.col("deleted_date").isNull()).select("short_url", "user_id")
     return (per_code.join(owners, "short_url", "left").groupBy("user_id", *group)
-            .agg(F.sum("visits").cast("long").alias("visits")))
+            .agg(*[F.sum(name).cast("long").alias(name) for name in starts])
+            .unpivot(["user_id", *group], list(starts), "window", "visits").filter(F.col("visits") > 0)
+            .select("user_id", "window", *group, "visits"))
 
 
 def owner_latency_percentiles(clicks: DataFrame, links: DataFrame, as_of, periods=None,

@@ -256,18 +256,24 @@ def classify_by_rules(df: DataFrame, rules: DataFrame, agent_col: str = "user_ag
         for target, other in (("browser", "Other"), ("device_type", "Desktop"))}).drop("agent", "_labels")
 
 
+def reduce_headers(visits: DataFrame) -> DataFrame:
+    """Add client_ip and referrer, and drop the headers that only these are made from.
+
+    Shuffles that come later carry an address and a host instead of whole headers.
+    """
+    return (uri.with_referrer_host(visits.withColumn("client_ip", client_ip()), "referer", "referrer")
+            .drop("x_forwarded_for", "x_real_ip", "remote_addr", "referer"))
+
+
 def enrich(visits: DataFrame, countries: DataFrame, rules: DataFrame | None = None,
            log: DataFrame | None = None) -> DataFrame:
-    """Add country_code, device_type, browser and referrer to visits.
+    """Add country_code, device_type and browser to visits that went through ``reduce_headers``.
 
     ``countries`` is ``visit_countries`` of the visits.  The country is the
-    edge header when usable, else the address lookup, else ''.  Headers are
-    reduced to what is kept of them before the joins shuffle the visits.
-    Agents are classified by ``rules`` if given, else by the built-in ones;
+    edge header when usable, else the address lookup, else ''.  Agents are classified by ``rules`` if given, else by the built-in ones;
     ``log`` is the redirect log that the visits come from.
     """
-    prepared = uri.with_referrer_host(visits.withColumn("client_ip", client_ip()), "referer", "referrer")
-    classified = classify_agents(prepared) if rules is None else classify_by_rules(prepared, rules, log=log)
+    classified = classify_agents(visits) if rules is None else classify_by_rules(visits, rules, log=log)
     country = F.when(usable_edge_country(), F.col("edge_country")).otherwise(F.col("lookup_country"))
     return classified.join(countries, "client_ip", "left").withColumn("country_code", F.coalesce(country, F.lit("")))
 
@@ -292,7 +298,7 @@ def visits_to_clicks(visits: DataFrame, links: DataFrame, ip_ranges: DataFrame,
     reached = resolve_visits(distinct_visits(visits), links, frontend) \
         .filter(F.col("outcome").isin("PASSWORD", "REDIRECT"))
     # Distinct addresses and agents come from the log itself, so that the text rules run once.
-    return enrich(reached, visit_countries(visits, ip_ranges), rules, visits).select(
+    return enrich(reduce_headers(reached), visit_countries(visits, ip_ranges), rules, visits).select(
         F.col("visit_id").alias("event_id"),
         "url_id",
         F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
@@ -314,7 +320,7 @@ def rederive_clicks(clicks: DataFrame, visits: DataFrame, ip_ranges: DataFrame,
     A click belongs to the visit whose id is its event_id, whatever that visit
     led to; clicks without a visit stay as stored.  One row per input row.
     """
-    enriched = enrich(visits, visit_countries(visits, ip_ranges), rules, visits).select(
+    enriched = enrich(reduce_headers(visits), visit_countries(visits, ip_ranges), rules, visits).select(
         "visit_id", F.struct(*DERIVED_COLUMNS).alias("_new"))
     # Repeated log lines go last: the shuffle that finds them also serves the join with the clicks.
     fresh = distinct_visits(enriched).withColumnRenamed("visit_id", "event_id")

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from linkpulse.operators import visits as V
+from linkpulse.operators.quality import drill_down_by_status
 from linkpulse.operators.series import zero_fill
 from linkpulse.plans import repair_jobs
 from linkpulse.sources import schemas
@@ -66,3 +67,14 @@ def test_lost_visits_are_searched_once(spark, monkeypatch):
     lost = repair_jobs.restore_lost_clicks(spark, store, *inputs(spark), "https://app.example")
     assert [row["event_id"] for row in lost.collect()] == ["e2"]
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_status_drill_down_shuffles_visits_without_raw_headers(spark):
+    visits, links, ranges, rules = inputs(spark)
+    counted = drill_down_by_status(visits, links, ranges, rules, AT + dt.timedelta(hours=2), "https://app.example")
+    assert {tuple(row) for row in counted.collect()} == {
+        (1, window, 302, "DE", None, "Desktop", "<10", 2) for window in ("4h", "1d", "3d", "7d", "30d")}
+    steps = plan(counted)
+    # Copies are sought in the visits alone, and neither they nor the windows multiply what is shuffled.
+    assert steps.count("Exchange hashpartitioning(visit_id") == 1 and "Generate explode(knownnotcontainsnull" not in steps
+    assert "first(referer" not in steps and "first(x_forwarded_for" not in steps
